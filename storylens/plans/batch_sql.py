@@ -194,3 +194,105 @@ TOP_LABEL = _with("""
 SELECT item_id, requested_at, labels[list_position(scores, list_max(scores))] AS top_label,
        list_max(scores) AS top_score
 FROM good""")
+
+# Decoding helpers for exported cells, as SQL fragments over a BLOB ``v``.
+_COUNT = r"""CASE WHEN regexp_full_match(try(decode({v})), '[0-9]+') THEN TRY_CAST(try(decode({v})) AS BIGINT)
+     WHEN octet_length({v}) = 8 THEN CAST(CAST(TRY_CAST('0x' || hex({v}) AS UBIGINT) AS HUGEINT)
+          - CASE WHEN TRY_CAST('0x' || hex({v}) AS UBIGINT) >= 9223372036854775808 THEN 18446744073709551616::HUGEINT ELSE 0 END AS BIGINT)
+END"""
+_DOUBLE = r"""CASE WHEN regexp_full_match(try(decode({v})), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+     THEN CAST(try(decode({v})) AS DOUBLE) END"""
+_DAY = r"""CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE) END"""
+
+CELLS_TO_ROWS = r"""
+WITH c AS (
+  SELECT row_key, "column" AS col, version, value FROM metric_cells
+  WHERE row_key IS NOT NULL AND row_key <> '' AND "column" IS NOT NULL AND value IS NOT NULL AND octet_length(value) > 0
+), named AS (
+  SELECT row_key, version, value,
+         regexp_extract(col, '^(?:metrics:|stats:|daily:)?(article_count|avg_upvotes|avg_comments)$', 1) AS name,
+         CASE WHEN col NOT LIKE '%:%' THEN 4 WHEN col LIKE 'metrics:%' THEN 3 WHEN col LIKE 'stats:%' THEN 2 ELSE 1 END AS pref
+  FROM c
+), best AS (
+  SELECT row_key, name, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key, name ORDER BY pref DESC, version DESC) AS rn
+    FROM named WHERE name <> '') WHERE rn = 1
+), wide AS (
+  SELECT row_key,
+         max(value) FILTER (WHERE name = 'article_count') AS article_count,
+         max(value) FILTER (WHERE name = 'avg_upvotes') AS avg_upvotes,
+         max(value) FILTER (WHERE name = 'avg_comments') AS avg_comments
+  FROM best GROUP BY row_key
+)
+SELECT """ + _DAY.format(t="row_key") + """ AS day,
+       """ + _COUNT.format(v="article_count") + """ AS article_count,
+       """ + _DOUBLE.format(v="avg_upvotes") + """ AS avg_upvotes,
+       """ + _DOUBLE.format(v="avg_comments") + """ AS avg_comments
+FROM wide WHERE """ + _DAY.format(t="row_key") + " IS NOT NULL"
+
+_ARTICLE_ROWS = r"""
+WITH c AS (
+  SELECT row_key, "column" AS col, version, value FROM article_cells
+  WHERE row_key <> '' AND octet_length(value) > 0
+), named AS (
+  SELECT row_key, version, value,
+         regexp_extract(col, '^(?:metrics:)?(day|author|title|upvotes|sentiment_label|classification_confidence|url)$', 1) AS name,
+         CASE WHEN col LIKE 'metrics:%' THEN 1 ELSE 2 END AS pref
+  FROM c
+), best AS (
+  SELECT row_key, name, value FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key, name ORDER BY pref DESC, version DESC) AS rn
+    FROM named WHERE name <> '') WHERE rn = 1
+), wide AS (
+  SELECT row_key,
+         max(value) FILTER (WHERE name = 'day') AS day,
+         max(value) FILTER (WHERE name = 'author') AS author,
+         max(value) FILTER (WHERE name = 'title') AS title,
+         max(value) FILTER (WHERE name = 'upvotes') AS upvotes,
+         max(value) FILTER (WHERE name = 'sentiment_label') AS sentiment_label,
+         max(value) FILTER (WHERE name = 'classification_confidence') AS classification_confidence,
+         max(value) FILTER (WHERE name = 'url') AS url
+  FROM best GROUP BY row_key
+), articles AS (
+SELECT row_key, coalesce(nullif(try(decode(url)), ''), row_key) AS url,
+       """ + _DAY.format(t="try(decode(day))") + """ AS day,
+       try(decode(author)) AS author, try(decode(title)) AS title,
+       """ + _COUNT.format(v="upvotes") + """ AS upvotes,
+       try(decode(sentiment_label)) AS sentiment_label,
+       """ + _DOUBLE.format(v="classification_confidence") + """ AS classification_confidence
+FROM wide
+)
+"""
+
+CELLS_TO_ARTICLES = _ARTICLE_ROWS + "SELECT * FROM articles"
+
+ARTICLES_FOR_DAY = _ARTICLE_ROWS + "SELECT * FROM articles WHERE day = DATE '2025-11-20' ORDER BY url"
+
+STATS_FOR_DAY = "SELECT * FROM (" + CELLS_TO_ROWS + ") WHERE day = DATE '2025-11-20'"
+
+SCORE_LABELS = _with(r"""
+, hits AS (
+  SELECT id,
+    len(list_filter(regexp_extract_all(lower(text), '[a-z]+'), lambda t: t IN ('and', 'to', 'la'))) AS o,
+    len(list_filter(regexp_extract_all(lower(text), '[a-z]+'), lambda t: t IN ('of', 'in', 'de'))) AS p
+  FROM stories
+)
+SELECT id, ['the author shows optimism about artificial intelligence',
+            'the author shows pessimism about artificial intelligence'] AS labels,
+       [(o + 1) / (o + p + 2), (p + 1) / (o + p + 2)]::DOUBLE[] AS scores
+FROM hits""")
+
+PREVIEW = _with("""
+SELECT CAST(date_published AS DATE) AS day, count(*) AS article_count,
+       avg(score) AS avg_upvotes, avg(descendants) AS avg_comments
+FROM classified WHERE date_published IS NOT NULL GROUP BY 1 ORDER BY 1 DESC LIMIT 20""")
+
+PUBLISH_DAILY_METRICS = _with("""
+, new AS (
+  SELECT strftime(CAST(date_published AS DATE), '%Y-%m-%d') AS day, count(*) AS article_count,
+         avg(score) AS avg_upvotes, avg(descendants) AS avg_comments
+  FROM classified WHERE date_published IS NOT NULL GROUP BY 1
+), old AS (
+  SELECT strftime(day, '%Y-%m-%d') AS day, article_count, avg_upvotes, avg_comments FROM (""" + CELLS_TO_ROWS + """)
+)
+SELECT * FROM new UNION ALL SELECT * FROM old WHERE day NOT IN (SELECT day FROM new)""")
