@@ -83,11 +83,16 @@ def canonical_url(url: Column) -> Column:
     return F.regexp_replace(rebuilt, r"/$", "")
 
 
-def iso_local(ts: Column) -> Column:
-    """Zone-less ISO text of a timestamp in the session zone.
-
-    ``YYYY-MM-DDTHH:MM:SS`` plus ``.ffffff`` when the fraction is non-zero.
-    """
-    base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
-    micros = F.date_format(ts, "SSSSSS")
-    return F.when(micros == "000000", base).otherwise(F.concat(base, F.lit("."), micros))
+def utc_date(ts: Column) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def utc_iso_text(when: _dt.datetime) -> str:
+    """Zone-less ISO text of an instant in UTC: ``YYYY-MM-DDTHH:MM:SS``
+    plus ``.ffffff`` when the fraction is non-zero. A naive value is taken
+    as UTC."""
+    if when.tzinfo is not None:
+        when = when.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    text = when.strftime("%Y-%m-%dT%H:%M:%S")
+    return text + (f".{when.microsecond:06d}" if when.microsecond else "")

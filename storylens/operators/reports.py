@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storylens.functions.text import has_visible_char, is_blank, url_host
+from storylens.functions.text import has_visible_char, is_blank, url_host, utc_date
 
 DECIDED_LABELS = ("optimistic", "pessimistic")
 
@@ -45,7 +45,7 @@ def sentiment_distribution(classified: DataFrame) -> DataFrame:
 def with_day(classified: DataFrame) -> DataFrame:
     """Dated rows with ``day``, the UTC calendar date of ``date_published``."""
     return (classified.filter(F.col("date_published").isNotNull())
-            .withColumn("day", F.to_date(F.col("date_published"))))
+            .withColumn("day", utc_date(F.col("date_published"))))
 
 
 def daily_metrics(classified: DataFrame, ordered: bool = True) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from storylens.functions.text import utc_date
 from storylens.sources import store as ST
 from storylens.streaming.events import accepted
 
@@ -55,7 +56,7 @@ def distinct_stories_by_day(messages: DataFrame, rsd: float = 0.01) -> DataFrame
     state store, so the state does not grow with the number of stories.
     """
     return (messages.filter(F.col("key").isNotNull())
-            .groupBy(F.to_date("timestamp").alias("day"))
+            .groupBy(utc_date(F.col("timestamp")).alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.approx_count_distinct(F.hex("key"), rsd).alias("stories_estimate")))
 
