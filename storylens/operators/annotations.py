@@ -7,7 +7,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
+from pyspark.ml.feature import CountVectorizer, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,14 +55,17 @@ def scorer_annotation_agreement(classified: DataFrame, consensus: DataFrame) ->
             .agg(F.count(F.lit(1)).alias("stories")))
 
 
-def stance_pipeline(num_features: int = 1 << 18, reg: float = 0.01) -> Pipeline:
-    """Text-only stance model: a-z word tokens, hashed term counts, IDF
-    weighting and logistic regression, all fitted by distributed Spark ML."""
+def stance_pipeline(min_df: float = 5, vocab_size: int = 1 << 18, reg: float = 0.03) -> Pipeline:
+    """Text-only stance model: a-z word tokens, word presence over a
+    vocabulary of words seen in at least ``min_df`` stories (capped at
+    ``vocab_size`` words, so the vocabulary the driver holds is bounded),
+    and L1-regularised logistic regression, which keeps the few words that
+    carry stance. Every stage is fitted by distributed Spark ML."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[a-z]+", gaps=False, toLowercase=True),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="target", regParam=reg, maxIter=100),
+        CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_df, vocabSize=vocab_size, binary=True),
+        LogisticRegression(featuresCol="features", labelCol="target", regParam=reg, elasticNetParam=1.0,
+                           maxIter=100),
     ])
 
 

@@ -12,8 +12,13 @@ DataFrame is what the query's sink holds at the end.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from storylens.operators.reports import daily_metrics
+from storylens.plans import batch
 from storylens.sources import store as ST
 from storylens.sources.cells import cells_to_rows
 from storylens.sources.tables import load
@@ -110,3 +115,30 @@ def approx_stream_distinct_stories(spark: SparkSession, root: str, folder: str |
     """Per message day: keyed messages and estimated distinct stories."""
     folder = folder or new_folder(spark, "distinct-stories")
     return _run_keyed(spark, M.distinct_stories_by_day(messages(spark, root)), "day", folder)
+
+
+def batch_stream_handover(spark: SparkSession, root: str, cutoff=None, folder: str | None = None) -> DataFrame:
+    """Hand the serving metrics over from the stream to a batch rebuild.
+
+    The batch metrics are rebuilt from the landed data (which already holds
+    every story update up to the cut-off), the stream totals restart from
+    an empty state with a new checkpoint and count only messages after the
+    cut-off, and the served rows merge the two. An event is therefore
+    counted either by the rebuild or by the restarted stream, never both.
+    The cut-off defaults to the newest landing time in the landed data.
+    Returns ``day, article_count, avg_upvotes, avg_comments`` as served.
+    """
+    folder = folder or new_folder(spark, "handover")
+    if cutoff is None:
+        # landing times are zone-less UTC text: read them as wall-clock time
+        wall = F.try_to_timestamp(F.col("scraped_at")).cast("timestamp_ntz")
+        newest = batch.read_items(spark, root).agg(F.max(wall)).first()[0]
+        cutoff = None if newest is None else newest.replace(tzinfo=dt.timezone.utc)
+    rebuilt = ST.publish(ST.day_text(daily_metrics(batch.classified(spark, root), ordered=False)),
+                         f"{folder}/daily_metrics", "day",
+                         seed=ST.day_text(cells_to_rows(load(spark, root, "metric_cells"))))
+    after = messages(spark, root)
+    if cutoff is not None:
+        after = after.filter(F.col("timestamp") > F.lit(cutoff))
+    running = _run_keyed(spark, M.running_daily_metrics(E.parse_events(after)), "day", f"{folder}/stream")
+    return M.merge_daily_metrics(rebuilt, running)

@@ -16,17 +16,32 @@ from pyspark.sql.utils import AnalysisException
 
 from storylens.operators.reports import daily_metrics
 from storylens.operators.serving import daily_articles
+from storylens.sources.tables import DAILY_ARTICLE_COLUMNS
+from storylens.sources.workspace import shared_root
 
 
 # ------------------------------------------------------------ named tables
 
-def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> DataFrame:
-    """Replace the named table with ``df`` and return it read back by name."""
-    w = df.write.mode("overwrite").format(fmt)
+def table_location(spark: SparkSession, name: str) -> str:
+    """Stable storage folder of a named table under the shared folder."""
+    return f"{shared_root(spark)}/tables/{name}"
+
+
+def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: list[str] | None = None,
+               location: str | None = None) -> DataFrame:
+    """Replace the named table with ``df`` and return it read back by name.
+
+    The table's data lives at a stable location (by default under the
+    shared folder), so a rerun from a new session, whose catalog may not
+    know the table yet, replaces the same data instead of failing.
+    """
+    spark = df.sparkSession
+    w = (df.write.mode("overwrite").format(fmt)
+         .option("path", location or table_location(spark, name)))
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.saveAsTable(name)
-    return df.sparkSession.table(name)
+    return spark.table(name)
 
 
 def save_classified(classified: DataFrame, name: str = "classified_stories", fmt: str = "parquet") -> DataFrame:
@@ -38,8 +53,9 @@ def materialize_views(classified: DataFrame, prefix: str = "serving", fmt: str =
     """Store the per-day metrics and the per-day articles (split by day)
     as tables, replacing earlier versions; return the articles table."""
     save_table(daily_metrics(classified, ordered=False), f"{prefix}_daily_metrics", fmt)
-    return save_table(daily_articles(classified, ordered=False), f"{prefix}_daily_articles", fmt,
-                      partition_by=["day"])
+    saved = save_table(daily_articles(classified, ordered=False), f"{prefix}_daily_articles", fmt,
+                       partition_by=["day"])
+    return saved.select(*DAILY_ARTICLE_COLUMNS)
 
 
 # ------------------------------------------------------- snapshot key store
