@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Variant kinds of JSON numbers: integers that fit in 64 bits, decimals
 # (fractions and integers beyond bigint) and doubles (exponent notation).
-_NUMBER_KIND = r"^(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+NUMBER_KIND = r"^(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
 def parse(text: Column) -> Column:
@@ -33,6 +33,13 @@ def is_object(v: Column) -> Column:
     return F.coalesce(kind(v).startswith("OBJECT"), F.lit(False))
 
 
+def is_object_text(text: Column, v: Column) -> Column:
+    """True when ``text`` parsed (``v`` not null) and is a JSON object: a
+    valid JSON text whose first non-blank character is '{' is an object.
+    Cheaper than walking the parsed value's schema."""
+    return F.coalesce(v.isNotNull() & text.rlike(r"^[ \t\n\r]*\{"), F.lit(False))
+
+
 def member(v: Column, name: str) -> Column:
     return F.variant_get(v, f"$.{name}", "variant")
 
@@ -67,21 +74,18 @@ def number_array(v: Column, name: str) -> Column:
     """Member as array<double> when it is an array of JSON numbers."""
     k = kind(v, f"$.{name}")
     elem = F.regexp_extract(k, r"^ARRAY<(.*)>$", 1)
-    return F.when(elem.rlike(_NUMBER_KIND), F.try_variant_get(v, f"$.{name}", "array<double>"))
+    return F.when(elem.rlike(NUMBER_KIND), F.try_variant_get(v, f"$.{name}", "array<double>"))
 
 
-def coerced_integer(v: Column, name: str) -> tuple[Column, Column]:
-    """Lenient integer for event payloads: ``(value, ok)``.
+def lenient_integer(k: Column, as_long: Column, as_text: Column) -> Column:
+    """Lenient integer of an event payload member, from its variant kind
+    ``k`` and its values read as bigint and as text; null when not allowed.
 
     Absent is 0; a JSON number is truncated toward zero; a string of an
     optional '-' and ASCII digits is read as decimal; anything else (JSON
     null, booleans, other strings, arrays, objects, out-of-range numbers)
-    is not ok.
+    gives null.
     """
-    path = f"$.{name}"
-    k = kind(v, path)
-    as_text = F.try_variant_get(v, path, "string")
-    value = (F.when(k.isNull(), F.lit(0).cast("bigint"))
-             .when(k.rlike(_NUMBER_KIND), F.try_variant_get(v, path, "bigint"))
-             .when((k == "STRING") & as_text.rlike(r"^-?[0-9]+$"), as_text.try_cast("bigint")))
-    return value, value.isNotNull()
+    return (F.when(k.isNull(), F.lit(0).cast("bigint"))
+            .when(k.rlike(NUMBER_KIND), as_long)
+            .when((k == "STRING") & as_text.rlike(r"^-?[0-9]+$"), as_text.try_cast("bigint")))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storylens.functions import json as J
 from storylens.sources.tables import ITEM_COLUMNS, ITEM_FIELDS
+from storylens.streaming.events import observe_counts
 
 _INTEGER_FIELDS = {"id", "time", "score", "descendants", "text_length"}
 _ARRAY_FIELDS = {"kids"}
@@ -29,9 +30,10 @@ def parse_item_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     keep = [c for c in lines.columns if c != line_col]
     # Parse each line once; every field below reads the same variant.
-    parsed = lines.select(*keep, J.parse(F.col(line_col)).alias("_v"))
+    parsed = lines.select(*keep, F.col(line_col), J.parse(F.col(line_col)).alias("_v"))
+    parsed = parsed.select(*keep, "_v", J.is_object_text(F.col(line_col), F.col("_v")).alias("_obj"))
     v = F.col("_v")
-    obj = J.is_object(v)
+    obj = F.col("_obj")
     fields = []
     for f in ITEM_FIELDS.fields:
         if f.name in _INTEGER_FIELDS:
@@ -41,7 +43,8 @@ def parse_item_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         else:
             e = J.string(v, f.name)
         fields.append(F.when(obj, e).cast(f.dataType).alias(f.name))
-    return parsed.select(*keep, obj.alias("valid"), *fields)
+    out = parsed.select(*keep, obj.alias("valid"), *fields)
+    return observe_counts(out, "landed_lines", ~F.col("valid"), "malformed")
 
 
 def read_items(landed: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ aside and counted while it changes no total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens.functions import json as J
@@ -65,26 +67,59 @@ def parse_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     text = F.col("value").cast("string")
     staged = messages.select(
         "topic", "partition", "offset", "value", *keep,
-        F.when(F.is_valid_utf8(text), J.parse(text)).alias("_v"))
+        F.is_valid_utf8(text).alias("_utf8"))
+    staged = staged.select("*", F.when(F.col("_utf8"), J.parse(text)).alias("_v"))
     v = F.col("_v")
-    day_kind = J.kind(v, "$.day")
-    day = F.when(day_kind == "STRING", F.try_variant_get(v, "$.day", "string"))
-    upvotes, up_ok = J.coerced_integer(v, "upvotes")
-    comments, com_ok = J.coerced_integer(v, "comments")
+    # Each member is taken out once as a variant, its JSON kind computed
+    # once, and it is cast only when its kind already fits (a cast that
+    # cannot succeed is never attempted).
+    members = staged.select(
+        "*", J.is_object_text(text, v).alias("_obj"),
+        *[J.member(v, m).alias(f"_m_{m}") for m in ("day", "upvotes", "comments")])
+    kinds = members.select("*", *[J.kind(F.col(f"_m_{m}")).alias(f"_k_{m}") for m in ("day", "upvotes", "comments")])
+
+    def as_type(m: str, kinds_ok: Column, sql_type: str) -> Column:
+        return F.when(kinds_ok, F.try_variant_get(F.col(f"_m_{m}"), "$", sql_type))
+
+    fields = kinds.select(
+        "*",
+        F.col("_k_day").alias("_day_kind"),
+        F.col("_k_upvotes").alias("_up_kind"),
+        F.col("_k_comments").alias("_com_kind"),
+        as_type("day", F.col("_k_day") == "STRING", "string").alias("_day_text"),
+        as_type("upvotes", F.col("_k_upvotes").rlike(J.NUMBER_KIND), "bigint").alias("_up_num"),
+        as_type("upvotes", F.col("_k_upvotes") == "STRING", "string").alias("_up_text"),
+        as_type("comments", F.col("_k_comments").rlike(J.NUMBER_KIND), "bigint").alias("_com_num"),
+        as_type("comments", F.col("_k_comments") == "STRING", "string").alias("_com_text"))
+    day = F.when(F.col("_day_kind") == "STRING", F.col("_day_text"))
+    upvotes = J.lenient_integer(F.col("_up_kind"), F.col("_up_num"), F.col("_up_text"))
+    comments = J.lenient_integer(F.col("_com_kind"), F.col("_com_num"), F.col("_com_text"))
     reason = (F.when(F.col("value").isNull(), F.lit("no_value"))
-              .when(~F.is_valid_utf8(text), F.lit("bad_utf8"))
-              .when(~J.is_object(v), F.lit("bad_json"))
-              .when(day_kind.isNull() | (day_kind == "VOID") | (day == ""), F.lit("no_day"))
+              .when(~F.col("_utf8"), F.lit("bad_utf8"))
+              .when(~F.col("_obj"), F.lit("bad_json"))
+              .when(F.col("_day_kind").isNull() | (F.col("_day_kind") == "VOID") | (day == ""), F.lit("no_day"))
               .when(strict_day(day).isNull(), F.lit("bad_day"))
-              .when(~up_ok, F.lit("bad_upvotes"))
-              .when(~com_ok, F.lit("bad_comments")))
-    ok = reason.isNull()
-    return staged.select(
+              .when(upvotes.isNull(), F.lit("bad_upvotes"))
+              .when(comments.isNull(), F.lit("bad_comments")))
+    checked = fields.select("topic", "partition", "offset", *keep, day.alias("_day"),
+                            upvotes.alias("_up"), comments.alias("_com"), reason.alias("reject_reason"))
+    ok = F.col("reject_reason").isNull()
+    out = checked.select(
         "topic", "partition", "offset", *keep,
-        F.when(ok, day).alias("day"),
-        F.when(ok, upvotes).alias("upvotes"),
-        F.when(ok, comments).alias("comments"),
-        reason.alias("reject_reason"))
+        F.when(ok, F.col("_day")).alias("day"),
+        F.when(ok, F.col("_up")).alias("upvotes"),
+        F.when(ok, F.col("_com")).alias("comments"),
+        "reject_reason")
+    return observe_counts(out, "story_update_messages", F.col("reject_reason").isNotNull(), "rejected")
+
+
+def observe_counts(df: DataFrame, name: str, flag: Column, flag_name: str) -> DataFrame:
+    """Attach per-run (per micro-batch, in a stream) metrics: rows seen and
+    rows with ``flag``. They show up in the query progress under a name
+    starting with ``name``. The observation point also keeps later filters
+    from being pushed into, and re-running, the parsing below it."""
+    return df.observe(f"{name}_{uuid.uuid4().hex[:8]}",
+                      F.count(F.lit(1)).alias("rows"), F.count_if(flag).alias(flag_name))
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
