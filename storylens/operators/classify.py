@@ -20,7 +20,6 @@ top label containing 'optimism' is 'optimistic' and anything else is
 from __future__ import annotations
 
 import json
-import time
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
@@ -46,9 +45,6 @@ LEXICON_WORDS = (
     ("of", "in", "de"),
 )
 
-REPLY_SCHEMA = "labels array<string>, scores array<double>, error string"
-
-
 # ---------------------------------------------------------------- scorers
 
 def lexicon_scores(text: Column, words: Sequence[Sequence[str]] = LEXICON_WORDS) -> Column:
@@ -294,25 +290,9 @@ def classify_with_lexicon(stories: DataFrame) -> DataFrame:
     return classify_sentiment(stories, scored=scored)
 
 
-def retry_call(fn: Callable[[], object], attempts: int = 3, waits: Sequence[float] = (1.0, 2.0),
-               sleep: Callable[[float], None] = time.sleep):
-    """Call ``fn`` up to ``attempts`` times, sleeping ``waits[i]`` between
-    tries; re-raises the last error."""
-    last: Exception | None = None
-    for i in range(attempts):
-        try:
-            return fn()
-        except Exception as exc:
-            last = exc
-            if i < attempts - 1:
-                sleep(waits[min(i, len(waits) - 1)])
-    assert last is not None
-    raise last
-
-
 __all__ = [
     "STANCE_LABELS", "LEXICON_WORDS", "lexicon_scores", "score_labels", "score_labels_with",
     "reply_fields", "latest_replies", "stored_reply_scores", "score_labels_remote",
     "score_labels_via", "top_of", "top_label", "stance_of", "classify_sentiment",
-    "classify_with_lexicon", "retry_call",
+    "classify_with_lexicon",
 ]

@@ -22,7 +22,6 @@ from pyspark.sql import types as T
 
 from storylens.functions.html import main_text
 from storylens.functions.text import canonical_url, url_host, utc_date, utc_iso_text
-from storylens.operators.classify import retry_call
 from storylens.operators.stories import link_stories, with_text
 from storylens.sources.tables import ITEM_COLUMNS, ITEM_FIELDS
 
@@ -110,10 +109,14 @@ def fetch_items_live(ids: DataFrame, fetcher_factory: Callable[[], ItemFetcher],
         for pdf in batches:
             rows = []
             for rank, item_id in zip(pdf["rank"].tolist(), pdf["item_id"].tolist()):
-                try:
-                    item = retry_call(lambda: fetch(int(item_id)), attempts, waits, sleep)
-                except Exception:
-                    continue
+                item = None
+                for attempt in range(attempts):
+                    try:
+                        item = fetch(int(item_id))
+                        break
+                    except Exception:
+                        if attempt < attempts - 1:
+                            sleep(waits[min(attempt, len(waits) - 1)])
                 if not item:
                     continue
                 rows.append({"rank": rank, **{c: item.get(c) for c in FETCHED_ITEM_COLUMNS}})

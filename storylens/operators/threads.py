@@ -25,8 +25,9 @@ def _story_ids(items: DataFrame) -> DataFrame:
 
 
 def story_membership(items: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``item, story, depth`` for every item whose parent chain reaches a
-    story (the first story on the chain, at least one link away)."""
+    """``item, story, dist`` for every item whose parent chain reaches a
+    story (the first story on the chain, at least one link away). An item
+    with several distinct parent links yields one row per path."""
     spark = items.sparkSession
     ensure_checkpoint_dir(spark)
     links = items.filter(F.col("parent").isNotNull()).select("id", "parent").distinct().checkpoint()
@@ -63,9 +64,11 @@ def story_membership(items: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
 def comment_tree_sizes(items: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Per story id: distinct replies in its tree, greatest depth (0 when
     none), and the greatest stated comment count (null when none)."""
-    members = story_membership(items, max_rounds)
+    # an item reached through several parent links keeps its shortest depth
+    members = (story_membership(items, max_rounds)
+               .groupBy("item", "story").agg(F.min("dist").alias("dist")))
     sizes = (members.groupBy(F.col("story").alias("story_id"))
-             .agg(F.count_distinct("item").alias("replies"), F.max("dist").alias("max_depth")))
+             .agg(F.count(F.lit(1)).alias("replies"), F.max("dist").alias("max_depth")))
     stated = (items.filter(F.col("type") == "story").groupBy(F.col("id").alias("story_id"))
               .agg(F.max("descendants").alias("stated_descendants")))
     return (stated.join(sizes, "story_id", "left")
