@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylens.functions.text import strip_unicode
+from storylens.sources.workspace import ensure_checkpoint_dir
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +82,7 @@ def story_texts(stories: DataFrame) -> DataFrame:
 
 
 def train_stance_classifier(stories: DataFrame, consensus: DataFrame,
-                            pipeline: Pipeline | None = None) -> tuple[PipelineModel, DataFrame]:
+                            pipeline: Pipeline | None = None) -> tuple[PipelineModel | None, DataFrame]:
     """Fit the stance model on decided consensus labels of non-held-out
     stories and label every distinct story id.
 
@@ -90,10 +91,23 @@ def train_stance_classifier(stories: DataFrame, consensus: DataFrame,
     """
     texts = story_texts(stories)
     decided = consensus.filter(F.col("consensus_label").isin("optimistic", "pessimistic"))
+    ensure_checkpoint_dir(stories.sparkSession)
+    # the training rows are read by several fitting passes: cut the lineage once
     train = (texts.join(decided, texts.id == decided.item_id, "inner")
              .filter(~is_held_out(F.col("id")))
-             .select("id", "text", (F.col("consensus_label") == "optimistic").cast("double").alias("target")))
-    model = (pipeline or stance_pipeline()).fit(train)
+             .select("id", "text", (F.col("consensus_label") == "optimistic").cast("double").alias("target"))
+             .checkpoint())
+    n_train = train.count()
+    classes = train.select("target").distinct().count()
+    if n_train == 0 or classes < 2:
+        # nothing to learn a boundary from: every story gets the only known
+        # label (or, with no labels, an uninformed optimistic at 0.5)
+        only = train.select("target").first()
+        label = "pessimistic" if only is not None and only.target == 0.0 else "optimistic"
+        prob = 0.5 if only is None else 1.0
+        return None, texts.select("id", F.lit(label).alias("predicted_label"), F.lit(prob).alias("probability"))
+    # a small training set cannot afford a high document-frequency floor
+    model = (pipeline or stance_pipeline(min_df=5 if n_train >= 100 else 1)).fit(train)
     probs = vector_to_array(F.col("probability"))
     scored = model.transform(texts).select("id", probs.alias("p"))
     p_opt = F.col("p")[1]
@@ -112,4 +126,4 @@ def heldout_agreement(predictions: DataFrame, consensus: DataFrame) -> DataFrame
          .join(decided, predictions.id == decided.item_id, "inner"))
     return j.agg(F.count(F.lit(1)).alias("stories"),
                  F.count_if(F.col("predicted_label") == F.col("consensus_label")).cast("bigint").alias("agreeing")
-                 ).withColumn("agreement", F.col("agreeing") / F.col("stories"))
+                 ).withColumn("agreement", F.try_divide(F.col("agreeing"), F.col("stories")))
