@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,3 +108,32 @@ def approx_distinct_authors_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 def comment_tree_sizes(spark: SparkSession, root: str) -> DataFrame:
     return tree_sizes(load(spark, root, "story_items").select("id", "type", "parent", "descendants"))
+
+
+def collect_live(spark: SparkSession, ids: DataFrame, item_service, web, landing: str,
+                 run_time: dt.datetime, partitions: int | None = None, delay: float = 0.5,
+                 attempts: int = 3, timeout: float = 30.0) -> str:
+    """The collector against live services, at cluster scale.
+
+    ``ids`` holds ``rank, item_id`` (for example a feed read into a table,
+    cut with ``top_story_ids``). ``item_service`` and ``web`` are factories
+    run once per task on the executors: ``item_service()`` gives
+    ``fetch(id) -> dict | None`` and ``web()`` gives ``get(url, timeout) ->
+    (status, html)``. Ids are resolved with retries, link stories are
+    kept, pages are fetched once each with a pause per host, text is
+    extracted and cut on the JVM side, rows without text are dropped and
+    the rest land as JSON Lines in a new folder under ``landing``, which is
+    returned. Fetched items and pages are written before anything branches
+    on them, so a retried task never triggers a second round of requests
+    for rows already stored.
+    """
+    items = K.fetch_items_live(ids, item_service, attempts=attempts, partitions=partitions)
+    stories = P.link_stories(items).drop("text")
+    staged = f"{landing.rstrip('/')}/_fetched-{uuid.uuid4().hex}"
+    pages = K.fetch_pages_live(stories.select("id", "url"), web, timeout=timeout, delay=delay,
+                               partitions=partitions)
+    pages.write.mode("errorifexists").parquet(staged)
+    fetched = spark.read.parquet(staged)
+    joined = stories.join(fetched.dropDuplicates(["id", "url"]), ["id", "url"], "left")
+    done = P.with_text(K.finalize_text(joined, run_time))
+    return land(done.select(*ITEM_COLUMNS), landing)

@@ -200,3 +200,14 @@ def test_collector_over_stored_tables(spark, data_dir, scratch):
     assert len(rows) <= len(positions) <= len(ids)
     run = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
     assert run == collect.RUN_TIME
+
+
+def test_live_collection_with_fakes(spark, scratch):
+    ids = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)], "rank int, item_id bigint")
+    folder = collect.collect_live(spark, ids, make_item_service(), make_web(), scratch,
+                                  dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc), partitions=2, delay=0.0)
+    from storylens.sources.landed import read_items_dir
+
+    rows = {r.id: r for r in read_items_dir(spark, folder).collect()}
+    assert sorted(rows) == [1, 4, 5]
+    assert rows[4].text.startswith("page https://h0.example/4") and rows[4].scraped_at == "2026-01-05T00:00:00"
