@@ -57,12 +57,13 @@ def string(v: Column, name: str) -> Column:
 def integer_array(v: Column, name: str) -> Column:
     """Member as array<bigint> only when it is an array of JSON integers.
 
-    An empty array counts; an array holding anything but integers (or JSON
-    nulls) gives null.
+    An empty array counts; an array holding anything but integers within
+    bigint range (a JSON null included) gives null.
     """
     k = kind(v, f"$.{name}")
-    return F.when(k.isin("ARRAY<BIGINT>", "ARRAY<VOID>"),
-                  F.try_variant_get(v, f"$.{name}", "array<bigint>"))
+    arr = F.try_variant_get(v, f"$.{name}", "array<bigint>")
+    return F.when((k == "ARRAY<BIGINT>") & ~F.exists(arr, lambda x: x.isNull()), arr).when(
+        (k == "ARRAY<VOID>") & (F.size(arr) == 0), arr)
 
 
 def string_array(v: Column, name: str) -> Column:

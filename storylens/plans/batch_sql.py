@@ -26,7 +26,8 @@ typed AS (
     CASE WHEN valid AND json_type(line, '$.score') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(line, '$.score') AS BIGINT) END AS score,
     CASE WHEN valid AND json_type(line, '$.descendants') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(line, '$.descendants') AS BIGINT) END AS descendants,
     CASE WHEN valid AND json_type(line, '$.kids') = 'ARRAY'
-          AND coalesce(list_bool_and(list_transform(json_extract(line, '$.kids[*]'), lambda x: json_type(x) IN ('BIGINT', 'UBIGINT', 'NULL'))), true)
+          AND coalesce(list_bool_and(list_transform(json_extract(line, '$.kids[*]'),
+                lambda x: json_type(x) IN ('BIGINT', 'UBIGINT') AND TRY_CAST(json_extract_string(x, '$') AS BIGINT) IS NOT NULL)), true)
          THEN list_transform(json_extract(line, '$.kids[*]'), lambda x: TRY_CAST(json_extract_string(x, '$') AS BIGINT)) END AS kids,
     CASE WHEN valid AND json_type(line, '$.text') = 'VARCHAR' THEN json_extract_string(line, '$.text') END AS text,
     CASE WHEN valid AND json_type(line, '$.text_length') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(line, '$.text_length') AS BIGINT) END AS text_length,
