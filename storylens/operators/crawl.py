@@ -150,19 +150,27 @@ def _failure(status, html, fetch_error):
             .when(html.isNull(), F.lit("empty reply")))
 
 
-def fetch_pages(stories: DataFrame, pages: DataFrame) -> DataFrame:
+def fetch_pages(stories: DataFrame, pages: DataFrame, max_urls: int | None = None) -> DataFrame:
     """The page of every story from stored fetches.
 
     Adds ``html`` and ``scrape_error`` to each story row (other story
     columns are kept, any old ``text`` included). No page, no reply, a
     non-2xx status or no HTML is a failure with its reason; one row per
-    story row. The latest fetch per URL is aggregated on the URL, and the
-    join on the URL reuses that partitioning.
+    story row.
+
+    Stored fetches are first restricted to the requested URLs, so pages no
+    story links to are never shuffled; when ``max_urls`` (a proven bound on
+    the requested URLs, such as the feed cut) is small, the URL list is
+    broadcast and the restriction happens where the pages are scanned. The
+    latest fetch per URL is then aggregated on the URL, and the join on the
+    URL reuses that partitioning.
     """
-    latest = latest_pages(pages)
-    j = stories.join(latest, "url", "left")
-    missing = F.col("http_status").isNull() & F.col("fetch_error").isNull() & F.col("html").isNull()
-    error = F.when(missing, F.lit("no page fetched for this url")).otherwise(
+    wanted = stories.select("url").filter(F.col("url").isNotNull()).distinct()
+    if max_urls is not None and max_urls <= BROADCAST_MAX_IDS:
+        wanted = F.broadcast(wanted)
+    latest = latest_pages(pages.join(wanted, "url", "left_semi"))
+    j = stories.join(latest.withColumn("_found", F.lit(True)), "url", "left")
+    error = F.when(F.col("_found").isNull(), F.lit("no page fetched for this url")).otherwise(
         _failure(F.col("http_status"), F.col("html"), F.col("fetch_error")))
     return j.select(*stories.columns, F.when(error.isNull(), F.col("html")).alias("html"),
                     error.alias("scrape_error"))
@@ -246,7 +254,7 @@ def collect_articles(ids: DataFrame, items: DataFrame, pages: DataFrame, run_tim
     stories, fetch each page, extract and cut its text, keep rows with
     text. One row per remaining feed position, in the 13 item fields."""
     stories = link_stories(fetch_items(ids, items, max_ids=max_ids)).drop("text")
-    done = with_text(finalize_text(fetch_pages(stories, pages), run_time, max_chars))
+    done = with_text(finalize_text(fetch_pages(stories, pages, max_urls=max_ids), run_time, max_chars))
     return done.select(*ITEM_COLUMNS)
 
 

@@ -211,3 +211,28 @@ def test_live_collection_with_fakes(spark, scratch):
     rows = {r.id: r for r in read_items_dir(spark, folder).collect()}
     assert sorted(rows) == [1, 4, 5]
     assert rows[4].text.startswith("page https://h0.example/4") and rows[4].scraped_at == "2026-01-05T00:00:00"
+
+
+def test_page_lookup_and_final_text(spark, data_dir):
+    import html_reference
+    from compare import duck, spark_rows, duck_rows
+    from storylens.plans import collect_sql
+
+    root = os.path.join(data_dir, "sf0.01")
+    fetched = collect.fetch_pages(spark, root)
+    got = sorted(spark_rows(fetched.select("id", "url", "html", F.col("scrape_error").isNotNull())),
+                 key=lambda r: (r[0], r[1] or ""))
+    _, expected = duck_rows(duck(root), collect_sql.FETCH_PAGES_SUCCESS)
+    assert got == sorted(expected, key=lambda r: (r[0], r[1] or ""))
+
+    final_rows = collect.finalize_text(spark, root).collect()
+    final = {(r.id, r.url): r for r in final_rows}
+    for r in fetched.collect():
+        f = final[(r.id, r.url)]
+        if r.scrape_error is None:
+            assert f.text == html_reference.main_text(r.html)[:100_000] and f.text_length == len(f.text)
+        else:
+            assert (f.text, f.text_length, f.scraped_at) == ("", 0, None) and f.scrape_error
+    kept = collect.with_text(spark, root).collect()
+    assert len(final_rows) == fetched.count()
+    assert len(kept) == sum(1 for f in final_rows if f.text)
