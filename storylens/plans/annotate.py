@@ -30,3 +30,11 @@ def train_stance_classifier(spark: SparkSession, root: str) -> DataFrame:
     for row in A.heldout_agreement(predictions, consensus).collect():
         log.info("held-out agreement: %s", row.asDict())
     return predictions
+
+
+# The jobs this module offers, by name.
+JOBS = (
+    "annotation_consensus",
+    "scorer_annotation_agreement",
+    "train_stance_classifier",
+)

@@ -255,3 +255,39 @@ def batch_serving_refresh(spark: SparkSession, root: str, folder: str | None = N
     (X.rows_to_cells(articles, "url", "metrics", EXPORT_VERSION, binary_cols=["upvotes"])
      .write.mode("overwrite").parquet(f"{folder}/article_cells"))
     return metrics
+
+
+# The jobs this module offers, by name.
+JOBS = (
+    "read_items",
+    "classifiable_stories",
+    "normalize_stories",
+    "score_labels",
+    "score_labels_remote",
+    "top_label",
+    "classify_sentiment",
+    "save_classified",
+    "run_counts",
+    "sentiment_distribution",
+    "decided_articles",
+    "sentiment_report",
+    "daily_metrics",
+    "daily_label_metrics",
+    "daily_articles",
+    "unique_by_url",
+    "host_engagement",
+    "author_summary",
+    "landing_quality_report",
+    "unscored_articles",
+    "approx_score_quantiles_by_label",
+    "preview",
+    "materialize_views",
+    "cells_to_rows",
+    "cells_to_articles",
+    "rows_to_cells",
+    "stats_for_day",
+    "articles_for_day",
+    "publish_daily_metrics",
+    "publish_articles",
+    "batch_serving_refresh",
+)

@@ -137,3 +137,24 @@ def collect_live(spark: SparkSession, ids: DataFrame, item_service, web, landing
     joined = stories.join(fetched.dropDuplicates(["id", "url"]), ["id", "url"], "left")
     done = P.with_text(K.finalize_text(joined, run_time))
     return land(done.select(*ITEM_COLUMNS), landing)
+
+
+# The jobs this module offers, by name.
+JOBS = (
+    "top_story_ids",
+    "fetch_items",
+    "link_stories",
+    "fetch_pages",
+    "extract_text",
+    "finalize_text",
+    "with_text",
+    "collect_articles",
+    "write_items",
+    "feed_rank_history",
+    "latest_item_counts",
+    "fetch_failures_by_host",
+    "approx_top_hosts",
+    "duplicate_story_urls",
+    "approx_distinct_authors_by_day",
+    "comment_tree_sizes",
+)

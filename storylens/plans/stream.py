@@ -142,3 +142,18 @@ def batch_stream_handover(spark: SparkSession, root: str, cutoff=None, folder: s
         after = after.filter(F.col("timestamp") > F.lit(cutoff))
     running = _run_keyed(spark, M.running_daily_metrics(E.parse_events(after)), "day", f"{folder}/stream")
     return M.merge_daily_metrics(rebuilt, running)
+
+
+# The jobs this module offers, by name.
+JOBS = (
+    "read_event_stream",
+    "parse_events",
+    "event_rejects",
+    "running_daily_metrics",
+    "write_daily_stream",
+    "merge_daily_metrics",
+    "speed_layer_update",
+    "stream_story_activity",
+    "approx_stream_distinct_stories",
+    "batch_stream_handover",
+)
