@@ -61,10 +61,13 @@ def event_rejects(spark: SparkSession, root: str) -> DataFrame:
     return E.event_rejects(E.parse_events(load(spark, root, "event_messages")))
 
 
-def _run_keyed(spark: SparkSession, updates: DataFrame, key, folder: str) -> DataFrame:
+def _run_keyed(spark: SparkSession, updates: DataFrame, key, folder: str, layout: str = "snapshot") -> DataFrame:
     _finish(M.write_keyed_stream(updates, f"{folder}/store", key, f"{folder}/checkpoint",
-                                 available_now=True))
-    out = ST.read_snapshot(spark, f"{folder}/store")
+                                 available_now=True, layout=layout))
+    if layout == "changelog":
+        out = ST.read_changes(spark, f"{folder}/store", key)
+    else:
+        out = ST.read_snapshot(spark, f"{folder}/store")
     return out if out is not None else spark.createDataFrame([], updates.schema)
 
 
@@ -108,7 +111,7 @@ def stream_story_activity(spark: SparkSession, root: str, folder: str | None = N
     """Per-story accepted messages, upvote total and last message time."""
     folder = folder or new_folder(spark, "story-activity")
     parsed = E.parse_events(messages(spark, root), keep=("key", "timestamp"))
-    return _run_keyed(spark, M.story_activity(parsed), "story_id", folder)
+    return _run_keyed(spark, M.story_activity(parsed), "story_id", folder, layout="changelog")
 
 
 def approx_stream_distinct_stories(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:

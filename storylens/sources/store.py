@@ -10,6 +10,8 @@ gives the same snapshot content, so a rerun changes nothing.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -60,23 +62,25 @@ def materialize_views(classified: DataFrame, prefix: str = "serving", fmt: str =
 
 # ------------------------------------------------------- snapshot key store
 
-def _snapshots(spark: SparkSession, store: str) -> DataFrame | None:
+def _committed_ids(spark: SparkSession, store: str, part: str) -> list[int]:
+    """Ids of the committed ``part=N`` folders of ``store``, from a file
+    listing on the driver (no data is read)."""
     try:
-        return spark.read.parquet(store)
+        files = spark.read.parquet(store).inputFiles()
     except AnalysisException:
-        return None
+        return []
+    found = set()
+    for f in files:
+        m = re.search(rf"/{part}=(\d+)/", f)
+        if m:
+            found.add(int(m.group(1)))
+    return sorted(found)
 
 
 def latest_snapshot_id(spark: SparkSession, store: str, below: int | None = None) -> int | None:
     """Id of the newest committed snapshot (optionally below ``below``)."""
-    snaps = _snapshots(spark, store)
-    if snaps is None or "snapshot" not in snaps.columns:
-        return None
-    ids = snaps.select("snapshot")
-    if below is not None:
-        ids = ids.filter(F.col("snapshot") < below)
-    row = ids.agg(F.max("snapshot")).first()
-    return None if row is None or row[0] is None else int(row[0])
+    ids = [i for i in _committed_ids(spark, store, "snapshot") if below is None or i < below]
+    return ids[-1] if ids else None
 
 
 def read_snapshot(spark: SparkSession, store: str, snapshot: int | None = None) -> DataFrame | None:
@@ -127,3 +131,27 @@ def publish(new: DataFrame, store: str, key: str | list[str], mode: str = "upser
 def day_text(df: DataFrame, col: str = "day") -> DataFrame:
     """Replace a date column by its ``YYYY-MM-DD`` text (the store key)."""
     return df.withColumn(col, F.date_format(F.col(col), "yyyy-MM-dd"))
+
+
+# ------------------------------------------------------ keyed change log
+
+def write_changes(df: DataFrame, store: str, batch: int) -> None:
+    """Write one batch of changed rows (absolute values per key) as
+    ``batch=N``; rewriting the same batch replaces it, so replays are safe."""
+    df.write.mode("overwrite").parquet(f"{store}/batch={batch}")
+
+
+def read_changes(spark: SparkSession, store: str, key: str | list[str]) -> DataFrame | None:
+    """The newest row of every key across all written batches.
+
+    Merge-on-read: each key's row from its latest batch, chosen with a
+    ``max_by`` aggregate so a hot key is reduced before the shuffle.
+    """
+    try:
+        log = spark.read.parquet(store)
+    except AnalysisException:
+        return None
+    keys = [key] if isinstance(key, str) else list(key)
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])

@@ -103,12 +103,32 @@ def upsert_sink(store: str, key: str | Sequence[str]):
     return write
 
 
+def changelog_sink(store: str):
+    """``foreachBatch`` function appending each batch's changed keys (with
+    their absolute values) as batch N of a change log; a replayed batch
+    rewrites the same folder. Readers merge with ``store.read_changes``.
+    For key spaces too large to rewrite whole every batch."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ST.write_changes(batch, store, batch_id)
+
+    return write
+
+
 def write_keyed_stream(updates: DataFrame, store: str, key: str | Sequence[str], checkpoint: str,
-                       available_now: bool = False, query_name: str | None = None) -> StreamingQuery:
-    """Start a query keeping ``store`` current from an aggregated stream."""
+                       available_now: bool = False, query_name: str | None = None,
+                       layout: str = "snapshot") -> StreamingQuery:
+    """Start a query keeping ``store`` current from an aggregated stream.
+
+    ``layout='snapshot'`` rewrites a complete snapshot per batch (small key
+    spaces such as days); ``layout='changelog'`` appends only the changed
+    keys per batch (large key spaces such as stories).
+    """
+    if layout not in ("snapshot", "changelog"):
+        raise ValueError("layout must be 'snapshot' or 'changelog'")
+    sink = upsert_sink(store, key) if layout == "snapshot" else changelog_sink(store)
     w = (updates.writeStream.outputMode("update")
          .option("checkpointLocation", checkpoint)
-         .foreachBatch(upsert_sink(store, key)))
+         .foreachBatch(sink))
     if query_name:
         w = w.queryName(query_name)
     if available_now:

@@ -123,3 +123,12 @@ def test_stream_jobs_equal_their_batch_form(spark, data_dir, job):
         from storylens.plans.batch import published_metrics
         running = M.merge_daily_metrics(published_metrics(spark, root), running)
     assert got == sorted(map(tuple, running.collect()))
+
+
+def test_changelog_sink_keeps_newest_row_per_key(spark, scratch):
+    store = os.path.join(scratch, "log")
+    sink = M.changelog_sink(store)
+    sink(spark.createDataFrame([(1, 1), (2, 2)], "k bigint, n bigint"), 0)
+    sink(spark.createDataFrame([(2, 7)], "k bigint, n bigint"), 1)
+    sink(spark.createDataFrame([(2, 7)], "k bigint, n bigint"), 1)
+    assert sorted(map(tuple, ST.read_changes(spark, store, "k").collect())) == [(1, 1), (2, 7)]
