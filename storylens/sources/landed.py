@@ -52,14 +52,21 @@ def read_items(landed: DataFrame) -> DataFrame:
     return parse_item_lines(landed.select("file_name", "line_number", "line"))
 
 
-def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_landed_lines(spark: SparkSession, path: str, exact_line_numbers: bool = True) -> DataFrame:
     """Lines of every JSON Lines file under ``path`` with their positions.
 
-    Each file is read whole so every line gets its exact 1-based number;
-    landed files hold at most a fixed number of lines, so a file is small.
+    With ``exact_line_numbers`` each file is read whole so every line gets
+    its exact 1-based number; that suits landed files, which hold at most a
+    fixed number of lines each. For folders of arbitrarily large files pass
+    ``False``: files are then split by Spark's line reader across tasks and
+    ``line_number`` is null.
     """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .text(path)
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if not exact_line_numbers:
+        return (reader.text(path)
+                .select(F.col("_metadata.file_path").alias("file_name"),
+                        F.lit(None).cast("int").alias("line_number"), F.col("value").alias("line")))
+    files = (reader.text(path, wholetext=True)
              .select(F.col("_metadata.file_path").alias("file_name"), "value"))
     lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
     return (files
@@ -67,9 +74,9 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_number"), "line"))
 
 
-def read_items_dir(spark: SparkSession, path: str) -> DataFrame:
+def read_items_dir(spark: SparkSession, path: str, exact_line_numbers: bool = True) -> DataFrame:
     """``read_items`` over a folder of landed JSON Lines files."""
-    return read_items(read_landed_lines(spark, path))
+    return read_items(read_landed_lines(spark, path, exact_line_numbers))
 
 
 def write_items(items: DataFrame, root: str, records_per_file: int = 100) -> str:

@@ -133,3 +133,13 @@ def test_landing_round_trip(spark, scratch):
     assert sorted(r["count"] for r in per_file) == [50, 100, 100]
     raw = spark.read.text(out1).first().value
     assert "ü" in raw and json.loads(raw)["text"].startswith("text ü")
+
+
+def test_line_split_reading_matches_whole_file_reading(spark, scratch):
+    rows = [(i, "story", None, None, None, None, i, None, None, f"t{i}", None, None, None) for i in range(230)]
+    out = write_items(spark.createDataFrame(rows, ITEM_FIELDS).repartition(1), scratch)
+    exact = read_items_dir(spark, out)
+    split = read_items_dir(spark, out, exact_line_numbers=False)
+    assert sorted(r.line_number for r in exact.collect()) == sorted(list(range(1, 101)) * 2 + list(range(1, 31)))
+    assert split.filter("line_number IS NOT NULL").count() == 0
+    assert sorted(map(tuple, split.select(*ITEM_COLUMNS).collect())) == sorted(map(tuple, exact.select(*ITEM_COLUMNS).collect()))
