@@ -16,7 +16,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -297,3 +297,33 @@ def distinct_authors_by_day(items: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (items.filter((F.col("type") == "story") & F.col("by").isNotNull() & F.col("time").isNotNull())
             .groupBy(utc_date(F.timestamp_seconds("time")).alias("day"))
             .agg(F.approx_count_distinct("by", rsd).alias("authors_estimate")))
+
+
+def feed_churn(feeds: DataFrame) -> DataFrame:
+    """Per feed and snapshot: distinct stories listed, stories that entered
+    since the feed's previous snapshot and stories that left it (the first
+    snapshot of a feed counts every story as entered).
+
+    The previous snapshot of each snapshot comes from a window over the
+    distinct snapshot times of a feed (one row per snapshot, not per
+    listing); the set differences are anti-joins on (feed, story, snapshot).
+    """
+    listed = feeds.select("feed", "snapshot_at", "item_id").distinct()
+    times = listed.select("feed", "snapshot_at").distinct()
+    w = Window.partitionBy("feed").orderBy("snapshot_at")
+    order = times.select("feed", "snapshot_at", F.lag("snapshot_at").over(w).alias("prev_at"),
+                         F.lead("snapshot_at").over(w).alias("next_at"))
+    with_links = listed.join(order, ["feed", "snapshot_at"])
+    before = listed.select("feed", "item_id", F.col("snapshot_at").alias("prev_at"))
+    after = listed.select("feed", "item_id", F.col("snapshot_at").alias("next_at"))
+    entered = (with_links.join(before, ["feed", "item_id", "prev_at"], "left_anti")
+               .groupBy("feed", "snapshot_at").agg(F.count(F.lit(1)).alias("entered")))
+    # a story that leaves after snapshot s is counted at the next snapshot
+    left = (with_links.filter(F.col("next_at").isNotNull())
+            .join(after, ["feed", "item_id", "next_at"], "left_anti")
+            .groupBy("feed", F.col("next_at").alias("snapshot_at")).agg(F.count(F.lit(1)).alias("left")))
+    counts = listed.groupBy("feed", "snapshot_at").agg(F.count(F.lit(1)).alias("listed"))
+    return (counts.join(entered, ["feed", "snapshot_at"], "left").join(left, ["feed", "snapshot_at"], "left")
+            .select("feed", "snapshot_at", "listed",
+                    F.coalesce("entered", F.lit(0).cast("bigint")).alias("entered"),
+                    F.coalesce("left", F.lit(0).cast("bigint")).alias("left")))

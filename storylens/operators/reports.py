@@ -155,3 +155,18 @@ def score_quantiles_by_label(classified: DataFrame, accuracy: int = 10000) -> Da
             .groupBy("sentiment_label").agg(q.alias("q"))
             .select("sentiment_label",
                     F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99")))
+
+
+def host_daily_stance(classified: DataFrame) -> DataFrame:
+    """Per linked host and UTC publication day: articles, stance split and
+    mean confidence of the decided ones, to follow a host's coverage over
+    time."""
+    decided = F.col("sentiment_label").isin(*DECIDED_LABELS)
+    return (with_day(classified)
+            .select(url_host(F.col("url")).alias("host"), "day", "sentiment_label", "sentiment_score")
+            .filter(F.col("host").isNotNull())
+            .groupBy("host", "day")
+            .agg(F.count(F.lit(1)).alias("articles"),
+                 _label_count("optimistic").alias("optimistic"),
+                 _label_count("pessimistic").alias("pessimistic"),
+                 F.avg(F.when(decided, F.col("sentiment_score"))).alias("avg_decided_confidence")))

@@ -140,6 +140,10 @@ def host_engagement(spark: SparkSession, root: str) -> DataFrame:
     return R.host_engagement(classified(spark, root))
 
 
+def host_daily_stance(spark: SparkSession, root: str) -> DataFrame:
+    return R.host_daily_stance(classified(spark, root))
+
+
 def author_summary(spark: SparkSession, root: str) -> DataFrame:
     return R.author_summary(classified(spark, root))
 
@@ -276,6 +280,7 @@ JOBS = (
     "daily_articles",
     "unique_by_url",
     "host_engagement",
+    "host_daily_stance",
     "author_summary",
     "landing_quality_report",
     "unscored_articles",

@@ -297,3 +297,14 @@ PUBLISH_DAILY_METRICS = _with("""
   SELECT strftime(day, '%Y-%m-%d') AS day, article_count, avg_upvotes, avg_comments FROM (""" + CELLS_TO_ROWS + """)
 )
 SELECT * FROM new UNION ALL SELECT * FROM old WHERE day NOT IN (SELECT day FROM new)""")
+
+HOST_DAILY_STANCE = _with("""
+, h AS (
+  SELECT lower(regexp_extract(url, '://([^/?#:]*)', 1)) AS host, CAST(date_published AS DATE) AS day,
+         sentiment_label, sentiment_score
+  FROM classified WHERE contains(url, '://') AND date_published IS NOT NULL
+)
+SELECT host, day, count(*) AS articles, count(*) FILTER (WHERE sentiment_label = 'optimistic') AS optimistic,
+       count(*) FILTER (WHERE sentiment_label = 'pessimistic') AS pessimistic,
+       avg(sentiment_score) FILTER (WHERE sentiment_label IN ('optimistic', 'pessimistic')) AS avg_decided_confidence
+FROM h WHERE host <> '' GROUP BY host, day""")

@@ -86,6 +86,10 @@ def feed_rank_history(spark: SparkSession, root: str) -> DataFrame:
     return K.feed_rank_history(load(spark, root, "feed_snapshots"))
 
 
+def feed_churn(spark: SparkSession, root: str) -> DataFrame:
+    return K.feed_churn(load(spark, root, "feed_snapshots"))
+
+
 def latest_item_counts(spark: SparkSession, root: str) -> DataFrame:
     return K.latest_item_counts(load(spark, root, "story_items"))
 
@@ -151,6 +155,7 @@ JOBS = (
     "collect_articles",
     "write_items",
     "feed_rank_history",
+    "feed_churn",
     "latest_item_counts",
     "fetch_failures_by_host",
     "approx_top_hosts",

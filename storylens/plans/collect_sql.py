@@ -102,3 +102,15 @@ WITH RECURSIVE links AS (
 SELECT s.id AS story_id, coalesce(z.replies, 0) AS replies, CAST(coalesce(z.max_depth, 0) AS INTEGER) AS max_depth,
        (SELECT max(descendants) FROM story_items i WHERE i.id = s.id AND i.type = 'story') AS stated_descendants
 FROM stories s LEFT JOIN sizes z ON z.story = s.id"""
+
+FEED_CHURN = """
+WITH listed AS (SELECT DISTINCT feed, snapshot_at, item_id FROM feed_snapshots),
+times AS (SELECT DISTINCT feed, snapshot_at FROM listed),
+ordered AS (SELECT feed, snapshot_at, lag(snapshot_at) OVER (PARTITION BY feed ORDER BY snapshot_at) AS prev_at FROM times)
+SELECT o.feed, o.snapshot_at,
+  (SELECT count(*) FROM listed l WHERE l.feed = o.feed AND l.snapshot_at = o.snapshot_at) AS listed,
+  (SELECT count(*) FROM listed l WHERE l.feed = o.feed AND l.snapshot_at = o.snapshot_at
+     AND NOT EXISTS (SELECT 1 FROM listed p WHERE p.feed = o.feed AND p.snapshot_at = o.prev_at AND p.item_id = l.item_id)) AS entered,
+  (SELECT count(*) FROM listed p WHERE p.feed = o.feed AND p.snapshot_at = o.prev_at
+     AND NOT EXISTS (SELECT 1 FROM listed l WHERE l.feed = o.feed AND l.snapshot_at = o.snapshot_at AND l.item_id = p.item_id)) AS "left"
+FROM ordered o"""

@@ -26,6 +26,7 @@ CASES = [
     (batch.unique_by_url, batch_sql.UNIQUE_BY_URL),
     (batch.host_engagement, batch_sql.HOST_ENGAGEMENT),
     (batch.author_summary, batch_sql.AUTHOR_SUMMARY),
+    (batch.host_daily_stance, batch_sql.HOST_DAILY_STANCE),
     (batch.landing_quality_report, batch_sql.LANDING_QUALITY_REPORT),
     (batch.unscored_articles, batch_sql.UNSCORED_ARTICLES),
     (batch.preview, batch_sql.PREVIEW),
@@ -41,6 +42,7 @@ CASES = [
     (collect.link_stories, collect_sql.LINK_STORIES),
     (collect.feed_rank_history, collect_sql.FEED_RANK_HISTORY),
     (collect.latest_item_counts, collect_sql.LATEST_ITEM_COUNTS),
+    (collect.feed_churn, collect_sql.FEED_CHURN),
     (collect.fetch_failures_by_host, collect_sql.FETCH_FAILURES_BY_HOST),
     (collect.approx_top_hosts, collect_sql.APPROX_TOP_HOSTS),
     (collect.duplicate_story_urls, collect_sql.DUPLICATE_STORY_URLS),
