@@ -106,8 +106,14 @@ def _text_nodes(fragment: Column) -> Column:
 
 
 def visible_html(html: Column) -> Column:
-    """HTML with comments, doctype, scripts and styles replaced by a marker."""
-    return F.regexp_replace(html, _HIDDEN, _MARK)
+    """HTML with comments, doctype, scripts and styles replaced by a marker.
+
+    Line breaks are normalized first (CR and CR LF become LF) and NUL
+    characters dropped, as an HTML parser's input preprocessing and body
+    insertion mode do.
+    """
+    normalized = F.regexp_replace(F.regexp_replace(html, "\r\n?", "\n"), "\x00", "")
+    return F.regexp_replace(normalized, _HIDDEN, _MARK)
 
 
 def _first_element_text(visible: Column, tag: str) -> Column:

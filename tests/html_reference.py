@@ -111,7 +111,7 @@ def _all(node, tag, out):
 
 def main_text(html: str) -> str:
     b = TreeBuilder()
-    b.feed(html)
+    b.feed(html.replace("\r\n", "\n").replace("\r", "\n").replace("\x00", ""))
     b.close()
     for tag in ("article", "main"):
         el = _first(b.root, tag)

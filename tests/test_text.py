@@ -27,6 +27,7 @@ CASES = [
     ("<main><style>p{}</style><p>m1</p><p>m2</p></main>", "m1\nm2"),
     ("no tags at all", ""),
     ("<article>unclosed article <b>bold", "unclosed article\nbold"),
+    ("<article>a\r\nb\rc\x00d</article>", "a\nb\ncd"),
 ]
 
 
