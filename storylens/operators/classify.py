@@ -169,7 +169,7 @@ def latest_replies(replies: DataFrame) -> DataFrame:
     return (replies
             .groupBy("item_id")
             .agg(F.max_by(F.struct("http_status", "body"),
-                          F.struct("requested_at", "http_status", "body")).alias("r"))
+                          F.struct("requested_at", "http_status", F.xxhash64("body"))).alias("r"))
             .select("item_id", F.col("r.http_status").alias("http_status"), F.col("r.body").alias("body")))
 
 

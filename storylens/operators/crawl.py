@@ -60,10 +60,15 @@ def feed_rank_history(feeds: DataFrame) -> DataFrame:
 
 def latest_items(items: DataFrame) -> DataFrame:
     """One record per id: the highest score, then the most comments (nulls
-    lowest). Repeated fetches of an id are reduced with ``max_by``."""
+    lowest), then the record with the most filled fields. Repeated fetches
+    of an id are reduced with ``max_by``."""
+    # among equal counts the more complete record wins, and a hash of the
+    # record breaks what remains deterministically without keeping a
+    # second copy of the texts in the aggregation buffer
+    filled = sum(F.col(c).isNotNull().cast("int") for c in FETCHED_ITEM_COLUMNS if c != "id")
     order = F.struct(F.col("score").isNotNull(), F.col("score"),
                      F.col("descendants").isNotNull(), F.col("descendants"),
-                     F.col("type"), F.col("by"), F.col("time"), F.col("title"), F.col("url"), F.col("text"))
+                     filled, F.xxhash64(*[F.col(c) for c in FETCHED_ITEM_COLUMNS]))
     rec = F.struct(*[F.col(c) for c in FETCHED_ITEM_COLUMNS])
     return (items.groupBy("id").agg(F.max_by(rec, order).alias("r"))
             .select(*[F.col(f"r.{c}").alias(c) for c in FETCHED_ITEM_COLUMNS]))
@@ -137,8 +142,10 @@ def latest_item_counts(items: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- pages
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """One fetch per exact URL text: the greatest ``fetched_at``."""
-    order = F.struct("fetched_at", "http_status", "html", "fetch_error")
+    """One fetch per exact URL text: the greatest ``fetched_at`` (a hash
+    of the page breaks ties, so the page text is not held twice per URL
+    in the aggregation buffer)."""
+    order = F.struct("fetched_at", "http_status", F.xxhash64("html", "fetch_error"))
     return (pages.groupBy("url")
             .agg(F.max_by(F.struct("http_status", "html", "fetch_error"), order).alias("p"))
             .select("url", "p.http_status", "p.html", "p.fetch_error"))

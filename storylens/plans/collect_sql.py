@@ -16,7 +16,9 @@ ids AS (
 ), best AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY score DESC NULLS LAST, descendants DESC NULLS LAST,
-                                 type DESC, "by" DESC, "time" DESC, title DESC, url DESC, text DESC) AS rn
+        (type IS NOT NULL)::INT + ("by" IS NOT NULL)::INT + ("time" IS NOT NULL)::INT + (title IS NOT NULL)::INT
+        + (url IS NOT NULL)::INT + (score IS NOT NULL)::INT + (descendants IS NOT NULL)::INT
+        + (kids IS NOT NULL)::INT + (text IS NOT NULL)::INT DESC) AS rn
     FROM story_items WHERE id IN (SELECT item_id FROM ids)) WHERE rn = 1
 )"""
 
