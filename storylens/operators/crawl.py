@@ -311,15 +311,28 @@ def feed_churn(feeds: DataFrame) -> DataFrame:
     since the feed's previous snapshot and stories that left it (the first
     snapshot of a feed counts every story as entered).
 
-    The previous snapshot of each snapshot comes from a window over the
-    distinct snapshot times of a feed (one row per snapshot, not per
-    listing); the set differences are anti-joins on (feed, story, snapshot).
+    Each snapshot's neighbours come from two small windows, so no task ever
+    holds a feed's whole history: one over the snapshot times of a single
+    UTC day, and one over a feed's days (one row per day) for the snapshots
+    that open or close a day. The set differences are anti-joins on
+    (feed, story, snapshot).
     """
     listed = feeds.select("feed", "snapshot_at", "item_id").distinct()
-    times = listed.select("feed", "snapshot_at").distinct()
-    w = Window.partitionBy("feed").orderBy("snapshot_at")
-    order = times.select("feed", "snapshot_at", F.lag("snapshot_at").over(w).alias("prev_at"),
-                         F.lead("snapshot_at").over(w).alias("next_at"))
+    times = (listed.select("feed", "snapshot_at").distinct()
+             .withColumn("day", utc_date(F.col("snapshot_at"))))
+    in_day = Window.partitionBy("feed", "day").orderBy("snapshot_at")
+    times = times.select("feed", "day", "snapshot_at",
+                         F.lag("snapshot_at").over(in_day).alias("prev_in_day"),
+                         F.lead("snapshot_at").over(in_day).alias("next_in_day"))
+    by_day = Window.partitionBy("feed").orderBy("day")
+    days = (times.groupBy("feed", "day")
+            .agg(F.min("snapshot_at").alias("first_at"), F.max("snapshot_at").alias("last_at"))
+            .select("feed", "day", F.lag("last_at").over(by_day).alias("prev_day_last"),
+                    F.lead("first_at").over(by_day).alias("next_day_first")))
+    order = (times.join(days, ["feed", "day"])
+             .select("feed", "snapshot_at",
+                     F.coalesce("prev_in_day", "prev_day_last").alias("prev_at"),
+                     F.coalesce("next_in_day", "next_day_first").alias("next_at")))
     with_links = listed.join(order, ["feed", "snapshot_at"])
     before = listed.select("feed", "item_id", F.col("snapshot_at").alias("prev_at"))
     after = listed.select("feed", "item_id", F.col("snapshot_at").alias("next_at"))

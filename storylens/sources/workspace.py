@@ -15,22 +15,33 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has no local
+    handle on it (a Spark Connect client)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = _context(spark)
+    root = spark.conf.get("spark.checkpoint.dir", None) or (sc.getCheckpointDir() if sc else None)
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = (sc.master if sc else "") or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running storylens jobs")
     root = tempfile.mkdtemp(prefix="storylens-")
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` usable (it needs a checkpoint folder)."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
+    sc = _context(spark)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(spark) + "/rdd-checkpoints")
 
 
 def new_folder(spark: SparkSession, name: str) -> str:
