@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from storylens.functions.html import main_text
 from storylens.functions.text import canonical_url, url_host, utc_date, utc_iso_text
 from storylens.operators.stories import link_stories, with_text
-from storylens.sources.tables import ITEM_COLUMNS, ITEM_FIELDS
+from storylens.sources.tables import ITEM_COLUMNS, ITEM_FIELDS, spread_for_cpu
 
 # Above this many ids the id list is joined by shuffle instead of being
 # broadcast; a feed cut to its first n positions never exceeds n rows.
@@ -232,8 +232,8 @@ def fetch_pages_live(stories: DataFrame, fetcher_factory: Callable[[], PageFetch
 def extract_text(pages: DataFrame) -> DataFrame:
     """Main text of every successfully fetched page (status 200, HTML
     present): ``url, fetched_at, text``."""
-    return (pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
-            .select("url", "fetched_at", main_text(F.col("html")).alias("text")))
+    fetched = pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull())
+    return spread_for_cpu(fetched).select("url", "fetched_at", main_text(F.col("html")).alias("text"))
 
 
 def finalize_text(fetched: DataFrame, run_time: dt.datetime, max_chars: int = 100_000) -> DataFrame:

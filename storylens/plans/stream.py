@@ -21,7 +21,7 @@ from storylens.operators.reports import daily_metrics
 from storylens.plans import batch
 from storylens.sources import store as ST
 from storylens.sources.cells import cells_to_rows
-from storylens.sources.tables import load
+from storylens.sources.tables import load, spread_for_cpu
 from storylens.sources.workspace import new_folder
 from storylens.streaming import events as E
 from storylens.streaming import metrics as M
@@ -30,8 +30,17 @@ TOPIC_DUMP = "event_messages.parquet"
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
-    """The topic dump under ``root`` as a stream of broker records."""
-    return E.read_event_stream(spark, root, fmt="parquet", options={"pathGlobFilter": TOPIC_DUMP})
+    """The topic dump under ``root`` as a stream of broker records.
+
+    A dump stored as fewer splits than the session has cores is spread
+    round-robin in each micro-batch so that parsing uses every core; a
+    dump of many files (or a Kafka subscription) is read as it comes.
+    """
+    stream = E.read_event_stream(spark, root, fmt="parquet", options={"pathGlobFilter": TOPIC_DUMP})
+    dump = load(spark, root, "event_messages")
+    if spread_for_cpu(dump) is not dump:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def _finish(query) -> None:
@@ -58,7 +67,7 @@ def parse_events(spark: SparkSession, root: str, folder: str | None = None) -> D
 
 def event_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Rejected messages per reason, over the stored topic dump."""
-    return E.event_rejects(E.parse_events(load(spark, root, "event_messages")))
+    return E.event_rejects(E.parse_events(spread_for_cpu(load(spark, root, "event_messages"))))
 
 
 def _run_keyed(spark: SparkSession, updates: DataFrame, key, folder: str, layout: str = "snapshot") -> DataFrame:

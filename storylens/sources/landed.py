@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens.functions import json as J
-from storylens.sources.tables import ITEM_COLUMNS, ITEM_FIELDS
+from storylens.sources.tables import ITEM_COLUMNS, ITEM_FIELDS, spread_for_cpu
 from storylens.streaming.events import observe_counts
 
 _INTEGER_FIELDS = {"id", "time", "score", "descendants", "text_length"}
@@ -49,7 +49,7 @@ def parse_item_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
 def read_items(landed: DataFrame) -> DataFrame:
     """Items of a landed-lines table ``(file_name, line_number, line)``."""
-    return parse_item_lines(landed.select("file_name", "line_number", "line"))
+    return parse_item_lines(spread_for_cpu(landed.select("file_name", "line_number", "line")))
 
 
 def read_landed_lines(spark: SparkSession, path: str, exact_line_numbers: bool = True) -> DataFrame:

@@ -56,3 +56,21 @@ def table_path(root: str, name: str) -> str:
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One stored table of the workload from the folder ``root``."""
     return spark.read.parquet(table_path(root, name))
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (JSON parsing, HTML extraction) at least
+    one partition per core.
+
+    When a scan yields fewer partitions than the session has cores (a few
+    large files), rows are redistributed round-robin, which costs a small
+    shuffle and lets every core parse. A scan with at least as many
+    partitions as cores, as on a cluster reading many files, is returned
+    unchanged, so no shuffle is added where the input already spreads.
+    """
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if parts < cores else df
