@@ -132,31 +132,40 @@ def score_labels_with(df: DataFrame, scorer_factory: Callable[[], BatchScorer],
 
 # ------------------------------------------------------- replies of a service
 
-def reply_fields(status: Column, body: Column) -> Column:
-    """Struct ``(labels, scores, error)`` of one scorer reply.
+def with_reply_fields(df: DataFrame, status: str = "http_status", body: str = "body") -> DataFrame:
+    """Add ``labels``, ``scores`` and ``error`` parsed from a scorer reply.
 
     A reply is good when the status is 2xx and the body is a JSON object
     whose ``labels`` is a non-empty array of strings and ``scores`` an array
     of numbers of the same length; otherwise labels and scores are null and
-    ``error`` says why.
+    ``error`` says why. The body is parsed once per row and each member's
+    kind computed once, in successive projections.
     """
-    v = J.parse(body)
-    labels = J.string_array(v, "labels")
-    scores = J.number_array(v, "scores")
+    keep = df.columns
+    text = F.col(body)
+    parsed = df.select("*", J.parse(text).alias("_rv"))
+    v = F.col("_rv")
+    typed = parsed.select(
+        "*", J.is_object_text(text, v).alias("_robj"),
+        J.kind(v, "$.labels").alias("_rlk"), J.kind(v, "$.scores").alias("_rsk"))
+    elem = F.regexp_extract(F.col("_rsk"), r"^ARRAY<(.*)>$", 1)
+    arrays = typed.select(
+        "*",
+        F.when(F.col("_rlk") == "ARRAY<STRING>", F.try_variant_get(v, "$.labels", "array<string>")).alias("_rl"),
+        F.when(elem.rlike(J.NUMBER_KIND), F.try_variant_get(v, "$.scores", "array<double>")).alias("_rs"))
+    labels, scores, st = F.col("_rl"), F.col("_rs"), F.col(status)
     lab_ok = labels.isNotNull() & (F.size(labels) > 0) & ~F.exists(labels, lambda x: x.isNull())
     sc_ok = scores.isNotNull() & ~F.exists(scores, lambda x: x.isNull())
-    error = (F.when(status.isNull(), F.lit("no reply from the scorer"))
-             .when((status < 200) | (status > 299), F.concat(F.lit("scorer status "), status.cast("string")))
-             .when(~J.is_object(v), F.lit("reply body is not a JSON object"))
+    error = (F.when(st.isNull(), F.lit("no reply from the scorer"))
+             .when((st < 200) | (st > 299), F.concat(F.lit("scorer status "), st.cast("string")))
+             .when(~F.col("_robj"), F.lit("reply body is not a JSON object"))
              .when(~lab_ok, F.lit("reply has no labels"))
              .when(~sc_ok, F.lit("reply has no usable scores"))
              .when(F.size(labels) != F.size(scores), F.lit("reply labels and scores differ in length")))
-    good = error.isNull()
-    return F.struct(
-        F.when(good, labels).alias("labels"),
-        F.when(good, scores).alias("scores"),
-        error.alias("error"),
-    )
+    checked = arrays.select(*keep, "_rl", "_rs", error.alias("error"))
+    good = F.col("error").isNull()
+    return checked.select(*keep, F.when(good, F.col("_rl")).alias("labels"),
+                          F.when(good, F.col("_rs")).alias("scores"), "error")
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
@@ -175,9 +184,7 @@ def latest_replies(replies: DataFrame) -> DataFrame:
 
 def stored_reply_scores(replies: DataFrame) -> DataFrame:
     """``item_id, labels, scores, error`` of each item's latest stored reply."""
-    return (latest_replies(replies)
-            .select("item_id", reply_fields(F.col("http_status"), F.col("body")).alias("s"))
-            .select("item_id", "s.labels", "s.scores", "s.error"))
+    return with_reply_fields(latest_replies(replies)).select("item_id", "labels", "scores", "error")
 
 
 def score_labels_remote(stories: DataFrame, replies: DataFrame) -> DataFrame:
@@ -228,10 +235,8 @@ def score_labels_via(df: DataFrame, endpoint: str, transport_factory: Callable[[
                     status.append(None), body.append(None), fail.append(f"request failed: {type(exc).__name__}: {exc}")
             yield pdf.assign(_status=pd.array(status, dtype="Int32"), _body=body, _fail=fail)
 
-    raw = df.mapInPandas(run, raw_schema)
-    s = reply_fields(F.col("_status"), F.col("_body"))
-    return raw.select(*df.columns, s.labels.alias("labels"), s.scores.alias("scores"),
-                      F.coalesce("_fail", s.error).alias("error"))
+    raw = with_reply_fields(df.mapInPandas(run, raw_schema), "_status", "_body")
+    return raw.select(*df.columns, "labels", "scores", F.coalesce("_fail", "error").alias("error"))
 
 
 # ---------------------------------------------------------------- labels
@@ -245,9 +250,9 @@ def top_of(labels: Column, scores: Column) -> tuple[Column, Column]:
 
 def top_label(replies: DataFrame) -> DataFrame:
     """Per good reply row: ``item_id, requested_at, top_label, top_score``."""
-    s = reply_fields(F.col("http_status"), F.col("body"))
-    scored = replies.select("item_id", "requested_at", s.alias("s")).filter(F.col("s.error").isNull())
-    label, score = top_of(F.col("s.labels"), F.col("s.scores"))
+    scored = (with_reply_fields(replies.select("item_id", "requested_at", "http_status", "body"))
+              .filter(F.col("error").isNull()))
+    label, score = top_of(F.col("labels"), F.col("scores"))
     return scored.select("item_id", "requested_at", label.alias("top_label"), score.alias("top_score"))
 
 
@@ -292,7 +297,7 @@ def classify_with_lexicon(stories: DataFrame) -> DataFrame:
 
 __all__ = [
     "STANCE_LABELS", "LEXICON_WORDS", "lexicon_scores", "score_labels", "score_labels_with",
-    "reply_fields", "latest_replies", "stored_reply_scores", "score_labels_remote",
+    "with_reply_fields", "latest_replies", "stored_reply_scores", "score_labels_remote",
     "score_labels_via", "top_of", "top_label", "stance_of", "classify_sentiment",
     "classify_with_lexicon",
 ]

@@ -153,9 +153,7 @@ def landing_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unscored_articles(spark: SparkSession, root: str) -> DataFrame:
-    latest = C.latest_replies(replies(spark, root))
-    latest = latest.select("item_id", "http_status",
-                           C.reply_fields(F.col("http_status"), F.col("body")).error.alias("error"))
+    latest = C.with_reply_fields(C.latest_replies(replies(spark, root))).select("item_id", "http_status", "error")
     return R.unscored_articles(stories(spark, root), latest)
 
 

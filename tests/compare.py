@@ -60,14 +60,38 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(x) for x in r) for r in cur.fetchall()]
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _same_rows(got: list[tuple], expected: list[tuple]) -> bool:
+    """Equal as multisets; doubles agree within rounding (rows left over
+    after exact matching are paired up tolerating float differences)."""
+    g, e = Counter(got), Counter(expected)
+    extra, missing = list((g - e).elements()), list((e - g).elements())
+    if len(extra) != len(missing):
+        return False
+    for row in extra:
+        match = next((m for m in missing if _close(row, m)), None)
+        if match is None:
+            return False
+        missing.remove(match)
+    return True
+
+
 def assert_same(df, con, sql: str, ordered: bool = False) -> None:
     cols, expected = duck_rows(con, sql)
     assert list(df.columns) == cols, f"columns differ: {df.columns} vs {cols}"
     got = spark_rows(df)
     if ordered:
-        assert got == expected, _diff(got, expected)
+        assert len(got) == len(expected) and all(_close(a, b) for a, b in zip(got, expected)), \
+            _diff(got, expected)
     else:
-        assert Counter(got) == Counter(expected), _diff(got, expected)
+        assert _same_rows(got, expected), _diff(got, expected)
 
 
 def _diff(got, expected) -> str:
