@@ -39,6 +39,7 @@ def test_cells_decode_by_the_rules(spark):
 
 
 def test_article_cells(spark):
+    # made-up cells; the title bytes are deliberately invalid UTF-8
     cells = spark.createDataFrame([
         ("a", "metrics:upvotes", 1, bytes.fromhex("FFFFFFFFFFFFFFFB")),
         ("a", "metrics:day", 1, b"2025-11-20"),

@@ -27,7 +27,8 @@ BATCH_1 = [{"day": "2025-12-05", "upvotes": 25, "comments": 9},
            {"day": "2025-12-06", "upvotes": "7"},
            {"upvotes": 5},
            {"day": "", "upvotes": 5}]
-# "oops" is deliberately not JSON; b"\xff" is deliberately not UTF-8.
+# Made-up messages: "oops" is deliberately not JSON and b"\xff" is
+# deliberately not UTF-8.
 BATCH_2 = [{"day": "2025-12-06", "upvotes": 3.7, "comments": 2},
            {"day": "2025-12-04", "upvotes": 1, "comments": 3},
            {"day": "2025-12-06", "upvotes": None},
