@@ -308,3 +308,19 @@ SELECT host, day, count(*) AS articles, count(*) FILTER (WHERE sentiment_label =
        count(*) FILTER (WHERE sentiment_label = 'pessimistic') AS pessimistic,
        avg(sentiment_score) FILTER (WHERE sentiment_label IN ('optimistic', 'pessimistic')) AS avg_decided_confidence
 FROM h WHERE host <> '' GROUP BY host, day""")
+
+PUBLISH_ARTICLES = _with("""
+, arts AS (
+  SELECT CAST(date_published AS DATE) AS day, author, title, score AS upvotes, sentiment_label,
+         sentiment_score AS classification_confidence, url
+  FROM classified WHERE date_published IS NOT NULL AND url IS NOT NULL AND url <> ''
+), new AS (
+  SELECT url, strftime(day, '%Y-%m-%d') AS day, author, title, upvotes, sentiment_label, classification_confidence
+  FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY day DESC NULLS LAST, upvotes DESC NULLS LAST,
+               author ASC NULLS LAST, title ASC NULLS LAST, sentiment_label ASC NULLS LAST,
+               classification_confidence ASC NULLS LAST) AS rn FROM arts) WHERE rn = 1
+), old AS (
+  SELECT url, strftime(day, '%Y-%m-%d') AS day, author, title, upvotes, sentiment_label, classification_confidence
+  FROM (""" + _ARTICLE_ROWS + """ SELECT * FROM articles)
+)
+SELECT * FROM new UNION ALL SELECT * FROM old WHERE url NOT IN (SELECT url FROM new)""")

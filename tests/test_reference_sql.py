@@ -36,6 +36,7 @@ CASES = [
     (batch.stats_for_day, batch_sql.STATS_FOR_DAY),
     (batch.articles_for_day, batch_sql.ARTICLES_FOR_DAY),
     (batch.publish_daily_metrics, batch_sql.PUBLISH_DAILY_METRICS),
+    (batch.publish_articles, batch_sql.PUBLISH_ARTICLES),
     (batch.batch_serving_refresh, batch_sql.PUBLISH_DAILY_METRICS),
     (collect.top_story_ids, collect_sql.TOP_STORY_IDS),
     (collect.fetch_items, collect_sql.FETCH_ITEMS),

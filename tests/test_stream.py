@@ -133,3 +133,17 @@ def test_changelog_sink_keeps_newest_row_per_key(spark, scratch):
     sink(spark.createDataFrame([(2, 7)], "k bigint, n bigint"), 1)
     sink(spark.createDataFrame([(2, 7)], "k bigint, n bigint"), 1)
     assert sorted(map(tuple, ST.read_changes(spark, store, "k").collect())) == [(1, 1), (2, 7)]
+
+
+def test_streamed_distinct_story_estimates_within_bounds(spark, data_dir):
+    from storylens.plans import stream
+
+    root = os.path.join(data_dir, "sf0.1")
+    est = {r.day: (r.messages, r.stories_estimate) for r in stream.approx_stream_distinct_stories(spark, root).collect()}
+    msgs = spark.read.parquet(os.path.join(root, "event_messages.parquet")).filter("key IS NOT NULL")
+    exact = {r.day: (r.n, r.k) for r in msgs.groupBy(F.to_date("timestamp").alias("day"))
+             .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("key").alias("k")).collect()}
+    assert est.keys() == exact.keys()
+    assert all(est[d][0] == exact[d][0] for d in exact)
+    good = sum(abs(est[d][1] - exact[d][1]) <= 0.05 * exact[d][1] for d in exact)
+    assert good >= 0.95 * len(exact)
