@@ -3,7 +3,7 @@ word-level tokenizer and a made-up model standing in for real weights."""
 
 import numpy as np
 
-from storylens.operators.classify import STANCE_LABELS, classify_sentiment, score_labels_with
+from storylens.operators.classify import STANCE_LABELS, score_labels_with
 from storylens.operators.zero_shot import nli_scorer_factory, windows
 
 
