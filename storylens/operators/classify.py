@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from storylens.functions import json as J
 from storylens.functions.text import is_blank
+from storylens.operators.observe import observe_counts
 from storylens.sources.tables import STORY_COLUMNS
 
 # The two candidate labels, in order: the writer expresses optimism, or
@@ -164,8 +165,9 @@ def with_reply_fields(df: DataFrame, status: str = "http_status", body: str = "b
              .when(F.size(labels) != F.size(scores), F.lit("reply labels and scores differ in length")))
     checked = arrays.select(*keep, "_rl", "_rs", error.alias("error"))
     good = F.col("error").isNull()
-    return checked.select(*keep, F.when(good, F.col("_rl")).alias("labels"),
-                          F.when(good, F.col("_rs")).alias("scores"), "error")
+    out = checked.select(*keep, F.when(good, F.col("_rl")).alias("labels"),
+                         F.when(good, F.col("_rs")).alias("scores"), "error")
+    return observe_counts(out, "scorer_replies", F.col("error").isNotNull(), "failed")
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:

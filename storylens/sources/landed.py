@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storylens.functions import json as J
 from storylens.sources.tables import ITEM_COLUMNS, ITEM_FIELDS, spread_for_cpu
-from storylens.streaming.events import observe_counts
+from storylens.operators.observe import observe_counts
 
 _INTEGER_FIELDS = {"id", "time", "score", "descendants", "text_length"}
 _ARRAY_FIELDS = {"kids"}

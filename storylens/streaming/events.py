@@ -8,13 +8,12 @@ aside and counted while it changes no total.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens.functions import json as J
 from storylens.functions.text import strict_day
+from storylens.operators.observe import observe_counts
 from storylens.sources.tables import EVENT_MESSAGE_SCHEMA
 
 MESSAGE_COLUMNS = ["topic", "partition", "offset", "timestamp", "key", "value"]
@@ -113,15 +112,6 @@ def parse_events(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return observe_counts(out, "story_update_messages", F.col("reject_reason").isNotNull(), "rejected")
 
 
-def observe_counts(df: DataFrame, name: str, flag: Column, flag_name: str) -> DataFrame:
-    """Attach per-run (per micro-batch, in a stream) metrics: rows seen and
-    rows with ``flag``. They show up in the query progress under a name
-    starting with ``name``. The observation point also keeps later filters
-    from being pushed into, and re-running, the parsing below it."""
-    return df.observe(f"{name}_{uuid.uuid4().hex[:8]}",
-                      F.count(F.lit(1)).alias("rows"), F.count_if(flag).alias(flag_name))
-
-
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reject_reason").isNull())
 

@@ -44,3 +44,8 @@ def test_only_the_bounded_feed_cut_is_broadcast(spark, data_dir):
 def test_feed_cut_uses_a_scalar_subquery_not_a_join(spark, data_dir):
     plan = _plan(collect.top_story_ids(spark, os.path.join(data_dir, "sf0.01")))
     assert "Subquery" in plan and "Join" not in plan
+
+
+def test_reply_filters_do_not_reparse(spark, data_dir):
+    plan = _plan(batch.top_label(spark, os.path.join(data_dir, "sf0.01")))
+    assert plan.count("parseJson") == 1
