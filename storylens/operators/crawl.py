@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from storylens.functions.html import main_text
 from storylens.functions.text import canonical_url, url_host, utc_date, utc_iso_text
+from storylens.operators.observe import observe_counts
 from storylens.operators.stories import link_stories, with_text
 from storylens.sources.tables import ITEM_COLUMNS, ITEM_FIELDS, spread_for_cpu
 
@@ -247,12 +248,15 @@ def finalize_text(fetched: DataFrame, run_time: dt.datetime, max_chars: int = 10
     ok = F.col("scrape_error").isNull() & F.col("html").isNotNull()
     text = F.substring(main_text(F.col("html")), 1, max_chars)
     stamped = fetched.withColumn("_text", F.when(ok, text).otherwise(F.lit("")))
-    return stamped.select(
+    out = stamped.select(
         *[c for c in fetched.columns if c not in ("html", "text", "text_length", "scraped_at", "scrape_error")],
         F.col("_text").alias("text"),
         F.length("_text").cast("bigint").alias("text_length"),
         F.when(ok, F.lit(utc_iso_text(run_time))).alias("scraped_at"),
         F.when(~ok, F.col("scrape_error")).alias("scrape_error"))
+    # the observation point keeps filters on the text (such as with_text)
+    # from re-running the extraction
+    return observe_counts(out, "finalized_pages", F.col("scrape_error").isNotNull(), "failed")
 
 
 def collect_articles(ids: DataFrame, items: DataFrame, pages: DataFrame, run_time: dt.datetime,

@@ -49,3 +49,9 @@ def test_feed_cut_uses_a_scalar_subquery_not_a_join(spark, data_dir):
 def test_reply_filters_do_not_reparse(spark, data_dir):
     plan = _plan(batch.top_label(spark, os.path.join(data_dir, "sf0.01")))
     assert plan.count("parseJson") == 1
+
+
+def test_text_filter_does_not_rerun_extraction(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    once = _plan(collect.finalize_text(spark, root)).count("(?is)<article")
+    assert _plan(collect.with_text(spark, root)).count("(?is)<article") == once
