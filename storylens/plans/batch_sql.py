@@ -324,3 +324,29 @@ PUBLISH_ARTICLES = _with("""
   FROM (""" + _ARTICLE_ROWS + """ SELECT * FROM articles)
 )
 SELECT * FROM new UNION ALL SELECT * FROM old WHERE url NOT IN (SELECT url FROM new)""")
+
+_CONSENSUS = r"""
+ann AS (
+  SELECT item_id, annotator, annotated_at, lower(regexp_replace(label, '^\s+|\s+$', '', 'g')) AS l
+  FROM stance_annotations
+), votes AS (
+  SELECT item_id, annotator, l FROM (
+    SELECT *, row_number() OVER (PARTITION BY item_id, annotator ORDER BY annotated_at DESC, l DESC) AS rn
+    FROM ann WHERE l IN ('optimistic', 'pessimistic', 'neutral')) WHERE rn = 1
+), tally AS (
+  SELECT item_id, l, count(*) AS n FROM votes GROUP BY item_id, l
+), ranked AS (
+  SELECT *, max(n) OVER (PARTITION BY item_id) AS mx, sum(n) OVER (PARTITION BY item_id) AS tot FROM tally
+), consensus AS (
+  SELECT item_id,
+         CASE WHEN count(*) FILTER (WHERE n = mx) > 1 THEN 'tie' ELSE max(l) FILTER (WHERE n = mx) END AS consensus_label,
+         CAST(tot AS BIGINT) AS annotators, mx / tot AS agreement
+  FROM ranked GROUP BY item_id, tot, mx
+)"""
+
+ANNOTATION_CONSENSUS = "WITH " + _CONSENSUS + " SELECT * FROM consensus"
+
+SCORER_ANNOTATION_AGREEMENT = "WITH " + CLASSIFIED_CTES + ", " + _CONSENSUS + """
+SELECT c.consensus_label, s.sentiment_label, count(*) AS stories
+FROM classified s JOIN consensus c ON s.id = c.item_id
+GROUP BY c.consensus_label, s.sentiment_label"""

@@ -55,6 +55,8 @@ CASES = [
     (stream.merge_daily_metrics, stream_sql.MERGE_DAILY_METRICS),
     (stream.speed_layer_update, stream_sql.SPEED_LAYER_UPDATE),
     (stream.stream_story_activity, stream_sql.STREAM_STORY_ACTIVITY),
+    (annotate.annotation_consensus, batch_sql.ANNOTATION_CONSENSUS),
+    (annotate.scorer_annotation_agreement, batch_sql.SCORER_ANNOTATION_AGREEMENT),
 ]
 
 SCALES = ["sf0.01", "odd"]
