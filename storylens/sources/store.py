@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 from storylens.operators.reports import daily_metrics
 from storylens.operators.serving import daily_articles
 from storylens.sources.tables import DAILY_ARTICLE_COLUMNS
-from storylens.sources.workspace import shared_root
+from storylens.sources.workspace import ensure_checkpoint_dir, shared_root
 
 
 # ------------------------------------------------------------ named tables
@@ -141,17 +141,50 @@ def write_changes(df: DataFrame, store: str, batch: int) -> None:
     df.write.mode("overwrite").parquet(f"{store}/batch={batch}")
 
 
+def _latest_base(spark: SparkSession, store: str) -> int | None:
+    ids = _committed_ids(spark, f"{store}/_base", "upto")
+    return ids[-1] if ids else None
+
+
 def read_changes(spark: SparkSession, store: str, key: str | list[str]) -> DataFrame | None:
-    """The newest row of every key across all written batches.
+    """The newest row of every key: the latest compacted base (if any)
+    plus the batches written after it.
 
     Merge-on-read: each key's row from its latest batch, chosen with a
-    ``max_by`` aggregate so a hot key is reduced before the shuffle.
+    ``max_by`` aggregate so a hot key is reduced before the shuffle. Batches
+    already folded into the base are skipped by partition pruning, so the
+    read cost follows the changes since the last compaction.
     """
     try:
         log = spark.read.parquet(store)
     except AnalysisException:
+        log = None
+    base_id = _latest_base(spark, store)
+    if base_id is not None:
+        base = spark.read.parquet(f"{store}/_base/upto={base_id}").withColumn("batch", F.lit(base_id))
+        log = base if log is None else (
+            log.filter(F.col("batch") > base_id).unionByName(base.select(*log.columns)))
+    if log is None:
         return None
     keys = [key] if isinstance(key, str) else list(key)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def compact_changes(spark: SparkSession, store: str, key: str | list[str]) -> int | None:
+    """Fold every written batch into a new base, ``_base/upto=N`` for the
+    newest batch N, and return N. Later reads start from that base. Older
+    batch folders are left in place (readers skip them); removing them is a
+    storage retention decision. Safe to rerun: the same N gives the same
+    base."""
+    ids = _committed_ids(spark, store, "batch")
+    if not ids:
+        return None
+    upto = ids[-1]
+    ensure_checkpoint_dir(spark)
+    merged = read_changes(spark, store, key)
+    merged = merged.checkpoint() if merged is not None else None
+    if merged is not None:
+        merged.write.mode("overwrite").parquet(f"{store}/_base/upto={upto}")
+    return upto

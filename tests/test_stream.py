@@ -147,3 +147,16 @@ def test_streamed_distinct_story_estimates_within_bounds(spark, data_dir):
     assert all(est[d][0] == exact[d][0] for d in exact)
     good = sum(abs(est[d][1] - exact[d][1]) <= 0.05 * exact[d][1] for d in exact)
     assert good >= 0.95 * len(exact)
+
+
+def test_changelog_compaction(spark, scratch):
+    store = os.path.join(scratch, "log")
+    sink = M.changelog_sink(store)
+    sink(spark.createDataFrame([(1, 1), (2, 2)], "k bigint, n bigint"), 0)
+    sink(spark.createDataFrame([(2, 7)], "k bigint, n bigint"), 1)
+    assert ST.compact_changes(spark, store, "k") == 1
+    sink(spark.createDataFrame([(3, 3), (1, 9)], "k bigint, n bigint"), 2)
+    got = sorted(map(tuple, ST.read_changes(spark, store, "k").collect()))
+    assert got == [(1, 9), (2, 7), (3, 3)]
+    assert ST.compact_changes(spark, store, "k") == 2
+    assert sorted(map(tuple, ST.read_changes(spark, store, "k").collect())) == got
