@@ -160,3 +160,28 @@ def test_changelog_compaction(spark, scratch):
     assert got == [(1, 9), (2, 7), (3, 3)]
     assert ST.compact_changes(spark, store, "k") == 2
     assert sorted(map(tuple, ST.read_changes(spark, store, "k").collect())) == got
+
+
+def test_handover_counts_each_event_once(spark, data_dir):
+    from storylens.operators.reports import daily_metrics
+    from storylens.plans import batch, stream
+    from storylens.sources.cells import cells_to_rows
+
+    root = os.path.join(data_dir, "sf0.001")
+    msgs = spark.read.parquet(os.path.join(root, "event_messages.parquet"))
+    first, last = msgs.agg(F.min("timestamp"), F.max("timestamp")).first()
+    rebuilt = daily_metrics(batch.classified(spark, root), ordered=False) \
+        .withColumn("day", F.date_format("day", "yyyy-MM-dd"))
+    seed = cells_to_rows(spark.read.parquet(os.path.join(root, "metric_cells.parquet"))) \
+        .withColumn("day", F.date_format("day", "yyyy-MM-dd"))
+    published = ST.upsert(seed, rebuilt, "day")
+
+    # cut-off after every message: the stream restarts empty, rows are the rebuild
+    after_all = stream.batch_stream_handover(spark, root, cutoff=last)
+    assert sorted(map(tuple, after_all.collect())) == sorted(map(tuple, published.collect()))
+
+    # cut-off before every message: every event is counted once, on top of the rebuild
+    before_all = stream.batch_stream_handover(spark, root, cutoff=first - dt.timedelta(seconds=1))
+    running = M.running_daily_metrics(E.parse_events(msgs))
+    expected = M.merge_daily_metrics(published, running)
+    assert sorted(map(tuple, before_all.collect())) == sorted(map(tuple, expected.collect()))
