@@ -38,15 +38,16 @@ def windows(ids: Sequence[int], size: int) -> list[list[int]]:
 
 
 def nli_scorer_factory(model_path: str, tokenizer_path: str, entailment_index: int = 2,
-                       max_tokens: int = 1024, hypothesis: str = HYPOTHESIS,
+                       max_tokens: int = 1024, hypothesis: str = HYPOTHESIS, batch_size: int = 16,
                        session_factory: Callable | None = None,
                        tokenizer_factory: Callable | None = None) -> Callable[[], Callable]:
     """A factory of ``score(texts, labels) -> [(labels, scores)]``.
 
     ``entailment_index`` is the entailment position in the model's output
-    logits. The session and tokenizer loaders can be replaced (for tests or
-    other runtimes); by default they are ``onnxruntime.InferenceSession``
-    and ``tokenizers.Tokenizer.from_file``.
+    logits; ``batch_size`` is the number of sequences per model call. The
+    session and tokenizer loaders can be replaced (for tests or other
+    runtimes); by default they are ``onnxruntime.InferenceSession`` and
+    ``tokenizers.Tokenizer.from_file``.
     """
     def factory():
         if session_factory is None:
@@ -63,28 +64,41 @@ def nli_scorer_factory(model_path: str, tokenizer_path: str, entailment_index: i
         pad = tok.token_to_id("<pad>")
         pad = 0 if pad is None else pad
 
+        def run(pairs: list[list[int]]) -> np.ndarray:
+            """Entailment logits of token-id sequences, ``batch_size`` at a time."""
+            out = []
+            for start in range(0, len(pairs), batch_size):
+                chunk = pairs[start:start + batch_size]
+                width = max(len(p) for p in chunk)
+                input_ids = np.full((len(chunk), width), pad, dtype=np.int64)
+                mask = np.zeros((len(chunk), width), dtype=np.int64)
+                for r, p in enumerate(chunk):
+                    input_ids[r, :len(p)] = p
+                    mask[r, :len(p)] = 1
+                logits = session.run(None, {"input_ids": input_ids, "attention_mask": mask})[0]
+                out.append(np.asarray(logits, dtype=np.float64)[:, entailment_index])
+            return np.concatenate(out) if out else np.zeros(0)
+
         def score(texts, labels):
             hyps = [hypothesis.format(lab) for lab in labels]
             longest = max(len(tok.encode(h, add_special_tokens=False).ids) for h in hyps)
             room = max(1, max_tokens - longest - 4)
-            out = []
-            for text in texts:
+            # every (text, window, label) pair of the batch goes to the model
+            # in fixed-size calls; windows are then combined per text
+            pairs, owners = [], []
+            for t, text in enumerate(texts):
                 ids = tok.encode(text, add_special_tokens=False).ids
-                total, weight = np.zeros(len(labels)), 0
                 for win in windows(ids, room):
                     premise = tok.decode(win)
-                    pairs = [tok.encode(premise, h).ids for h in hyps]
-                    width = max(len(p) for p in pairs)
-                    input_ids = np.full((len(pairs), width), pad, dtype=np.int64)
-                    mask = np.zeros((len(pairs), width), dtype=np.int64)
-                    for r, p in enumerate(pairs):
-                        input_ids[r, :len(p)] = p
-                        mask[r, :len(p)] = 1
-                    logits = session.run(None, {"input_ids": input_ids, "attention_mask": mask})[0]
-                    probs = softmax(np.asarray(logits, dtype=np.float64)[:, entailment_index])
-                    total += probs * max(1, len(win))
-                    weight += max(1, len(win))
-                out.append((list(labels), [float(x) for x in total / weight]))
-            return out
+                    owners.append((t, max(1, len(win))))
+                    pairs.extend(tok.encode(premise, h).ids for h in hyps)
+            logits = run(pairs).reshape(len(owners), len(labels)) if owners else np.zeros((0, len(labels)))
+            total = np.zeros((len(texts), len(labels)))
+            weight = np.zeros(len(texts))
+            for row, (t, w) in enumerate(owners):
+                total[t] += softmax(logits[row]) * w
+                weight[t] += w
+            return [(list(labels), [float(x) for x in total[t] / weight[t]]) for t in range(len(texts))]
+
         return score
     return factory
