@@ -38,6 +38,10 @@ def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: lis
     know the table yet, replaces the same data instead of failing.
     """
     spark = df.sparkSession
+    if partition_by:
+        # rebalance by the partition columns so each folder gets few files,
+        # while adaptive execution splits a folder holding very many rows
+        df = df.hint("rebalance", *partition_by)
     w = (df.write.mode("overwrite").format(fmt)
          .option("path", location or table_location(spark, name)))
     if partition_by:
