@@ -131,13 +131,16 @@ def collect_live(spark: SparkSession, ids: DataFrame, item_service, web, landing
     on them, so a retried task never triggers a second round of requests
     for rows already stored.
     """
-    items = K.fetch_items_live(ids, item_service, attempts=attempts, partitions=partitions)
-    stories = P.link_stories(items).drop("text")
     staged = f"{landing.rstrip('/')}/_fetched-{uuid.uuid4().hex}"
+    # each service's answers are stored before anything reads them twice, so
+    # a retried task downstream never repeats requests
+    (K.fetch_items_live(ids, item_service, attempts=attempts, partitions=partitions)
+     .write.mode("errorifexists").parquet(f"{staged}/items"))
+    stories = P.link_stories(spark.read.parquet(f"{staged}/items")).drop("text")
     pages = K.fetch_pages_live(stories.select("id", "url"), web, timeout=timeout, delay=delay,
                                partitions=partitions)
-    pages.write.mode("errorifexists").parquet(staged)
-    fetched = spark.read.parquet(staged)
+    pages.write.mode("errorifexists").parquet(f"{staged}/pages")
+    fetched = spark.read.parquet(f"{staged}/pages")
     joined = stories.join(fetched.dropDuplicates(["id", "url"]), ["id", "url"], "left")
     done = P.with_text(K.finalize_text(joined, run_time))
     return land(done.select(*ITEM_COLUMNS), landing)
