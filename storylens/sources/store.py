@@ -50,9 +50,15 @@ def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: lis
     return spark.table(name)
 
 
-def save_classified(classified: DataFrame, name: str = "classified_stories", fmt: str = "parquet") -> DataFrame:
-    """Replace the stored classified table, which later steps read by name."""
-    return save_table(classified, name, fmt)
+def save_classified(classified: DataFrame, name: str = "classified_stories", fmt: str = "parquet",
+                    keep_text: bool = True) -> DataFrame:
+    """Replace the stored classified table, which later steps read by name.
+
+    With ``keep_text=False`` the article text is left out: the serving
+    views and reports never read it, and it is already kept in the landed
+    files.
+    """
+    return save_table(classified if keep_text else classified.drop("text"), name, fmt)
 
 
 def materialize_views(classified: DataFrame, prefix: str = "serving", fmt: str = "parquet") -> DataFrame:

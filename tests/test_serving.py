@@ -144,3 +144,11 @@ def test_line_split_reading_matches_whole_file_reading(spark, scratch):
     assert sorted(r.line_number for r in exact.collect()) == sorted(list(range(1, 101)) * 2 + list(range(1, 31)))
     assert split.filter("line_number IS NOT NULL").count() == 0
     assert sorted(map(tuple, split.select(*ITEM_COLUMNS).collect())) == sorted(map(tuple, exact.select(*ITEM_COLUMNS).collect()))
+
+
+def test_classified_table_without_text(spark, data_dir):
+    from storylens.plans import batch
+
+    root = os.path.join(data_dir, "sf0.001")
+    saved = ST.save_classified(batch.classified(spark, root), name="classified_no_text", keep_text=False)
+    assert "text" not in saved.columns and saved.count() == batch.classified(spark, root).count()
