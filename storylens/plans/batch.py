@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storylens.functions.text import validate_day
@@ -77,12 +77,24 @@ def top_label(spark: SparkSession, root: str) -> DataFrame:
 
 def classify_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Classify, save the classified table, log the run counts and the
-    label distribution, and return the saved table."""
-    saved = ST.save_classified(classified(spark, root))
-    for row in run_counts(spark, root).collect():
-        log.info("run counts: %s", row.asDict())
-    for row in R.sentiment_distribution(saved).collect():
-        log.info("label distribution: %s", row.asDict())
+    label distribution, and return the saved table.
+
+    The line and malformed-line counts are observed while the landed lines
+    are parsed for classification, and the other counts come from the saved
+    table, so the landed data is read once.
+    """
+    lines = Observation("landed_lines")
+    stories = P.normalize_stories(P.classifiable_stories(parse_landed(load(spark, root, "landed_articles"), lines)))
+    saved = ST.save_classified(C.classify_sentiment(stories, replies(spark, root)))
+    dist = {r.sentiment_label: r.asDict() for r in R.sentiment_distribution(saved).collect()}
+    seen = lines.get
+    counts = {"lines": seen.get("rows"), "malformed": seen.get("malformed"),
+              "eligible": sum(d["count"] for d in dist.values()),
+              "classified": sum(d["count"] for d in dist.values()),
+              "decided": sum(d["count"] for k, d in dist.items() if k in R.DECIDED_LABELS)}
+    log.info("run counts: %s", counts)
+    for row in dist.values():
+        log.info("label distribution: %s", row)
     return saved
 
 

@@ -22,7 +22,7 @@ _INTEGER_FIELDS = {"id", "time", "score", "descendants", "text_length"}
 _ARRAY_FIELDS = {"kids"}
 
 
-def parse_item_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def parse_item_lines(lines: DataFrame, line_col: str = "line", observation=None) -> DataFrame:
     """Typed item fields of each JSON line, plus ``valid``.
 
     Keeps all other columns of ``lines`` (for example ``file_name`` and
@@ -44,12 +44,17 @@ def parse_item_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
             e = J.string(v, f.name)
         fields.append(F.when(obj, e).cast(f.dataType).alias(f.name))
     out = parsed.select(*keep, obj.alias("valid"), *fields)
-    return observe_counts(out, "landed_lines", ~F.col("valid"), "malformed")
+    return observe_counts(out, "landed_lines", ~F.col("valid"), "malformed", observation)
 
 
-def read_items(landed: DataFrame) -> DataFrame:
-    """Items of a landed-lines table ``(file_name, line_number, line)``."""
-    return parse_item_lines(spread_for_cpu(landed.select("file_name", "line_number", "line")))
+def read_items(landed: DataFrame, observation=None) -> DataFrame:
+    """Items of a landed-lines table ``(file_name, line_number, line)``.
+
+    An ``Observation`` given here receives the number of lines (``rows``)
+    and of malformed lines (``malformed``) once the job has run.
+    """
+    return parse_item_lines(spread_for_cpu(landed.select("file_name", "line_number", "line")),
+                            observation=observation)
 
 
 def read_landed_lines(spark: SparkSession, path: str, exact_line_numbers: bool = True) -> DataFrame:
