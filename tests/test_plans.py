@@ -55,3 +55,14 @@ def test_text_filter_does_not_rerun_extraction(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
     once = _plan(collect.finalize_text(spark, root)).count("(?is)<article")
     assert _plan(collect.with_text(spark, root)).count("(?is)<article") == once
+
+
+def test_days_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    utc = sorted(map(tuple, batch.daily_metrics(spark, root).collect()))
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        elsewhere = sorted(map(tuple, batch.daily_metrics(spark, root).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert elsewhere == utc
