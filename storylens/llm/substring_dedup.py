@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storylens.llm.sketch import RepeatSketch
-from storylens.llm.words import Words, buffers, slices
+from storylens.llm.words import Words, buffers, mix, slices
 
 #: Bits of the widest sketch row (256 MB); beyond it more unique windows pass.
 WIDEST = 31
+#: Windows that a task compares among themselves at once.
+HELD_WINDOWS = 4 << 20
 
 
 def window_keys(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -46,8 +48,13 @@ def window_keys(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id, at``: windows (by their first word) whose words also start
-    somewhere in a document with a smaller id."""
+    """``doc_id, at, run``: runs of windows, by their first words, whose words
+    also start somewhere in a document with a smaller id.
+
+    A task settles by itself what repeats a smaller document of its own
+    partition, so of a passage that very many documents share, each partition
+    sends on one document only.
+    """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(WIDEST, max(1, math.ceil(math.log2(1 + size / 40))))
 
@@ -60,19 +67,39 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     sketch = docs.sparkSession.sparkContext.broadcast(RepeatSketch(bits).fit(docs, keys))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, ...]] = []
         for part in slices(batches):
             words = Words(*buffers(part.column("text")))
             hashes, at, found = window_keys(words, window)
             kept = sketch.value.may_repeat(found)
             hashes, at = hashes[kept], at[kept]
             row = np.searchsorted(words.first, at, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), part.column("doc_id").take(pa.array(row)),
-                 pa.array((at - words.first[row]).astype(np.int32))], ["hash", "doc_id", "at"])
-
-    hits = docs.mapInArrow(candidates, "hash long, doc_id long, at int")
-    first = F.min("doc_id").over(Window.partitionBy("hash"))
-    return hits.withColumn("first", first).where("doc_id > first").select("doc_id", "at")
+            held.append((hashes, part.column("doc_id").to_numpy()[row], at - words.first[row]))
+            if sum(len(x[0]) for x in held) > HELD_WINDOWS:
+                yield settled(held)
+                held = []
+        if held:
+            yield settled(held)
+
+    def settled(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        hashes, doc, at = map(np.concatenate, zip(*held))
+        order = np.lexsort((doc, hashes))
+        new = np.r_[True, hashes[order][1:] != hashes[order][:-1]][:len(order)]
+        first = np.empty(len(order), np.int64)
+        first[order] = doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+        known = doc > first                     # rows are still in the order of the texts
+        start = np.ones(len(doc), dtype=bool)
+        start[1:] = ~(known[1:] & known[:-1] & (doc[1:] == doc[:-1]) & (at[1:] == at[:-1] + 1))
+        run = np.diff(np.r_[np.flatnonzero(start), len(doc)])
+        # known runs need no partner: any key that spreads them will do
+        key = np.where(known, mix((doc << 20).astype(np.uint64) + at.astype(np.uint64)), hashes)[start]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(key.view(np.int64)), pa.array(doc[start]), pa.array(at[start].astype(np.int32)),
+             pa.array(run.astype(np.int32)), pa.array(known[start])], ["hash", "doc_id", "at", "run", "known"])
+
+    hits = docs.mapInArrow(candidates, "hash long, doc_id long, at int, run int, known boolean")
+    first = F.min(F.when(~F.col("known"), F.col("doc_id"))).over(Window.partitionBy("hash"))
+    return hits.withColumn("first", first).where("known or doc_id > first").select("doc_id", "at", "run")
 
 
 def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
@@ -90,19 +117,18 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    windows = repeated_windows(docs.where("doc_id is not null"), window).distinct()
-    cuts = windows.groupBy("doc_id").agg(F.collect_list("at").alias("cuts"))
+    windows = repeated_windows(docs.where("doc_id is not null"), window)
+    cuts = windows.groupBy("doc_id").agg(F.collect_list("at").alias("at"), F.collect_list("run").alias("run"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             words = Words(*buffers(part.column("text")))
-            lists = part.column("cuts")
-            at = lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            sizes = np.array([len(x) if x.is_valid else 0 for x in lists], np.int64)
-            at += np.repeat(words.first[:-1], sizes)
+            starts, runs = part.column("at"), part.column("run")
+            count = starts.value_lengths().fill_null(0).to_numpy()
+            at = starts.flatten().to_numpy() + np.repeat(words.first[:-1], count)
             change = np.zeros(len(words.hashes) + 1, np.int64)
             np.add.at(change, at, 1)
-            np.add.at(change, at + window, -1)
+            np.add.at(change, at + runs.flatten().to_numpy() + (window - 1), -1)
             kept = np.cumsum(change)[:-1] == 0
             texts, n = joined(words, kept)
             yield pa.RecordBatch.from_arrays(

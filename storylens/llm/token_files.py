@@ -26,7 +26,7 @@ from storylens.llm.tables import saved
 from storylens.llm.words import SPACES, buffers, slices, span_hashes
 
 #: Text that is tokenized together; repeated pieces in it are encoded once.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 PIECE_BASE = 0xA0761D6478BD642F
 KNOWN_PIECES = 2 << 20
 

@@ -43,7 +43,7 @@ def _table(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2^64."""
     have = _powers.get(base)
     if have is None or len(have) < n:
-        grown = np.full(max(n, 2 * SLICE_BYTES), base & (2**64 - 1), dtype=np.uint64)
+        grown = np.full(n + n // 4, base & (2**64 - 1), dtype=np.uint64)
         grown[0] = 1
         have = _powers[base] = np.cumprod(grown)
     return have[:n]
