@@ -8,8 +8,10 @@ sizes; there, the number of differing bits of two hashed bitmaps bounds the
 overlap from above. Documents that the bound leaves possible form families,
 and within a family the sorted arrays are intersected exactly.
 
-Common n-grams come last in the order, which keeps boilerplate out of the
-buckets. Equal sets are collapsed before anything is compared.
+N-grams that a sketch shows to be in one document only come first in the order.
+They bring nobody together, so most documents never enter a bucket with another
+one, and boilerplate seldom makes a bucket. Equal sets are collapsed before
+anything is compared.
 """
 
 from __future__ import annotations
@@ -23,13 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylens.llm.components import components
+from storylens.llm.sketch import RepeatSketch
 from storylens.llm.tables import saved
 from storylens.llm.tiles import by_tile, in_tiles, link_groups
 from storylens.llm.words import Words, buffers, mix, slices
 
 SIGNATURE_WORDS = 16            # 64-bit words of a bitmap
-COMMON_IN_PARTITION = 4         # documents of one partition that make an n-gram worth counting
-COMMON_KEPT = 1 << 20           # most common n-grams kept for the order (8 MB); others sort by hash
+#: One n-gram in so many is looked up in the sketch; a prefix needs no more.
+SKETCHED = 4
+#: Bits of the widest sketch (256 MB); beyond it more n-grams pass as shared.
+WIDEST = 31
 ROW_BITS = 10                   # texts of a slice, as bits
 
 
@@ -97,42 +102,21 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, lower: boo
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     keep = docs.where("doc_id is not null")
 
-    # n-grams that many documents have, rarest first
-    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = []
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, members, _ in sets_of(batches, n, lower):
-            held.append(members)
-            if sum(map(len, held)) > 8 << 20:
-                yield counted(held)
-                held = []
-        if held:
-            yield counted(held)
-
-    def counted(held: list[np.ndarray]) -> pa.RecordBatch:
-        members = np.sort(np.concatenate(held))
-        edges = np.flatnonzero(np.r_[True, members[1:] != members[:-1], True]) if len(members) else np.zeros(1, int)
-        size = np.diff(edges)
-        kept = size >= COMMON_IN_PARTITION
-        return pa.RecordBatch.from_arrays(
-            [pa.array(members[edges[:-1][kept]].view(np.int64)), pa.array(size[kept])], ["gram", "n"])
-
-    top = (keep.mapInArrow(often, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "gram").limit(COMMON_KEPT).toArrow())
-    grams = top.column("gram").to_numpy().view(np.uint64)
-    order = np.argsort(grams)
-    rank = (len(grams) - order).astype(np.uint64)       # the most common one is last
-    common = spark.sparkContext.broadcast((grams[order], rank))
+            yield members[members % np.uint64(SKETCHED) == 0]
+
+    size = keep.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(WIDEST, max(1, math.ceil(math.log2(1 + size / SKETCHED / 2))))
+    sketch = spark.sparkContext.broadcast(RepeatSketch(bits, rows=1).fit(keep, keys))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, ranks = common.value
         for part, members, starts in sets_of(batches, n, lower):
             size = np.diff(starts)
             owner = np.repeat(np.arange(len(size), dtype=np.uint64), size)
-            place = members >> np.uint64(1)             # rare ones by hash, before all common ones
-            if len(known):
-                at = np.minimum(np.searchsorted(known, members), len(known) - 1)
-                is_known = known[at] == members
-                place[is_known] = np.uint64(1 << 53) + ranks[at[is_known]]
+            asked = np.flatnonzero(members % np.uint64(SKETCHED) == 0)
+            place = (members >> np.uint64(1)) | np.uint64(1 << 53)
+            place[asked[~sketch.value.may_repeat(members[asked])]] &= np.uint64((1 << 53) - 1)
             by_place = np.argsort((owner << np.uint64(64 - ROW_BITS)) | place, kind="stable")
             first = size - -(-percent * size // 100) + 1
             within = np.arange(len(members)) - np.repeat(starts[:-1], size)
@@ -162,10 +146,9 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, lower: boo
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in by_tile(batches, 3):
-            if tile.num_rows > 1:
-                ids = tile.column("doc_id").to_numpy()
-                marks = np.frombuffer(b"".join(tile.column("marks").to_pylist()), np.uint64).reshape(len(ids), -1)
-                yield link_groups(ids, may_be_alike(tile.column("n_shingles").to_numpy(), marks, percent))
+            ids = tile.column("doc_id").to_numpy()
+            marks = binary_rows(tile.column("marks"))
+            yield link_groups(ids, may_be_alike(tile.column("n_shingles").to_numpy(), marks, percent))
 
     tiles = in_tiles(met, ["gram", "band"], "n", "doc_id").select("gram", "band", "tile", "doc_id", "n_shingles", "marks")
     families = components(tiles.mapInArrow(possible, "a long, b long"))
@@ -176,23 +159,23 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, lower: boo
     def exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in by_tile(batches, 2):
             ids = tile.column("doc_id").to_numpy()
-            parts = [x.values.to_numpy().view(np.uint64)[x.offsets[0].as_py():x.offsets[-1].as_py()]
-                     for x in tile.column("members").chunks]
-            members = np.concatenate(parts)
+            members = tile.column("members").flatten().to_numpy()
             size = tile.column("n_shingles").to_numpy()
             starts = np.r_[0, np.cumsum(size)]
-
-            possible = may_be_alike(size, bitmaps(members, starts), percent)
+            possible = may_be_alike(size, bitmaps(members.view(np.uint64), starts), percent)
+            names, place = np.unique(members, return_inverse=True)
+            own = np.zeros(len(names), dtype=bool)
 
             def alike(row: int, others: np.ndarray) -> np.ndarray:
-                own = members[starts[row]:starts[row + 1]]
                 verdict = possible(row, others)
-                for i in np.flatnonzero(verdict):
-                    other = others[i]
-                    theirs = members[starts[other]:starts[other + 1]]
-                    at = np.minimum(np.searchsorted(own, theirs), len(own) - 1)
-                    same = np.count_nonzero(own[at] == theirs)
-                    verdict[i] = 100 * same >= percent * (len(own) + len(theirs) - same)
+                near = others[verdict]
+                if len(near):
+                    own[place[starts[row]:starts[row + 1]]] = True
+                    edges = np.r_[0, np.cumsum(size[near])]
+                    at = np.repeat(starts[near] - edges[:-1], size[near]) + np.arange(edges[-1])
+                    same = np.add.reduceat(own[place[at]], edges[:-1], dtype=np.int64)
+                    own[place[starts[row]:starts[row + 1]]] = False
+                    verdict[verdict] = 100 * same >= percent * (size[row] + size[near] - same)
                 return verdict
 
             yield link_groups(ids, alike)
@@ -228,6 +211,13 @@ def unnamed(docs: DataFrame, n: int, lower: bool) -> DataFrame:
     return docs.where("doc_id is null").mapInArrow(count, "doc_id long, n_shingles long, component_id long")
 
 
+def binary_rows(column: pa.Array) -> np.ndarray:
+    """The matrix behind a binary column whose values have one length."""
+    _, offsets, data = column.buffers()
+    at = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(data, np.uint8)[at[0]:at[-1]].view(np.uint64).reshape(len(column), -1)
+
+
 def fixed(rows: np.ndarray) -> pa.Array:
     """A binary column with one value for each row of a matrix."""
     width = rows.shape[1] * rows.itemsize

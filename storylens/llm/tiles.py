@@ -25,27 +25,34 @@ def in_tiles(table: DataFrame, keys: list[str], count: str, order: str) -> DataF
             .repartition(*keys, "tile").sortWithinPartitions(*keys, "tile", order))
 
 
-def by_tile(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
-    """The rows of one tile after the other; ``keys`` leading columns name it."""
+def by_tile(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
+    """The tiles with at least two rows; ``keys`` leading columns name a tile."""
     held: list[pa.RecordBatch] = []
-    last = None
     for batch in batches:
         if not batch.num_rows:
             continue
         names = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(keys)]
         change = np.zeros(batch.num_rows, dtype=bool)
+        change[0] = bool(held) and any(x[0] != held[-1].column(i)[-1].as_py() for i, x in enumerate(names))
         for x in names:
             change[1:] |= x[1:] != x[:-1]
-        edges = [0, *np.flatnonzero(change), batch.num_rows]
-        for start, stop in zip(edges[:-1], edges[1:]):
-            name = tuple(x[start] for x in names)
-            if held and name != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            last = name
-            held.append(batch.slice(start, stop - start))
-    if held:
-        yield pa.Table.from_batches(held)
+        edges = np.flatnonzero(change)
+        if len(edges):
+            held.append(batch.slice(0, edges[0]))
+            yield from joined_rows(held)
+            for start, stop in zip(edges[:-1], edges[1:]):
+                if stop - start > 1:
+                    yield batch.slice(start, stop - start)
+            held = [batch.slice(edges[-1])]
+        else:
+            held.append(batch)
+    yield from joined_rows(held)
+
+
+def joined_rows(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = [x for x in parts if x.num_rows]
+    if sum(x.num_rows for x in parts) > 1:
+        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
 
 
 def link_groups(ids: np.ndarray, near: Callable[[int, np.ndarray], np.ndarray]) -> pa.RecordBatch:
