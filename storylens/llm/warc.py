@@ -16,6 +16,7 @@ import io
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyarrow import fs
@@ -117,13 +118,17 @@ def write_warc(pages: DataFrame, folder: str, least_bytes: int = 0, date: str =
     pages = pages.join(F.broadcast(revisits) if few else revisits, "page_id", "left")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = slices(batches, text="html")
+        first = next(parts, None)
+        if first is None:
+            return
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path, recursive=True)
         name, n = f"pages-{uuid.uuid4().hex}.warc.gz", 0
         with store.open_output_stream(f"{path}/{name}", compression=None) as out:
             out.write(record({"WARC-Type": "warcinfo", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Date": date,
                               "Content-Type": "application/warc-fields"}, b"format: WARC File Format 1.1\r\n"))
-            for part in slices(batches, text="html"):
+            for part in chain([first], parts):
                 for row in part.to_pylist():
                     for piece in page_records(row["page_id"], row["url"], row["html"].encode(), row["refers_to"], date):
                         out.write(piece)
