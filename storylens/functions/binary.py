@@ -21,13 +21,13 @@ def count_from_bytes(value: Column) -> Column:
     """A stored count: ASCII digits are decimal text, else exactly 8 bytes
     are a signed big-endian integer, else null."""
     text = value.cast("string")
-    digits = F.is_valid_utf8(text) & text.rlike(r"^[0-9]+$")
+    digits = F.is_valid_utf8(text) & text.rlike(r"^[0-9]+\z")
     as_long = F.conv(F.hex(value), 16, -10).try_cast("bigint")
     return (F.when(digits, text.try_cast("bigint"))
             .when(F.octet_length(value) == 8, as_long))
 
 
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def double_from_bytes(value: Column) -> Column:

@@ -1,146 +1,130 @@
-"""Main-text extraction from raw HTML with native Spark expressions.
+"""Main-text extraction from raw HTML.
 
 The cascade: the first ``<article>`` element's text nodes joined by new
 lines; else the first ``<main>``; else, when the page holds three or more
 ``<p>`` elements, each paragraph's text nodes joined with nothing and the
 paragraphs joined by blank lines; else the empty string.
 
-Everything runs as regular expressions and higher-order array functions in
-the JVM, so whole-stage code generation covers it and no row leaves for
-Python. The tokenizer follows the HTML parsing rules that matter for page
-text: tag names are case-insensitive, a ``>`` inside a quoted attribute
-does not end a tag, script, style and comment content is never text, a
-``<p>`` closes at the next paragraph or block boundary when it has no end
-tag, and character references are decoded with or without ``;`` for the
-legacy names. Known limits: nested ``<article>`` or ``<main>`` elements end
-at the first matching end tag, only the named references listed below are
-decoded, and the adoption-agency reshuffling of mis-nested formatting tags
-is not modelled (it never moves text between paragraphs).
+One pass over the markup keeps a stack of open elements, as an HTML parser
+does, so pages with nested or unclosed elements and tags of any length take
+time in proportion to their size. It runs on the executors in Arrow batches.
 """
 
 from __future__ import annotations
 
+import re
+from html import unescape
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storylens.functions.text import strip_unicode
-
-# Attribute run of a start tag; a quoted value may hold '>'.
-_ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
-
-# Content that never yields text: comments, doctype / processing
-# instructions, and script and style elements with their bodies.
-_HIDDEN = (
-    r"(?is)<!--.*?(?:-->|\z)"
-    r"|<script(?=[\s/>])" + _ATTRS + r">.*?(?:</script\s*>|\z)"
-    r"|<style(?=[\s/>])" + _ATTRS + r">.*?(?:</style\s*>|\z)"
-    r"|<![^>]*>|<\?[^>]*>"
-)
-
-# Marker left where hidden content was, so the text on both sides stays
-# two separate text nodes.
-_MARK = "<!>"
-
-# Any tag (start or end) or the marker: the boundaries between text nodes.
-_TAG = r"</?[A-Za-z][^\s/>]*" + _ATTRS + r">|<!>"
-
-# Elements whose start or end closes an open paragraph.
-_BLOCKS = ("p|div|article|main|section|nav|header|footer|aside|h[1-6]|ul|ol|li|dl|dt|dd|"
-           "table|form|blockquote|pre|hr|address|fieldset|figure|figcaption|details|"
-           "summary|menu|body|html")
-
-# Named character references decoded here, with their characters.
-# Each may appear with or without the closing ';' except 'apos'.
-NAMED_REFERENCES = {
-    "amp": "&",
-    "lt": "<",
-    "gt": ">",
-    "quot": '"',
-    "nbsp": "\u00a0",
-    "copy": "©",
-    "reg": "®",
-}
-SEMICOLON_ONLY_REFERENCES = {
-    "apos": "'",
-}
-
-_REF_TOKEN = (r"&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&(?:"
-              + "|".join(NAMED_REFERENCES) + r");?|&(?:"
-              + "|".join(SEMICOLON_ONLY_REFERENCES) + r");|&|[^&]+")
-
-
-def _code_point_char(code: Column) -> Column:
-    """Character of a numeric reference; invalid code points give U+FFFD."""
-    bad = (code.isNull() | (code == 0) | (code > 0x10FFFF)
-           | ((code >= 0xD800) & (code <= 0xDFFF)))
-    return F.when(bad, F.lit("\ufffd")).otherwise(
-        F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
-
-
-def _decode_token(tok: Column) -> Column:
-    name = F.regexp_extract(tok, r"^&([A-Za-z]+);?$", 1)
-    named = F.element_at(
-        F.create_map(*[F.lit(x) for kv in {**NAMED_REFERENCES, **SEMICOLON_ONLY_REFERENCES}.items() for x in kv]),
-        name)
-    dec = F.regexp_extract(tok, r"^&#([0-9]+);?$", 1)
-    hexa = F.regexp_extract(tok, r"^&#[xX]([0-9a-fA-F]+);?$", 1)
-    dec_code = F.when(F.length(dec) > 7, F.lit(0x110000)).otherwise(dec.try_cast("int"))
-    hex_code = F.when(F.length(hexa) > 6, F.lit(0x110000)).otherwise(F.conv(hexa, 16, 10).try_cast("int"))
-    return (F.when(dec != "", _code_point_char(dec_code))
-            .when(hexa != "", _code_point_char(hex_code))
-            .when((name != "") & named.isNotNull(), named)
-            .otherwise(tok))
-
-
-def decode_references(text: Column) -> Column:
-    """Decode character references in one text node."""
-    tokens = F.regexp_extract_all(text, F.lit(_REF_TOKEN), 0)
-    return F.when(~text.contains("&"), text).otherwise(
-        F.array_join(F.transform(tokens, _decode_token), ""))
-
-
-def _text_nodes(fragment: Column) -> Column:
-    """Stripped, decoded text nodes of an HTML fragment (empties kept)."""
-    pieces = F.split(fragment, _TAG)
-    return F.transform(pieces, lambda p: strip_unicode(decode_references(p)))
-
-
-def visible_html(html: Column) -> Column:
-    """HTML with comments, doctype, scripts and styles replaced by a marker.
-
-    Line breaks are normalized first (CR and CR LF become LF) and NUL
-    characters dropped, as an HTML parser's input preprocessing and body
-    insertion mode do.
-    """
-    normalized = F.regexp_replace(F.regexp_replace(html, "\r\n?", "\n"), "\x00", "")
-    return F.regexp_replace(normalized, _HIDDEN, _MARK)
-
-
-def _first_element_text(visible: Column, tag: str) -> Column:
-    body = F.regexp_extract(visible, rf"(?is)<{tag}(?=[\s/>]){_ATTRS}>(.*?)(?:</{tag}\s*>|\z)", 1)
-    nodes = F.filter(_text_nodes(body), lambda t: t != "")
-    return F.array_join(nodes, "\n")
-
-
-def _paragraph_text(visible: Column) -> tuple[Column, Column]:
-    start = rf"(?i)<p(?=[\s/>]){_ATTRS}>"
-    count = F.regexp_count(visible, F.lit(start))
-    bodies = F.regexp_extract_all(
-        visible,
-        F.lit(rf"(?is)<p(?=[\s/>]){_ATTRS}>(.*?)(?=</?(?:{_BLOCKS})(?=[\s/>])|\z)"),
-        1)
-    paragraphs = F.transform(bodies, lambda b: F.array_join(_text_nodes(b), ""))
-    return count, F.array_join(paragraphs, "\n\n")
+# A comment, a declaration, or a tag with its attributes; a quoted value may
+# hold '>'. Every repetition is possessive, so nothing is read twice.
+_MARKUP = re.compile(
+    r"<!--(?:>|->|.*?(?:--!?>|\Z))|<[!?][^>]*+>?"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"'=]++|=\s*+(?:\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))?|[\"'])*+)(?:>|\Z)", re.S)
+
+_VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
+_CELLS = {"td", "th", "tr", "tbody", "thead", "tfoot", "caption"}
+# Elements whose start closes an open paragraph.
+_BLOCKS = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dd", "dir", "div", "dl", "dt", "fieldset",
+           "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main",
+           "menu", "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul"}
+# Elements whose end tag leaves the blocks inside them open.
+_FORMATTING = {"a", "b", "big", "code", "em", "font", "i", "nobr", "s", "small", "strike", "strong", "tt", "u"}
+_SCOPE = {"table", "td", "th", "caption", "template", "object", "marquee", "applet"}
+
+
+class _Reader:
+    """Collects the text nodes of the first article, the first main element
+    and every paragraph while the markup goes by."""
+
+    def __init__(self):
+        self.open: list[tuple[str, list[str] | None]] = []
+        self.first: dict[str, list[str]] = {}
+        self.paragraphs: list[list[str]] = []
+
+    def text(self, raw: str) -> None:
+        node = unescape(raw).strip()
+        if node:
+            for _, nodes in self.open:
+                if nodes is not None:
+                    nodes.append(node)
+
+    def start(self, tag: str) -> None:
+        if tag in _BLOCKS:
+            self.end("p", _SCOPE | {"button"})
+        if tag in _CELLS:
+            if self.table() < 0:
+                return                                  # means nothing outside a table
+            self.leave_cell(tag)
+        nodes = None
+        if tag == "p":
+            nodes = []
+            self.paragraphs.append(nodes)
+        elif tag in ("article", "main") and tag not in self.first:
+            nodes = self.first[tag] = []
+        if tag not in _VOID:
+            self.open.append((tag, nodes))
+
+    def leave_cell(self, tag: str) -> None:
+        """A new cell ends the open cell of its table, a new row the open row."""
+        ends = {"td", "th", "caption"} if tag in ("td", "th") else {"td", "th", "caption", "tr"} if tag == "tr" else _CELLS
+        for i in range(self.table() + 1, len(self.open)):
+            if self.open[i][0] in ends:
+                del self.open[i:]
+                return
+
+    def table(self) -> int:
+        return max((i for i, (tag, _) in enumerate(self.open) if tag == "table"), default=-1)
+
+    def end(self, tag: str, scope: set[str]) -> bool:
+        for i in range(len(self.open) - 1, -1, -1):
+            if self.open[i][0] == tag:
+                if tag in _FORMATTING:
+                    del self.open[i]
+                else:
+                    del self.open[i:]
+                return True
+            if self.open[i][0] in scope:
+                return False
+        return False
+
+
+def page_text(html: str) -> str:
+    """Main text of one page by the article, main, paragraphs cascade."""
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\x00", "")
+    page, at = _Reader(), 0
+    while match := _MARKUP.search(html, at):
+        page.text(html[at:match.start()])
+        at = match.end()
+        closing, tag, _ = match.groups()
+        if tag is None:
+            continue
+        tag = tag.lower()
+        if closing:
+            found = page.end(tag, {"table", "template"} if tag in _CELLS or tag == "table" else _SCOPE | ({"button"} if tag == "p" else set()))
+            if tag == "p" and not found:
+                page.paragraphs.append([])              # a stray end tag makes an empty paragraph
+        elif tag in ("script", "style"):
+            end = re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.I).search(html, at)
+            at = end.end() if end else len(html)
+        else:
+            page.start(tag)
+    page.text(html[at:])
+    for tag in ("article", "main"):
+        if page.first.get(tag):
+            return "\n".join(page.first[tag])
+    if len(page.paragraphs) >= 3:
+        return "\n\n".join("".join(nodes) for nodes in page.paragraphs)
+    return ""
 
 
 def main_text(html: Column) -> Column:
-    """Main text of a page by the article, main, paragraphs cascade."""
-    visible = visible_html(html)
-    article = _first_element_text(visible, "article")
-    main = _first_element_text(visible, "main")
-    p_count, paragraphs = _paragraph_text(visible)
-    return (F.when(html.isNull(), F.lit(None).cast("string"))
-            .when(article != "", article)
-            .when(main != "", main)
-            .when(p_count >= 3, paragraphs)
-            .otherwise(F.lit("")))
+    """Main text of a page column (null stays null)."""
+    @F.pandas_udf("string")
+    def extract(pages: pd.Series) -> pd.Series:
+        return pages.map(page_text, na_action="ignore")
+
+    return extract(html)

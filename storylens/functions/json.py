@@ -16,8 +16,15 @@ NUMBER_KIND = r"^(BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
 def parse(text: Column) -> Column:
-    """VARIANT of ``text``, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of ``text``, or null when it is not one valid JSON value.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two array members: whatever follows the value then breaks the array or
+    moves its last member.
+    """
+    framed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
+    whole = F.filter(framed, lambda v: (F.try_variant_get(v, "$[1]", "string") == "end") & F.variant_get(v, "$[2]", "variant").isNull())
+    return F.get(F.transform(whole, lambda v: F.variant_get(v, "$[0]", "variant")), F.lit(0))
 
 
 def kind(v: Column, path: str | None = None) -> Column:
@@ -89,4 +96,4 @@ def lenient_integer(k: Column, as_long: Column, as_text: Column) -> Column:
     """
     return (F.when(k.isNull(), F.lit(0).cast("bigint"))
             .when(k.rlike(NUMBER_KIND), as_long)
-            .when((k == "STRING") & as_text.rlike(r"^-?[0-9]+$"), as_text.try_cast("bigint")))
+            .when((k == "STRING") & as_text.rlike(r"^-?[0-9]+\z"), as_text.try_cast("bigint")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 # A text is blank when every character is in U+0000..U+0020 (control
 # characters and the ASCII space); the model is never asked about it.
-_BLANK = r"^[\x00-\x20]*$"
+_BLANK = r"^[\x00-\x20]*+\z"
 
 # Unicode white space as Python's str.strip() sees it: the White_Space
 # property plus the four information separators U+001C..U+001F.
@@ -29,12 +29,12 @@ def has_visible_char(text: Column) -> Column:
 
 def strip_unicode(text: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(text, rf"(?U)^{_WS}+|{_WS}+$", "")
+    return F.regexp_replace(text, rf"(?U)^{_WS}++|(?<!{_WS}){_WS}++\z", "")
 
 
 def strict_day(text: Column) -> Column:
     """Date of ``YYYY-MM-DD`` text naming a real date, else null (no trimming)."""
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 _DAY_TEXT = _re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")

@@ -7,13 +7,13 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylens.functions.text import strip_unicode
-from storylens.sources.workspace import ensure_checkpoint_dir
+from storylens.sources.workspace import ensure_checkpoint_dir, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -56,15 +56,14 @@ def scorer_annotation_agreement(classified: DataFrame, consensus: DataFrame) ->
             .agg(F.count(F.lit(1)).alias("stories")))
 
 
-def stance_pipeline(min_df: float = 5, vocab_size: int = 1 << 18, reg: float = 0.03) -> Pipeline:
-    """Text-only stance model: a-z word tokens, word presence over a
-    vocabulary of words seen in at least ``min_df`` stories (capped at
-    ``vocab_size`` words, so the vocabulary the driver holds is bounded),
-    and L1-regularised logistic regression, which keeps the few words that
-    carry stance. Every stage is fitted by distributed Spark ML."""
+def stance_pipeline(features: int = 1 << 18, reg: float = 0.03) -> Pipeline:
+    """Text-only stance model: a-z word tokens, presence of each word hashed
+    into ``features`` columns, and L1-regularised logistic regression, which
+    keeps the few words that carry stance. No vocabulary is collected, so
+    every word counts at any size of the training set."""
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern="[a-z]+", gaps=False, toLowercase=True),
-        CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_df, vocabSize=vocab_size, binary=True),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True),
         LogisticRegression(featuresCol="features", labelCol="target", regParam=reg, elasticNetParam=1.0,
                            maxIter=100),
     ])
@@ -106,8 +105,11 @@ def train_stance_classifier(stories: DataFrame, consensus: DataFrame,
         label = "pessimistic" if only is not None and only.target == 0.0 else "optimistic"
         prob = 0.5 if only is None else 1.0
         return None, texts.select("id", F.lit(label).alias("predicted_label"), F.lit(prob).alias("probability"))
-    # a small training set cannot afford a high document-frequency floor
-    model = (pipeline or stance_pipeline(min_df=5 if n_train >= 100 else 1)).fit(train)
+    # a fitted model holds its session through the training summary and can
+    # then not be sent to executors; the stored model has no summary
+    path = new_folder(stories.sparkSession, "stance-model")
+    (pipeline or stance_pipeline()).fit(train).write().save(path)
+    model = PipelineModel.load(path)
     probs = vector_to_array(F.col("probability"))
     scored = model.transform(texts).select("id", probs.alias("p"))
     p_opt = F.col("p")[1]

@@ -120,9 +120,13 @@ def score_labels_with(df: DataFrame, scorer_factory: Callable[[], BatchScorer],
                             pairs.append((i, score([texts.iloc[i]], labels)[0]))
                         except Exception as exc:
                             err[i] = f"scorer failed: {type(exc).__name__}: {exc}"
-                for i, (ls, ss) in pairs:
-                    res_l[i] = [str(x) for x in ls]
-                    res_s[i] = [float(x) for x in ss]
+                for i, result in pairs:
+                    try:
+                        ls, ss = result
+                        res_l[i], res_s[i] = [str(x) for x in ls], [float(x) for x in ss]
+                    except Exception as exc:
+                        res_l[i] = None
+                        err[i] = f"scorer failed: {type(exc).__name__}: {exc}"
             for i, ok in enumerate(send.tolist()):
                 if not ok:
                     err[i] = "blank text: not scored"
@@ -258,15 +262,16 @@ def top_label(replies: DataFrame) -> DataFrame:
     return scored.select("item_id", "requested_at", label.alias("top_label"), score.alias("top_score"))
 
 
-def stance_of(text: Column, labels: Column, scores: Column) -> tuple[Column, Column]:
-    """``(sentiment_label, sentiment_score)`` by the classification rules."""
+def stance_of(blank: Column, labels: Column, scores: Column) -> tuple[Column, Column]:
+    """``(sentiment_label, sentiment_score)`` by the classification rules;
+    ``blank`` tells whether the story's text is."""
     label, score = top_of(labels, scores)
     good = labels.isNotNull() & scores.isNotNull()
-    sentiment = (F.when(is_blank(text), F.lit("unknown"))
+    sentiment = (F.when(blank, F.lit("unknown"))
                  .when(~good, F.lit("error"))
                  .when(label.contains("optimism"), F.lit("optimistic"))
                  .otherwise(F.lit("pessimistic")))
-    value = (F.when(is_blank(text) | ~good, F.lit(0.0))
+    value = (F.when(blank | ~good, F.lit(0.0))
              .otherwise(score.cast("double")))
     return sentiment, value
 
@@ -285,8 +290,12 @@ def classify_sentiment(stories: DataFrame, replies: DataFrame | None = None,
         if replies is None:
             raise ValueError("give stored replies or a scored frame")
         rs = stored_reply_scores(replies)
+        # found before the join, so that reports without the text don't move it
+        stories = stories.withColumn("_blank", is_blank(F.col("text")))
         scored = stories.join(rs, stories.id == rs.item_id, "left").drop("item_id")
-    label, value = stance_of(F.col("text"), F.col("labels"), F.col("scores"))
+    else:
+        scored = scored.withColumn("_blank", is_blank(F.col("text")))
+    label, value = stance_of(F.col("_blank"), F.col("labels"), F.col("scores"))
     return scored.select(*STORY_COLUMNS, label.alias("sentiment_label"), value.alias("sentiment_score"))
 
 

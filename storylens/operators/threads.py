@@ -1,13 +1,11 @@
-"""Comment trees: which story each reply belongs to, and at what depth.
-
-Reply links (item -> parent) are followed by pointer jumping: every
-unresolved item repeatedly replaces its pointer by its pointer's pointer
-and adds the two distances, so a chain of length L resolves in about
-log2(L) rounds of one equi-join each, whatever the number of stories. A
-pointer stops at the first story it reaches; a chain that ends at a
-missing id or at an item without a parent belongs to no story, and a
-chain that loops never resolves and is left out. Each round's state is
-checkpointed to cut the lineage.
+"""Comment trees: which stories each reply belongs to, and at what depth.
+
+Reply links (item -> parent) are followed by pointer doubling: round k knows
+the stories within 2^k links of every item and where each item gets in exactly
+2^k links, and joins these once to double the reach. A path of length L takes
+about log2(L) rounds whatever the number of stories. Items with several
+parents keep one row per item and place. Each round's state is checkpointed to
+cut the lineage.
 """
 
 from __future__ import annotations
@@ -17,56 +15,36 @@ from pyspark.sql import functions as F
 
 from storylens.sources.workspace import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
-
-
-def _story_ids(items: DataFrame) -> DataFrame:
-    return items.filter(F.col("type") == "story").select("id").distinct()
-
-
-def story_membership(items: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``item, story, dist`` for every item whose parent chain reaches a
-    story (the first story on the chain, at least one link away). An item
-    with several distinct parent links yields one row per path."""
-    spark = items.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = items.filter(F.col("parent").isNotNull()).select("id", "parent").distinct().checkpoint()
-    # No simple chain is longer than the number of links; longer ones loop.
-    longest = links.count()
-    stories = _story_ids(items).withColumn("is_story", F.lit(True))
-    # state: item, ptr (current target), dist, done (ptr is a story or a dead end), story flag
-    state = (links.join(stories.withColumnRenamed("id", "parent"), "parent", "left")
-             .select(F.col("id").alias("item"), F.col("parent").alias("ptr"), F.lit(1).cast("bigint").alias("dist"),
-                     F.coalesce("is_story", F.lit(False)).alias("hit")))
-    known = links.select(F.col("id").alias("ptr")).distinct().withColumn("has_next", F.lit(True))
-    state = (state.join(known, "ptr", "left")
-             .select("item", "ptr", "dist", "hit",
-                     (F.col("hit") | F.col("has_next").isNull()).alias("done")))
-    state = state.checkpoint()
-    for _ in range(max_rounds):
-        open_rows = state.filter(~F.col("done"))
-        if open_rows.isEmpty():
-            break
-        nxt = state.select(F.col("item").alias("ptr"), F.col("ptr").alias("n_ptr"),
-                           F.col("dist").alias("n_dist"), F.col("hit").alias("n_hit"),
-                           F.col("done").alias("n_done"))
-        stepped = (open_rows.join(nxt, "ptr", "inner")
-                   .select("item", F.col("n_ptr").alias("ptr"), (F.col("dist") + F.col("n_dist")).alias("dist"),
-                           F.col("n_hit").alias("hit"), F.col("n_done").alias("done")))
-        # a pointer back to the item, or a walk longer than any simple
-        # chain, means the chain loops: drop it
-        stepped = stepped.filter((F.col("ptr") != F.col("item")) & (F.col("dist") <= longest))
-        state = state.filter(F.col("done")).unionByName(stepped).checkpoint()
-    return (state.filter(F.col("done") & F.col("hit"))
-            .select("item", F.col("ptr").alias("story"), "dist"))
-
 
-def comment_tree_sizes(items: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def story_membership(items: DataFrame) -> DataFrame:
+    """``item, story, dist`` for every story that an item's parent links lead
+    to, past other stories too, with the number of links on the shortest path."""
+    ensure_checkpoint_dir(items.sparkSession)
+    jumps = (items.filter(F.col("parent").isNotNull()).select(F.col("id").alias("item"), F.col("parent").alias("ptr"))
+             .distinct().checkpoint())
+    # no shortest path has more links than there are; only loops go on longer
+    longest, reach = jumps.count(), 1
+    stories = items.filter(F.col("type") == "story").select(F.col("id").alias("ptr")).distinct()
+    found = None
+    while reach <= longest and not jumps.isEmpty():
+        here = jumps.join(stories, "ptr", "left_semi").select("item", F.col("ptr").alias("story"), F.lit(reach).cast("bigint").alias("dist"))
+        if found is not None:
+            beyond = (jumps.join(found.select(F.col("item").alias("ptr"), "story", "dist"), "ptr")
+                      .select("item", "story", (F.col("dist") + reach).alias("dist")))
+            here = found.unionByName(here).unionByName(beyond)
+        found = here.groupBy("item", "story").agg(F.min("dist").alias("dist")).checkpoint()
+        jumps = (jumps.join(jumps.select(F.col("item").alias("ptr"), F.col("ptr").alias("next")), "ptr")
+                 .select("item", F.col("next").alias("ptr")).distinct().checkpoint())
+        reach *= 2
+    if found is None:
+        found = jumps.select("item", F.col("ptr").alias("story"), F.lit(1).cast("bigint").alias("dist"))
+    return found.filter(F.col("item") != F.col("story"))
+
+
+def comment_tree_sizes(items: DataFrame) -> DataFrame:
     """Per story id: distinct replies in its tree, greatest depth (0 when
     none), and the greatest stated comment count (null when none)."""
-    # an item reached through several parent links keeps its shortest depth
-    members = (story_membership(items, max_rounds)
-               .groupBy("item", "story").agg(F.min("dist").alias("dist")))
+    members = story_membership(items)
     sizes = (members.groupBy(F.col("story").alias("story_id"))
              .agg(F.count(F.lit(1)).alias("replies"), F.max("dist").alias("max_depth")))
     stated = (items.filter(F.col("type") == "story").groupBy(F.col("id").alias("story_id"))

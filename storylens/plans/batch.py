@@ -107,10 +107,12 @@ def labelled_lines(spark: SparkSession, root: str) -> DataFrame:
     lines, the stance label (one pass over the lines)."""
     items = read_items(spark, root)
     eligible = F.coalesce((F.col("type") == "story") & (F.length("text") > 100), F.lit(False))
-    lines = items.select("id", "text", "valid", eligible.alias("eligible"))
+    # lines that need no reply get keys of their own, so they don't meet in one task
+    key = F.when(eligible, F.col("id")).otherwise(-1 - F.monotonically_increasing_id())
+    lines = items.select(key.alias("id"), C.is_blank(F.col("text")).alias("blank"), "valid", eligible.alias("eligible"))
     rs = C.stored_reply_scores(replies(spark, root))
     joined = lines.join(rs, lines.id == rs.item_id, "left")
-    label, _ = C.stance_of(F.col("text"), F.col("labels"), F.col("scores"))
+    label, _ = C.stance_of(F.col("blank"), F.col("labels"), F.col("scores"))
     return joined.select("valid", "eligible", F.when(F.col("eligible"), label).alias("sentiment_label"))
 
 

@@ -92,12 +92,12 @@ WITH RECURSIVE links AS (
   SELECT DISTINCT id FROM story_items WHERE type = 'story'
 ), walk(item, node, depth) AS (
   SELECT id, parent, 1 FROM links
-  UNION ALL
+  UNION
   SELECT w.item, l.parent, w.depth + 1
   FROM walk w JOIN links l ON l.id = w.node
-  WHERE w.node NOT IN (SELECT id FROM stories) AND w.depth < (SELECT count(*) FROM links)
+  WHERE w.depth < 200  -- ends the walk in loops of links
 ), member AS (
-  SELECT item, node AS story, min(depth) AS depth FROM walk WHERE node IN (SELECT id FROM stories) GROUP BY ALL
+  SELECT item, node AS story, min(depth) AS depth FROM walk WHERE node IN (SELECT id FROM stories) AND item <> node GROUP BY ALL
 ), sizes AS (
   SELECT story, count(DISTINCT item) AS replies, max(depth) AS max_depth FROM member GROUP BY story
 )

@@ -21,7 +21,7 @@ from storylens.operators.reports import daily_metrics
 from storylens.plans import batch
 from storylens.sources import store as ST
 from storylens.sources.cells import cells_to_rows
-from storylens.sources.tables import load, spread_for_cpu
+from storylens.sources.tables import is_folder, load, spread_for_cpu, table_path
 from storylens.sources.workspace import new_folder
 from storylens.streaming import events as E
 from storylens.streaming import metrics as M
@@ -36,7 +36,11 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
     round-robin in each micro-batch so that parsing uses every core; a
     dump of many files (or a Kafka subscription) is read as it comes.
     """
-    stream = E.read_event_stream(spark, root, fmt="parquet", options={"pathGlobFilter": TOPIC_DUMP})
+    path = table_path(root, "event_messages")
+    if is_folder(spark, path):
+        stream = E.read_event_stream(spark, path, fmt="parquet")
+    else:
+        stream = E.read_event_stream(spark, root, fmt="parquet", options={"pathGlobFilter": TOPIC_DUMP})
     dump = load(spark, root, "event_messages")
     if spread_for_cpu(dump) is not dump:
         stream = stream.repartition(spark.sparkContext.defaultParallelism)

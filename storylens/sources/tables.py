@@ -58,6 +58,12 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a stored table is a folder of files rather than one file."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(place).isDirectory()
+
+
 def spread_for_cpu(df: DataFrame) -> DataFrame:
     """Give CPU-heavy per-row work (JSON parsing, HTML extraction) at least
     one partition per core.

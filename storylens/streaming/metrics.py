@@ -42,7 +42,7 @@ def story_activity(parsed_with_key: DataFrame) -> DataFrame:
     digits; other and null keys are left out."""
     key = F.col("key").cast("string")
     return (accepted(parsed_with_key)
-            .filter(F.is_valid_utf8(key) & key.rlike(r"^[0-9]{1,18}$"))
+            .filter(F.is_valid_utf8(key) & key.rlike(r"^[0-9]{1,18}\z"))
             .groupBy(key.cast("bigint").alias("story_id"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.sum("upvotes").alias("upvotes_sum"),

@@ -107,8 +107,8 @@ def test_remote_scoring_fails_rows_not_the_job(spark):
 
 
 def _brute_force_trees(rows):
-    """Breadth-first walk up every parent link from every item, stopping at
-    the first story on each path; an item's depth is its shortest path."""
+    """Breadth-first walk up every parent link from every item, past the
+    stories on the way; an item's depth is its shortest path."""
     parent = {}
     for r in rows:
         if r.parent is not None:
@@ -125,8 +125,7 @@ def _brute_force_trees(rows):
                 seen.add(node)
                 if node in stories:
                     member.setdefault(node, {}).setdefault(item, depth)
-                else:
-                    nxt |= parent.get(node, set())
+                nxt |= parent.get(node, set())
             frontier, depth = nxt, depth + 1
     out = {}
     for s in stories:
@@ -144,7 +143,7 @@ def test_comment_trees_match_brute_force(spark):
     df = spark.createDataFrame(rows, "id bigint, type string, parent bigint, descendants bigint")
     got = {r.story_id: (r.replies, r.max_depth, r.stated_descendants) for r in comment_tree_sizes(df).collect()}
     assert got == _brute_force_trees(df.collect())
-    assert got[1] == (4, 3, 5) and got[10] == (2, 2, 0) and got[8] == (1, 1, None)
+    assert got[1] == (6, 3, 5) and got[10] == (2, 2, 0) and got[8] == (1, 1, None)
 
 
 def test_comment_trees_on_stored_items(spark, data_dir):

@@ -2,12 +2,13 @@
 
 import datetime as dt
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 import html_reference
-from storylens.functions.html import main_text
+from storylens.functions.html import main_text, page_text
 from storylens.functions.text import canonical_url, url_host
 from storylens.operators.crawl import extract_text, finalize_text
 
@@ -47,10 +48,20 @@ def test_matches_independent_parser_on_stored_pages(spark, data_dir):
         assert got[(r.url, r.fetched_at)] == html_reference.main_text(r.html), r.url
 
 
-def test_extraction_plan_stays_in_the_jvm(spark, data_dir):
-    pages = spark.read.parquet(os.path.join(data_dir, "sf0.01", "web_pages.parquet"))
-    plan = extract_text(pages)._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "ArrowEval" not in plan
+@pytest.mark.parametrize("html,expected", [
+    ("<article><img src=" + "x" * 100_000 + ">a</article>", "a"),
+    ("<article><img " + "a=1 " * 30_000 + ">a</article>", "a"),
+    ("<article>a" + " " * 100_000 + "b</article>", "a" + " " * 100_000 + "b"),
+    ("<article>" + "<b" * 50_000, ""),
+    ("<article>" + "<div>" * 5_000 + "deep</article>", "deep"),
+    ("<article>&mdash;&rsquo;&eacute;&hellip;&#146;&copy</article>", "\u2014\u2019\u00e9\u2026\u2019\u00a9"),
+    ("<article>a<article>b</article>c</article>d", "a\nb\nc"),
+    ("<table><tr><td><p>a<td>b</table><p>c<p>d", "a\n\nc\n\nd"),
+])
+def test_unusual_pages(html, expected):
+    began = time.monotonic()
+    assert page_text(html) == expected
+    assert time.monotonic() - began < 5
 
 
 def test_finalize_cuts_and_stamps(spark):
