@@ -262,7 +262,12 @@ def top_label(replies: DataFrame) -> DataFrame:
     return scored.select("item_id", "requested_at", label.alias("top_label"), score.alias("top_score"))
 
 
-def stance_of(blank: Column, labels: Column, scores: Column) -> tuple[Column, Column]:
+def stance_of(text: Column, labels: Column, scores: Column) -> tuple[Column, Column]:
+    """``(sentiment_label, sentiment_score)`` of a story with this text."""
+    return stance_by(is_blank(text), labels, scores)
+
+
+def stance_by(blank: Column, labels: Column, scores: Column) -> tuple[Column, Column]:
     """``(sentiment_label, sentiment_score)`` by the classification rules;
     ``blank`` tells whether the story's text is."""
     label, score = top_of(labels, scores)
@@ -295,7 +300,7 @@ def classify_sentiment(stories: DataFrame, replies: DataFrame | None = None,
         scored = stories.join(rs, stories.id == rs.item_id, "left").drop("item_id")
     else:
         scored = scored.withColumn("_blank", is_blank(F.col("text")))
-    label, value = stance_of(F.col("_blank"), F.col("labels"), F.col("scores"))
+    label, value = stance_by(F.col("_blank"), F.col("labels"), F.col("scores"))
     return scored.select(*STORY_COLUMNS, label.alias("sentiment_label"), value.alias("sentiment_score"))
 
 
@@ -309,6 +314,6 @@ def classify_with_lexicon(stories: DataFrame) -> DataFrame:
 __all__ = [
     "STANCE_LABELS", "LEXICON_WORDS", "lexicon_scores", "score_labels", "score_labels_with",
     "with_reply_fields", "latest_replies", "stored_reply_scores", "score_labels_remote",
-    "score_labels_via", "top_of", "top_label", "stance_of", "classify_sentiment",
+    "score_labels_via", "top_of", "top_label", "stance_of", "stance_by", "classify_sentiment",
     "classify_with_lexicon",
 ]

@@ -112,7 +112,7 @@ def labelled_lines(spark: SparkSession, root: str) -> DataFrame:
     lines = items.select(key.alias("id"), C.is_blank(F.col("text")).alias("blank"), "valid", eligible.alias("eligible"))
     rs = C.stored_reply_scores(replies(spark, root))
     joined = lines.join(rs, lines.id == rs.item_id, "left")
-    label, _ = C.stance_of(F.col("blank"), F.col("labels"), F.col("scores"))
+    label, _ = C.stance_by(F.col("blank"), F.col("labels"), F.col("scores"))
     return joined.select("valid", "eligible", F.when(F.col("eligible"), label).alias("sentiment_label"))
 
 

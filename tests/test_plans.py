@@ -1,6 +1,7 @@
 """Physical plan properties the jobs rely on at scale."""
 
 import os
+import re
 
 import pytest
 
@@ -66,12 +67,11 @@ def test_article_text_is_not_shuffled(spark, data_dir, report):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = getattr(batch, report)(spark, os.path.join(data_dir, "sf0.01"))
-        plan = df._jdf.queryExecution().sparkPlan().toString()
+        lines = _plan(df).splitlines()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    join = next(i for i, line in enumerate(plan.splitlines()) if "Join" in line)
-    sides = [line for line in plan.splitlines()[join + 1:] if "Project [" in line]
-    assert "text#" not in sides[0].split("AS")[0].split("_blank")[0] or "text" not in sides[0].replace("(text", "")
+    sent = [lines[i + 1] for i, line in enumerate(lines) if "Exchange hashpartitioning(id#" in line]
+    assert sent and not [x for x in sent if re.search(r"(\[|, | AS )text#\d+[,\]]", x)]
 
 
 def test_days_do_not_depend_on_the_session_time_zone(spark, data_dir):
