@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from storylens.llm.components import components
 from storylens.llm.sketch import RepeatSketch
 from storylens.llm.tables import saved
-from storylens.llm.tiles import by_tile, in_tiles, link_groups
+from storylens.llm.tiles import TILE_ROWS, by_tile, in_tiles, link_groups
 from storylens.llm.words import Words, buffers, mix, slices
 
 SIGNATURE_WORDS = 16            # 64-bit words of a bitmap
@@ -35,6 +35,8 @@ SIGNATURE_WORDS = 16            # 64-bit words of a bitmap
 SKETCHED = 4
 #: Bits of the widest sketch (256 MB); beyond it more n-grams pass as shared.
 WIDEST = 31
+#: Members of all sets in half a tile of a family (about 50 MB of work space).
+TILE_MEMBERS = 1 << 19
 ROW_BITS = 10                   # texts of a slice, as bits
 
 
@@ -152,8 +154,10 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, lower: boo
 
     tiles = in_tiles(met, ["gram", "band"], "n", "doc_id").select("gram", "band", "tile", "doc_id", "n_shingles", "marks")
     families = components(tiles.mapInArrow(possible, "a long, b long"))
-    sizes = families.groupBy("component").agg(F.count("*").alias("n"))
-    families = saved(families.join(sizes, "component").withColumnRenamed("node", "doc_id"), "families")
+    # a tile of a family is bounded by the members of its sets, not by their number
+    families = families.withColumnRenamed("node", "doc_id").join(leaders.select(F.col("leader").alias("doc_id"), "n_shingles"), "doc_id")
+    sizes = families.groupBy("component").agg(F.ceil(F.sum("n_shingles") * TILE_ROWS / TILE_MEMBERS).alias("n"))
+    families = saved(families.join(sizes, "component").select("component", "doc_id", "n"), "families")
 
     # exact comparison within each family
     def exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
