@@ -32,11 +32,11 @@ from storylens.llm.words import Words, buffers, mix, slices
 
 SIGNATURE_WORDS = 16            # 64-bit words of a bitmap
 #: One n-gram in so many is looked up in the sketch; a prefix needs no more.
-SKETCHED = 4
+SKETCHED = 2
 #: Bits of the widest sketch (256 MB); beyond it more n-grams pass as shared.
 WIDEST = 31
-#: Members of all sets in half a tile of a family (about 50 MB of work space).
-TILE_MEMBERS = 1 << 19
+#: Members of all sets in half a tile of a family (about 100 MB of work space).
+TILE_MEMBERS = 1 << 20
 ROW_BITS = 10                   # texts of a slice, as bits
 
 
