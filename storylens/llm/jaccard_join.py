@@ -163,20 +163,20 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, lower: boo
     def exact_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in by_tile(batches, 2):
             ids = tile.column("doc_id").to_numpy()
-            members = tile.column("members").flatten().to_numpy()
             size = tile.column("n_shingles").to_numpy()
-            starts = np.r_[0, np.cumsum(size)]
-            possible = may_be_alike(size, bitmaps(members.view(np.uint64), starts), percent)
-            names, place = np.unique(members, return_inverse=True)
-            own = np.zeros(len(names), dtype=bool)
+            starts = np.r_[0, np.cumsum(size)].astype(np.int32)
+            possible = may_be_alike(size, binary_rows(tile.column("marks")), percent)
+            place = ranks(tile.column("members").flatten().to_numpy())
+            own = np.zeros(len(place), dtype=bool)
 
             def alike(row: int, others: np.ndarray) -> np.ndarray:
                 verdict = possible(row, others)
                 near = others[verdict]
                 if len(near):
                     own[place[starts[row]:starts[row + 1]]] = True
-                    edges = np.r_[0, np.cumsum(size[near])]
-                    at = np.repeat(starts[near] - edges[:-1], size[near]) + np.arange(edges[-1])
+                    edges = np.r_[0, np.cumsum(size[near])].astype(np.int32)
+                    at = np.repeat(starts[near] - edges[:-1], size[near])
+                    at += np.arange(edges[-1], dtype=np.int32)
                     same = np.add.reduceat(own[place[at]], edges[:-1], dtype=np.int64)
                     own[place[starts[row]:starts[row + 1]]] = False
                     verdict[verdict] = 100 * same >= percent * (size[row] + size[near] - same)
@@ -188,13 +188,13 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, lower: boo
         for part, members, starts in sets_of(batches, n, lower):
             yield pa.RecordBatch.from_arrays(
                 [part.column("component"), part.column("n"), part.column("doc_id"), pa.array(np.diff(starts)),
-                 pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(members.view(np.int64)))],
-                ["component", "n", "doc_id", "n_shingles", "members"])
+                 fixed(bitmaps(members, starts)), pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(members.view(np.int64)))],
+                ["component", "n", "doc_id", "n_shingles", "marks", "members"])
 
     related = keep.join(families, "doc_id").dropDuplicates(["doc_id"])
     compared = in_tiles(related.mapInArrow(
-        arrays, "component long, n long, doc_id long, n_shingles long, members array<long>"), ["component"], "n", "doc_id")
-    groups = components(compared.select("component", "tile", "doc_id", "n_shingles", "members")
+        arrays, "component long, n long, doc_id long, n_shingles long, marks binary, members array<long>"), ["component"], "n", "doc_id")
+    groups = components(compared.select("component", "tile", "doc_id", "n_shingles", "marks", "members")
                         .mapInArrow(exact_links, "a long, b long"))
 
     # every document follows the first one with its set
@@ -215,6 +215,15 @@ def unnamed(docs: DataFrame, n: int, lower: bool) -> DataFrame:
     return docs.where("doc_id is null").mapInArrow(count, "doc_id long, n_shingles long, component_id long")
 
 
+def ranks(members: np.ndarray) -> np.ndarray:
+    """A small number for every member, the same for equal ones."""
+    order = np.argsort(members)
+    ordered = members[order]
+    found = np.empty(len(members), np.int32)
+    found[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]][:len(members)], dtype=np.int32)
+    return found
+
+
 def binary_rows(column: pa.Array) -> np.ndarray:
     """The matrix behind a binary column whose values have one length."""
     _, offsets, data = column.buffers()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from storylens.llm.words import mix
 
 PART_BITS = 20          # cells of a row that are merged together
-FLUSH_KEYS = 4 << 20    # keys that a task holds before it hands on its counts
+FLUSH_KEYS = 1 << 20    # keys that a task holds before it hands on its counts
 
 
 class RepeatSketch:
