@@ -191,16 +191,17 @@ def fetch_pages_live(stories: DataFrame, fetcher_factory: Callable[[], PageFetch
                      delay: float = 0.5, partitions: int | None = None,
                      sleep: Callable[[float], None] = time.sleep,
                      clock: Callable[[], float] = time.monotonic) -> DataFrame:
-    """Download each story's page once, with no retry.
+    """Download the page of every distinct URL once, with no retry, and give
+    it to each story that links to it.
 
-    Rows are partitioned by host so each host's requests run in one task,
+    URLs are partitioned by host so each host's requests run in one task,
     which pauses at least ``delay`` seconds between two requests to the
     same host. ``fetcher_factory()`` returns ``get(url, timeout) ->
     (status, html)``; an exception or a non-2xx status becomes the row's
     ``scrape_error``.
     """
     out_schema = T.StructType([
-        T.StructField("id", T.LongType()), T.StructField("url", T.StringType()),
+        T.StructField("_url", T.StringType()),
         T.StructField("html", T.StringType()), T.StructField("scrape_error", T.StringType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -208,7 +209,7 @@ def fetch_pages_live(stories: DataFrame, fetcher_factory: Callable[[], PageFetch
         last: dict[str, float] = {}
         for pdf in batches:
             html, err = [], []
-            for url, host in zip(pdf["url"].tolist(), pdf["_host"].tolist()):
+            for url, host in zip(pdf["_url"].tolist(), pdf["_host"].tolist()):
                 wait = last.get(host, -1e18) + delay - clock()
                 if wait > 0:
                     sleep(wait)
@@ -223,11 +224,14 @@ def fetch_pages_live(stories: DataFrame, fetcher_factory: Callable[[], PageFetch
                 except Exception as exc:
                     html.append(None), err.append(f"fetch failed: {type(exc).__name__}: {exc}")
                 last[host] = clock()
-            yield pd.DataFrame({"id": pdf["id"], "url": pdf["url"], "html": html, "scrape_error": err})
+            yield pd.DataFrame({"_url": pdf["_url"], "html": html, "scrape_error": err})
 
-    keyed = stories.select("id", "url", F.coalesce(url_host(F.col("url")), F.col("url")).alias("_host"))
+    keyed = stories.select(F.col("url").alias("_url")).distinct().withColumn(
+        "_host", F.coalesce(url_host(F.col("_url")), F.col("_url")))
     spread = keyed.repartition(partitions, "_host") if partitions else keyed.repartition("_host")
-    return spread.sortWithinPartitions("_host").mapInPandas(run, out_schema)
+    fetched = spread.sortWithinPartitions("_host").mapInPandas(run, out_schema)
+    return (stories.select("id", "url").join(fetched, F.col("url").eqNullSafe(F.col("_url")), "left")
+            .select("id", "url", "html", "scrape_error"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -180,7 +180,9 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def materialize_views(spark: SparkSession, root: str) -> DataFrame:
-    return ST.materialize_views(classified(spark, root))
+    # saved first, so that the two views don't classify everything twice
+    saved = ST.save_classified(classified(spark, root), name="classified_without_text", keep_text=False)
+    return ST.materialize_views(saved)
 
 
 # ---------------------------------------------------------------- serving

@@ -10,11 +10,10 @@ gives the same snapshot content, so a rerun changes nothing.
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from storylens.operators.reports import daily_metrics
 from storylens.operators.serving import daily_articles
@@ -25,7 +24,7 @@ from storylens.sources.workspace import ensure_checkpoint_dir, shared_root
 # ------------------------------------------------------------ named tables
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Stable storage folder of a named table under the shared folder."""
+    """Storage folder of all versions of a named table."""
     return f"{shared_root(spark)}/tables/{name}"
 
 
@@ -33,20 +32,27 @@ def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: lis
                location: str | None = None) -> DataFrame:
     """Replace the named table with ``df`` and return it read back by name.
 
-    The table's data lives at a stable location (by default under the
-    shared folder), so a rerun from a new session, whose catalog may not
-    know the table yet, replaces the same data instead of failing.
+    Every version is written to a new folder below ``location`` (by default
+    under the shared folder), and the name is switched to it once it is
+    complete. A failed write leaves the table as it was, and results that
+    still read an earlier version keep their rows. Earlier folders are left
+    in place; removing them is a storage retention decision. A managed table
+    of that name is refused, since dropping it would delete its data.
     """
     spark = df.sparkSession
     if partition_by:
         # rebalance by the partition columns so each folder gets few files,
         # while adaptive execution splits a folder holding very many rows
         df = df.hint("rebalance", *partition_by)
-    w = (df.write.mode("overwrite").format(fmt)
-         .option("path", location or table_location(spark, name)))
+    path = f"{location or table_location(spark, name)}/{uuid.uuid4().hex}"
+    df.write.format(fmt).partitionBy(*partition_by or []).save(path)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is a managed table; choose another name")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path, fmt)
     if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.saveAsTable(name)
+        spark.catalog.recoverPartitions(name)
     return spark.table(name)
 
 
@@ -73,18 +79,14 @@ def materialize_views(classified: DataFrame, prefix: str = "serving", fmt: str =
 # ------------------------------------------------------- snapshot key store
 
 def _committed_ids(spark: SparkSession, store: str, part: str) -> list[int]:
-    """Ids of the committed ``part=N`` folders of ``store``, from a file
-    listing on the driver (no data is read)."""
-    try:
-        files = spark.read.parquet(store).inputFiles()
-    except AnalysisException:
-        return []
-    found = set()
-    for f in files:
-        m = re.search(rf"/{part}=(\d+)/", f)
-        if m:
-            found.add(int(m.group(1)))
-    return sorted(found)
+    """Ids of the ``part=N`` folders of ``store`` that Spark's job commit
+    finished. Only the commit markers are looked up, not the data files. A
+    missing store has none; a store that cannot be read raises an error."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(f"{store}/{part}=*/_SUCCESS")
+    conf = spark._jsparkSession.sessionState().newHadoopConf()
+    found = markers.getFileSystem(conf).globStatus(markers) or []
+    names = [marker.getPath().getParent().getName() for marker in found]
+    return sorted(int(name.split("=")[1]) for name in names)
 
 
 def latest_snapshot_id(spark: SparkSession, store: str, below: int | None = None) -> int | None:
@@ -162,18 +164,15 @@ def read_changes(spark: SparkSession, store: str, key: str | list[str]) -> DataF
 
     Merge-on-read: each key's row from its latest batch, chosen with a
     ``max_by`` aggregate so a hot key is reduced before the shuffle. Batches
-    already folded into the base are skipped by partition pruning, so the
-    read cost follows the changes since the last compaction.
+    already folded into the base are not read, so the read cost follows the changes since the last compaction.
     """
-    try:
-        log = spark.read.parquet(store)
-    except AnalysisException:
-        log = None
     base_id = _latest_base(spark, store)
+    later = [i for i in _committed_ids(spark, store, "batch") if base_id is None or i > base_id]
+    log = (spark.read.option("basePath", store).parquet(*[f"{store}/batch={i}" for i in later])
+           if later else None)
     if base_id is not None:
         base = spark.read.parquet(f"{store}/_base/upto={base_id}").withColumn("batch", F.lit(base_id))
-        log = base if log is None else (
-            log.filter(F.col("batch") > base_id).unionByName(base.select(*log.columns)))
+        log = base if log is None else log.unionByName(base.select(*log.columns))
     if log is None:
         return None
     keys = [key] if isinstance(key, str) else list(key)

@@ -67,6 +67,21 @@ def test_fetch_pages_live_marks_failures(spark):
     assert got[4].scrape_error is None
 
 
+def test_fetch_pages_live_requests_each_url_once(spark, scratch):
+    def factory():
+        def get(url, timeout):
+            with open(os.path.join(scratch, "requests"), "a") as log:
+                log.write(f"{url}\n")
+            return 200, "<p>page</p>"
+        return get
+
+    stories = spark.createDataFrame([(i, f"https://h{i % 2}.example/{i % 3}") for i in range(12)], "id bigint, url string")
+    got = K.fetch_pages_live(stories, factory, delay=0).collect()
+    assert sorted(r.id for r in got) == list(range(12)) and {r.html for r in got} == {"<p>page</p>"}
+    with open(os.path.join(scratch, "requests")) as log:
+        assert sorted(log.read().split()) == sorted({r.url for r in got})
+
+
 def make_scoring_service():
     """Fake scoring service keyed by the text: errors, bad bodies, reversed
     labels and a third label."""

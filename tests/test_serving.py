@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from storylens.operators.serving import articles_for_day, unique_by_url
@@ -90,6 +91,28 @@ def test_publish_is_idempotent_and_upserts(spark, scratch):
     assert sorted(map(tuple, replaced.collect())) == sorted(map(tuple, new.collect()))
 
 
+def test_unfinished_snapshots_and_batches_are_not_read(spark, scratch):
+    store = os.path.join(scratch, "store")
+    one, two = (spark.createDataFrame([("a", n)], "k string, n bigint") for n in (1, 2))
+    assert ST.read_snapshot(spark, store) is None and ST.read_changes(spark, store, "k") is None
+    for write, part in ((ST.write_snapshot, "snapshot"), (ST.write_changes, "batch")):
+        write(one, store + part, 0)
+        write(two, store + part, 1)
+        os.remove(f"{store}{part}/{part}=1/_SUCCESS")       # as if the job had ended before its commit
+    assert ST.latest_snapshot_id(spark, store + "snapshot") == 0
+    assert ST.read_snapshot(spark, store + "snapshot").collect() == one.collect()
+    assert ST.read_changes(spark, store + "batch", "k").collect() == one.collect()
+
+
+def test_a_failed_write_leaves_the_named_table(spark, scratch):
+    before = ST.save_table(spark.range(3), "replaced_table", location=scratch)
+    with pytest.raises(Exception, match="made to fail"):
+        ST.save_table(spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")), "replaced_table", location=scratch)
+    assert spark.table("replaced_table").count() == 3
+    assert ST.save_table(spark.range(7), "replaced_table", location=scratch).count() == 7
+    assert spark.table("replaced_table").count() == 7 and before.count() == 3
+
+
 def test_url_moves_between_days(spark, scratch):
     cols = "day date, author string, title string, upvotes bigint, sentiment_label string, " \
            "classification_confidence double, url string"
