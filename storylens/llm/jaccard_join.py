@@ -28,7 +28,7 @@ from storylens.llm.components import components
 from storylens.llm.sketch import RepeatSketch
 from storylens.llm.tables import saved
 from storylens.llm.tiles import TILE_ROWS, by_tile, in_tiles, link_groups
-from storylens.llm.words import Words, buffers, mix, slices
+from storylens.llm.words import SLICE_BYTES, Words, buffers, mix, slices
 
 SIGNATURE_WORDS = 16            # 64-bit words of a bitmap
 #: One n-gram in so many is looked up in the sketch; a prefix needs no more.
@@ -59,7 +59,7 @@ def shingle_sets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sets_of(batches: Iterator[pa.RecordBatch], n: int, lower: bool) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    for part in slices(batches, rows=1 << ROW_BITS):
+    for part in slices(batches, size=SLICE_BYTES // 2, rows=1 << ROW_BITS):
         yield part, *shingle_sets(Words(*buffers(part.column("text")), lower=lower), n)
 
 
