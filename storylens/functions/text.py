@@ -32,6 +32,11 @@ def strip_unicode(text: Column) -> Column:
     return F.regexp_replace(text, rf"(?U)^{_WS}++|(?<!{_WS}){_WS}++\z", "")
 
 
+def distinct_words(text: Column) -> Column:
+    """The different words of a text: runs of letters, in lower case."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), F.lit(0)))
+
+
 def strict_day(text: Column) -> Column:
     """Date of ``YYYY-MM-DD`` text naming a real date, else null (no trimming)."""
     return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))

@@ -8,7 +8,7 @@ is null; counts count repeated stories each time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storylens.functions.text import has_visible_char, is_blank, url_host, utc_date
@@ -42,6 +42,28 @@ def sentiment_distribution(classified: DataFrame) -> DataFrame:
                  F.avg("score").alias("avg_hn_score")))
 
 
+def stance_terms(articles: DataFrame) -> DataFrame:
+    """Per word, the optimistic and the pessimistic articles that use it, and
+    how strongly it marks optimism.
+
+    ``articles`` holds ``sentiment_label`` and ``words``, the distinct words of
+    each article. ``odds_ratio`` compares the odds of an optimistic article to
+    use the word with those of a pessimistic one, each count raised by a half;
+    above 1 the word marks optimism.
+    """
+    def counts() -> list[Column]:
+        return [F.count_if(F.col("sentiment_label") == label).alias(label) for label in DECIDED_LABELS]
+
+    decided = decided_articles(articles)
+    total = decided.agg(F.struct(*counts())).scalar()
+    o, p = (F.col(label) for label in DECIDED_LABELS)
+    without_o, without_p = (total.getField(label) - F.col(label) for label in DECIDED_LABELS)
+    odds = ((o + 0.5) * (without_p + 0.5)) / ((p + 0.5) * (without_o + 0.5))
+    return (decided.select("sentiment_label", F.explode("words").alias("word"))
+            .groupBy("word").agg(*counts())
+            .select("word", *DECIDED_LABELS, odds.alias("odds_ratio")))
+
+
 def with_day(classified: DataFrame) -> DataFrame:
     """Dated rows with ``day``, the UTC calendar date of ``date_published``."""
     return (classified.filter(F.col("date_published").isNotNull())

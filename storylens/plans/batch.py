@@ -16,8 +16,10 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from storylens.functions.text import validate_day
+from storylens.functions.text import distinct_words, validate_day
+from storylens.operators import audit as A
 from storylens.operators import classify as C
+from storylens.operators import landing as L
 from storylens.operators import reports as R
 from storylens.operators import serving as S
 from storylens.operators import stories as P
@@ -171,6 +173,24 @@ def unscored_articles(spark: SparkSession, root: str) -> DataFrame:
     return R.unscored_articles(stories(spark, root), latest)
 
 
+def stance_terms(spark: SparkSession, root: str) -> DataFrame:
+    """The words that tell optimistic from pessimistic articles."""
+    # the join with the replies carries each article's distinct words, not its text
+    texts = stories(spark, root).select("id", C.is_blank(F.col("text")).alias("blank"),
+                                        distinct_words(F.col("text")).alias("words"))
+    scored = texts.join(C.stored_reply_scores(replies(spark, root)), F.col("id") == F.col("item_id"), "left")
+    label, _ = C.stance_by(F.col("blank"), F.col("labels"), F.col("scores"))
+    return R.stance_terms(scored.select(label.alias("sentiment_label"), "words"))
+
+
+def compact_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the table of current stories, stored by publication day, and the
+    table of landed lines that hold no story; return the stories."""
+    ST.save_table(L.unusable_lines(load(spark, root, "landed_articles")), "unusable_lines")
+    current = L.current_stories(read_items(spark, root))
+    return ST.save_table(current, "current_stories", partition_by=["day"]).select(*current.columns)
+
+
 def approx_score_quantiles_by_label(spark: SparkSession, root: str) -> DataFrame:
     return R.score_quantiles_by_label(classified(spark, root))
 
@@ -275,6 +295,21 @@ def batch_serving_refresh(spark: SparkSession, root: str, folder: str | None = N
     return metrics
 
 
+def serving_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Published days and articles that are missing, orphaned or different
+    from what the classified stories give; nothing published is changed."""
+    # saved first, so that the two stores don't classify everything twice
+    saved = ST.save_classified(classified(spark, root), name="classified_without_text", keep_text=False)
+    by_day = F.date_format("day", "yyyy-MM-dd").alias("row_key")
+    counts = ["article_count", "avg_upvotes", "avg_comments"]
+    days = A.disagreements(R.daily_metrics(saved, ordered=False).select(by_day, *counts),
+                           published_metrics(spark, root).select(by_day, *counts))
+    expected = S.unique_by_url(S.daily_articles(saved, ordered=False)).withColumn("row_key", F.col("url"))
+    articles = A.disagreements(expected, published_articles(spark, root))
+    return (days.select(F.lit("metrics").alias("store"), "*")
+            .unionByName(articles.select(F.lit("articles").alias("store"), "*")))
+
+
 # The jobs this module offers, by name.
 JOBS = (
     "read_items",
@@ -299,6 +334,8 @@ JOBS = (
     "landing_quality_report",
     "unscored_articles",
     "approx_score_quantiles_by_label",
+    "stance_terms",
+    "compact_landing",
     "preview",
     "materialize_views",
     "cells_to_rows",
@@ -309,4 +346,5 @@ JOBS = (
     "publish_daily_metrics",
     "publish_articles",
     "batch_serving_refresh",
+    "serving_audit",
 )

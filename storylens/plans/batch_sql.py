@@ -350,3 +350,57 @@ SCORER_ANNOTATION_AGREEMENT = "WITH " + CLASSIFIED_CTES + ", " + _CONSENSUS + ""
 SELECT c.consensus_label, s.sentiment_label, count(*) AS stories
 FROM classified s JOIN consensus c ON s.id = c.item_id
 GROUP BY c.consensus_label, s.sentiment_label"""
+
+STANCE_TERMS = _with(r"""
+, used AS (
+  SELECT sentiment_label, unnest(list_distinct(regexp_extract_all(lower(text), '\p{L}+'))) AS word
+  FROM classified WHERE sentiment_label IN ('optimistic', 'pessimistic')
+), total AS (
+  SELECT count(*) FILTER (WHERE sentiment_label = 'optimistic') AS o,
+         count(*) FILTER (WHERE sentiment_label = 'pessimistic') AS p FROM classified
+), counted AS (
+  SELECT word, count(*) FILTER (WHERE sentiment_label = 'optimistic') AS optimistic,
+         count(*) FILTER (WHERE sentiment_label = 'pessimistic') AS pessimistic
+  FROM used GROUP BY word
+)
+SELECT word, optimistic, pessimistic,
+       ((optimistic + 0.5::DOUBLE) * (total.p - pessimistic + 0.5::DOUBLE))
+       / ((pessimistic + 0.5::DOUBLE) * (total.o - optimistic + 0.5::DOUBLE)) AS odds_ratio
+FROM counted, total""")
+
+COMPACT_LANDING = _with(r"""
+, aged AS (
+  SELECT *, CASE WHEN regexp_full_match(scraped_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?')
+                 THEN TRY_CAST(scraped_at AS TIMESTAMP) END AS scraped
+  FROM typed WHERE valid AND id IS NOT NULL
+), ranked AS (
+  SELECT *, count(*) OVER (PARTITION BY id) AS landings,
+         row_number() OVER (PARTITION BY id ORDER BY scraped DESC NULLS LAST, score DESC NULLS LAST,
+                            descendants DESC NULLS LAST, file_name DESC, line_number DESC) AS rn
+  FROM aged
+)
+SELECT id, type, "by", "time", title, url, score, descendants, kids, text, text_length, scraped_at, scrape_error,
+       CAST(make_timestamp("time" * 1000000) AS DATE) AS day, landings
+FROM ranked WHERE rn = 1""")
+
+_AUDIT = """SELECT '{store}' AS store, coalesce(e.row_key, p.row_key) AS row_key,
+  CASE WHEN p.row_key IS NULL THEN 'missing' WHEN e.row_key IS NULL THEN 'orphan' ELSE 'differs' END AS finding,
+  CASE WHEN p.row_key IS NULL OR e.row_key IS NULL THEN []::VARCHAR[] ELSE {names} END AS differing
+FROM ({expected}) e FULL JOIN ({published}) p ON e.row_key = p.row_key
+WHERE p.row_key IS NULL OR e.row_key IS NULL OR len({names}) > 0"""
+
+
+def _unequal(exact: list[str], doubles: list[str]) -> str:
+    tests = {c: f"e.{c} IS DISTINCT FROM p.{c}" for c in exact}
+    tests |= {c: f"coalesce(abs(e.{c} - p.{c}) > 0.000001, e.{c} IS DISTINCT FROM p.{c})" for c in doubles}
+    return "list_filter([" + ", ".join(f"CASE WHEN {tests[c]} THEN '{c}' END" for c in sorted(tests)) + "], lambda x: x IS NOT NULL)"
+
+
+SERVING_AUDIT = _AUDIT.format(
+    store="metrics", names=_unequal(["article_count"], ["avg_comments", "avg_upvotes"]),
+    expected=f"SELECT strftime(day, '%Y-%m-%d') AS row_key, * FROM ({DAILY_METRICS})",
+    published=f"SELECT strftime(day, '%Y-%m-%d') AS row_key, * FROM ({CELLS_TO_ROWS})",
+) + " UNION ALL " + _AUDIT.format(
+    store="articles",
+    names=_unequal(["author", "day", "sentiment_label", "title", "upvotes", "url"], ["classification_confidence"]),
+    expected=f"SELECT url AS row_key, * FROM ({UNIQUE_BY_URL})", published=CELLS_TO_ARTICLES)

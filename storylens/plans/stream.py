@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens.operators.reports import daily_metrics
+from storylens.operators.stories import link_stories
 from storylens.plans import batch
 from storylens.sources import store as ST
 from storylens.sources.cells import cells_to_rows
@@ -120,6 +121,21 @@ def speed_layer_update(spark: SparkSession, root: str, folder: str | None = None
     return M.merge_daily_metrics(cells_to_rows(load(spark, root, "metric_cells")), running)
 
 
+def article_speed_layer(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Published articles kept current from the stream: the latest update of
+    every story is stored as it comes and joined to the articles when they are
+    read; rejected messages are kept with their reasons. Given the same
+    ``folder``, a later run continues where this one ended."""
+    folder = folder or new_folder(spark, "article-speed-layer")
+    parsed = E.parse_events(messages(spark, root), keep=("key", "timestamp"))
+    quarantine = M.write_appended(E.rejected(parsed), f"{folder}/rejected",
+                                  f"{folder}/checkpoint-rejected", available_now=True)
+    updates = _run_keyed(spark, M.latest_story_updates(parsed), "story_id", folder, layout="changelog")
+    _finish(quarantine)
+    return M.current_articles(batch.published_articles(spark, root),
+                              link_stories(load(spark, root, "story_items")), updates)
+
+
 def stream_story_activity(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Per-story accepted messages, upvote total and last message time."""
     folder = folder or new_folder(spark, "story-activity")
@@ -169,6 +185,7 @@ JOBS = (
     "write_daily_stream",
     "merge_daily_metrics",
     "speed_layer_update",
+    "article_speed_layer",
     "stream_story_activity",
     "approx_stream_distinct_stories",
     "batch_stream_handover",

@@ -4,7 +4,7 @@ A streaming job's final result does not depend on how the messages were
 batched, so each constant states it over the whole stored topic dump.
 """
 
-from storylens.plans.batch_sql import CELLS_TO_ROWS
+from storylens.plans.batch_sql import CELLS_TO_ARTICLES, CELLS_TO_ROWS
 
 _INT = r"""CASE
   WHEN json_type(j, '$.{m}') IS NULL THEN 0::BIGINT
@@ -85,3 +85,16 @@ SELECT CAST(try(decode("key")) AS BIGINT) AS story_id, count(*) AS messages,
        CAST(sum(upvotes) AS BIGINT) AS upvotes_sum, max("timestamp") AS last_seen
 FROM parsed WHERE reject_reason IS NULL AND regexp_full_match(try(decode("key")), '[0-9]{1,18}')
 GROUP BY 1""")
+
+ARTICLE_SPEED_LAYER = _with("""
+, links AS (SELECT DISTINCT id, url FROM story_items WHERE type = 'story' AND url <> ''),
+concerned AS (
+  SELECT l.url, p.*, count(*) OVER (PARTITION BY l.url) AS updates,
+         row_number() OVER (PARTITION BY l.url ORDER BY "timestamp" DESC, topic DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM parsed p JOIN links l
+    ON l.id = CASE WHEN regexp_full_match(try(decode(p."key")), '[0-9]{1,18}') THEN CAST(try(decode(p."key")) AS BIGINT) END
+  WHERE reject_reason IS NULL
+)
+SELECT a.row_key, a.day, a.title, a.sentiment_label, coalesce(c.upvotes, a.upvotes) AS upvotes, c.comments,
+       coalesce(c.updates, 0) AS updates, c."timestamp" AS updated_at
+FROM (""" + CELLS_TO_ARTICLES + """) a LEFT JOIN concerned c ON c.url = a.row_key AND c.rn = 1""")

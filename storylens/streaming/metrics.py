@@ -36,19 +36,54 @@ def running_daily_metrics(parsed: DataFrame) -> DataFrame:
                     (F.col("comments_sum") / F.col("event_count")).alias("avg_comments")))
 
 
-def story_activity(parsed_with_key: DataFrame) -> DataFrame:
-    """Per story: accepted messages, their upvote total and the last
-    message time. The story id is the message key when it is 1 to 18 ASCII
-    digits; other and null keys are left out."""
+def with_story(parsed_with_key: DataFrame) -> DataFrame:
+    """Accepted messages with ``story_id``, the message key when it is 1 to 18
+    ASCII digits; other and null keys are left out."""
     key = F.col("key").cast("string")
     return (accepted(parsed_with_key)
             .filter(F.is_valid_utf8(key) & key.rlike(r"^[0-9]{1,18}\z"))
-            .groupBy(key.cast("bigint").alias("story_id"))
+            .withColumn("story_id", key.cast("bigint")))
+
+
+def story_activity(parsed_with_key: DataFrame) -> DataFrame:
+    """Per story: accepted messages, their upvote total and the last
+    message time."""
+    return (with_story(parsed_with_key).groupBy("story_id")
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.sum("upvotes").alias("upvotes_sum"),
                  F.max("timestamp").alias("last_seen")))
 
 
+def latest_story_updates(parsed_with_key: DataFrame) -> DataFrame:
+    """Per story: accepted messages (``updates``), the counts of the latest one
+    (``latest``) and its place in the stream (``at``). A message that arrives
+    late never replaces a newer one."""
+    at = F.struct("timestamp", "topic", "partition", "offset")
+    return (with_story(parsed_with_key).groupBy("story_id")
+            .agg(F.count(F.lit(1)).alias("updates"),
+                 F.max_by(F.struct("upvotes", "comments"), at).alias("latest"),
+                 F.max(at).alias("at")))
+
+
+def current_articles(articles: DataFrame, stories: DataFrame, updates: DataFrame) -> DataFrame:
+    """Published articles with the counts of their latest story update.
+
+    An update concerns every article whose key is a URL of its story in
+    ``stories`` (``id, url``). Articles without one keep their published upvotes
+    and have no comment count yet.
+    """
+    links = (stories.select(F.col("id").alias("story_id"), F.col("url").alias("row_key")).distinct()
+             .join(articles.select("row_key"), "row_key", "left_semi"))
+    news = (links.join(updates, "story_id").groupBy("row_key")
+            .agg(F.sum("updates").alias("updates"), F.max_by("latest", "at").alias("latest"),
+                 F.max("at.timestamp").alias("updated_at")))
+    return (articles.join(news, "row_key", "left")
+            .select("row_key", "day", "title", "sentiment_label",
+                    F.coalesce("latest.upvotes", "upvotes").alias("upvotes"),
+                    F.col("latest.comments").alias("comments"),
+                    F.coalesce("updates", F.lit(0).cast("bigint")).alias("updates"), "updated_at"))
+
+
 def distinct_stories_by_day(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC message day: keyed messages and an estimate of distinct keys.
 

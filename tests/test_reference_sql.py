@@ -30,6 +30,9 @@ CASES = [
     (batch.landing_quality_report, batch_sql.LANDING_QUALITY_REPORT),
     (batch.unscored_articles, batch_sql.UNSCORED_ARTICLES),
     (batch.preview, batch_sql.PREVIEW),
+    (batch.stance_terms, batch_sql.STANCE_TERMS),
+    (batch.compact_landing, batch_sql.COMPACT_LANDING),
+    (batch.serving_audit, batch_sql.SERVING_AUDIT),
     (batch.materialize_views, batch_sql.DAILY_ARTICLES),
     (batch.cells_to_rows, batch_sql.CELLS_TO_ROWS),
     (batch.cells_to_articles, batch_sql.CELLS_TO_ARTICLES),
@@ -54,6 +57,7 @@ CASES = [
     (stream.running_daily_metrics, stream_sql.RUNNING_DAILY_METRICS),
     (stream.merge_daily_metrics, stream_sql.MERGE_DAILY_METRICS),
     (stream.speed_layer_update, stream_sql.SPEED_LAYER_UPDATE),
+    (stream.article_speed_layer, stream_sql.ARTICLE_SPEED_LAYER),
     (stream.stream_story_activity, stream_sql.STREAM_STORY_ACTIVITY),
     (annotate.annotation_consensus, batch_sql.ANNOTATION_CONSENSUS),
     (annotate.scorer_annotation_agreement, batch_sql.SCORER_ANNOTATION_AGREEMENT),
