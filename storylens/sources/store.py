@@ -50,9 +50,14 @@ def save_table(df: DataFrame, name: str, fmt: str = "parquet", partition_by: lis
         if spark.catalog.getTable(name).tableType == "MANAGED":
             raise ValueError(f"{name} is a managed table; choose another name")
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path, fmt)
     if partition_by:
+        # the columns are stated, since a table without rows leaves no file that has them
+        columns = ", ".join(f"`{c}` {kind}" for c, kind in df.dtypes)
+        place = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING {fmt} PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{place}'")
         spark.catalog.recoverPartitions(name)
+    else:
+        spark.catalog.createTable(name, path, fmt)
     return spark.table(name)
 
 

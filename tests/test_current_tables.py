@@ -45,6 +45,13 @@ def test_compacting_again_replaces_both_tables(spark, scratch):
         assert spark.table("unusable_lines").count() == 2
 
 
+def test_compacting_nothing_gives_empty_tables(spark, scratch):
+    landed(spark).limit(0).write.parquet(f"{scratch}/landed_articles.parquet")
+    stories = batch.compact_landing(spark, scratch)
+    assert stories.count() == 0 and dict(stories.dtypes)["day"] == "date"
+    assert spark.table("unusable_lines").count() == 0
+
+
 def test_audit_names_what_differs(spark):
     schema = "row_key string, label string, mean double"
     expected = spark.createDataFrame([("a", "x", 1.0), ("b", "x", 1.0), ("c", None, None), ("d", "x", 2.0)], schema)
