@@ -60,9 +60,11 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for part in slices(batches):
-            found = window_keys(Words(*buffers(part.column("text"))), window)[2]
-            if len(found):
-                yield found[np.r_[True, found[1:] != found[:-1]]]
+            words = Words(*buffers(part.column("text")))
+            _, at, found = window_keys(words, window)
+            if len(found):                    # a run of one key counts once in every document that has it
+                row = np.searchsorted(words.first, at, side="right")
+                yield found[np.r_[True, (found[1:] != found[:-1]) | (row[1:] != row[:-1])]]
 
     sketch = docs.sparkSession.sparkContext.broadcast(RepeatSketch(bits).fit(docs, keys))
 
