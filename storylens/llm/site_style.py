@@ -159,8 +159,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     The text blocks of the article, in page order, joined by line breaks.
     Character references are decoded and white space in a block is one space.
-    A page whose article is marked as such gives only what lies in it. Null,
-    empty and text-free pages have an empty text; pages without a host in
+    A page whose article is marked as such gives only what lies in it, without
+    the parts that recur on other pages of the host. Null, empty and text-free pages have an empty text; pages without a host in
     their URL share one tree. Repeated rows are kept.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
@@ -179,8 +179,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: Page, low: set[int]) -> str:
-    """The blocks that remain without the branches of low importance."""
+    """The blocks that remain without the branches of low importance.
+
+    A branch is of low importance when all nodes with text in it are. If most
+    of an article is, its pages are copies of each other, and it stays whole.
+    """
     own = [block for block in page.blocks if not block[2]]
-    if marked := [text for text, _, _, article in own if article]:
-        return "\n".join(marked)
+    matters = {node for _, path, _, _ in page.blocks if path and path[-1] not in low for node in path}
+    if whole := "\n".join(text for text, _, _, article in own if article):
+        marked = "\n".join(text for text, path, _, article in own if article and path[-1] in matters)
+        return marked if 2 * len(marked) >= len(whole) else whole
     return "\n".join(text for text, path, _, _ in own if low.isdisjoint(path))

@@ -134,3 +134,11 @@ def test_main_text(spark):
     rows += [(50, None, None), (51, "x", ""), (52, "http://other.example/", "<p>" + "a " * 100_000), (53, "http://b.example", "<" * 50_000)]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[7] == "News 7\nof day 7" and got[50] == got[51] == "" and len(got[52]) == 199_999 and len(got) == 24
+
+
+def test_what_recurs_inside_articles(spark):
+    page = "<article><h1>Title {0}</h1><p>News {0}</p><p>of day {0}</p><div class=x1><p>Read us daily</p></div></article>"
+    rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(20)]
+    rows += [(100 + i, f"http://copies.example/{i}", page.format(1)) for i in range(20)]
+    got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[7] == "Title 7\nNews 7\nof day 7" and got[107] == "Title 1\nNews 1\nof day 1\nRead us daily"
