@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from math import inf
 from zlib import crc32
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ from storylens.llm.words import slices
 
 LEAST_IMPORTANCE = 0.5
 LEAST_PAGES = 5                  # pages of a host from which its tree says something
+LEAST_WRAPPED = 200              # characters from which a marked branch can be the only text of a page
 CONTENT_SHARE = 0.9              # of content in a node's importance; the rest is presentation
 #: Largest table of unimportant nodes that is sent to every task (about 50 MB).
 BROADCAST_HOSTS = 200_000
@@ -51,17 +53,19 @@ class Page:
     """The text blocks of a page, each with the nodes that it lies in.
 
     ``blocks`` has (text, nodes, aside, article) in page order: ``nodes`` are
-    the ids of the enclosing nodes from the outermost in; ``aside`` tells that
-    one of them says it is not part of the article, and ``article`` that they
-    lie in an article or main element. ``shapes`` has the tags inside each node.
+    the ids of the enclosing nodes from the outermost in; ``aside`` counts
+    those that say they are not part of the article (infinite where none can
+    hold it, as in navigation), and ``article`` is the count around the article
+    or main element that they lie in, if any. ``shapes`` has the tags inside
+    each node.
     """
 
     def __init__(self, html: str):
-        self.blocks: list[tuple[str, tuple[int, ...], bool, bool]] = []
+        self.blocks: list[tuple[str, tuple[int, ...], float, float | None]] = []
         self.shapes: dict[int, int] = {}
         self.text: list[str] = []
         #: (tag, node, aside, article)
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
+        self.open: list[tuple[str, int, float, float | None]] = [("", 0, 0, None)]
         at = 0
         while match := TOKEN.search(html, at):
             self.text.append(html[at:match.start()])
@@ -95,10 +99,17 @@ class Page:
         _, above, aside, article = self.open[-1]
         node = crc32(f"{above} {tag} {re.sub(r'[0-9]+', '0', marks)}".encode())
         self.shapes[above] = crc32(tag.encode(), self.shapes.get(above, 0))
-        own = tag in HIDDEN or tag in ASIDE or bool(marks and tag not in ("html", "body", "article", "main") and LABELS.search(marks))
-        own = own or (not article and (tag == "header" or bool(marks and HEADER.search(marks))))
-        nested = tag == "article" and article and bool(LABELS.search(marks))
-        self.open.append((tag, node, aside or own or nested, article or tag in ("article", "main")))
+        labelled = bool(marks and LABELS.search(marks))
+        if tag in HIDDEN or (tag in ASIDE and tag != "form") or (tag == "header" and article is None):
+            aside = inf
+        elif (tag == "form" or (labelled and tag not in ("html", "body", "article", "main"))
+              or (article is None and marks and HEADER.search(marks)) or (tag == "article" and article is not None and labelled)):
+            aside += 1
+        # a layout element may be marked for what stands beside the article in it
+        if tag in ("article", "main") and not (labelled and aside) and (
+                article is None or (tag == "article" and all(x[0] != "article" for x in self.open))):
+            article = aside
+        self.open.append((tag, node, aside, article))
 
     def close(self, tags: set[str], within: set[str] = frozenset()) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -184,9 +195,22 @@ def main_text(page: Page, low: set[int]) -> str:
     A branch is of low importance when all nodes with text in it are. If most
     of an article is, its pages are copies of each other, and it stays whole.
     """
-    own = [block for block in page.blocks if not block[2]]
     matters = {node for _, path, _, _ in page.blocks if path and path[-1] not in low for node in path}
-    if whole := "\n".join(text for text, _, _, article in own if article):
-        marked = "\n".join(text for text, path, _, article in own if article and path[-1] in matters)
-        return marked if 2 * len(marked) >= len(whole) else whole
-    return "\n".join(text for text, path, _, _ in own if low.isdisjoint(path))
+    new = [block for block in page.blocks if not block[1] or block[1][-1] in matters]
+
+    def article_text(blocks: list[tuple]) -> str:
+        return "\n".join(text for text, _, aside, article in blocks if aside == article == around)
+
+    def level_text(level: float) -> str:
+        return "\n".join(text for text, _, aside, _ in new if aside == level < inf)
+
+    around = min((article for _, _, aside, article in page.blocks if aside == article), default=inf)
+    marked, whole = (article_text(new), article_text(page.blocks)) if around < inf else ("", "")
+    if 2 * len(marked) < len(whole):
+        marked = whole
+    if around == 0:
+        return marked
+    if found := max(level_text(0), marked, key=len):
+        return found
+    wrapped = level_text(min((aside for _, _, aside, _ in new), default=inf))
+    return wrapped if len(wrapped) >= LEAST_WRAPPED else ""

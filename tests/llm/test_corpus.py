@@ -142,3 +142,12 @@ def test_what_recurs_inside_articles(spark):
     rows += [(100 + i, f"http://copies.example/{i}", page.format(1)) for i in range(20)]
     got = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[7] == "Title 7\nNews 7\nof day 7" and got[107] == "Title 1\nNews 1\nof day 1\nRead us daily"
+
+
+@pytest.mark.parametrize("start,end", [("<form>", "</form>"), ("<div class='content with-sidebar'>", "</div>"),
+                                       ("<main><div class='post has-comments'>", "</div></main>")])
+def test_articles_in_marked_wrappers(start, end):
+    rest = "<nav>Menu</nav><div id=comments><article class=comment><p>First of all comments!</p></article></div>"
+    assert main_text(Page(f"<body>{start}<article><p>The news of today</p></article>{rest}{end}</body>"), set()) == "The news of today"
+    assert main_text(Page(f"<body>{start}<p>{'news ' * 60}</p>{rest}{end}</body>"), set()) == ("news " * 60).strip()
+    assert main_text(Page(f"<body><p>The news of today</p>{rest}</body>"), set()) == "The news of today"
