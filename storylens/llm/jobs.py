@@ -82,7 +82,8 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 
     The edited text ends with the start of the next document (by falling id)
     instead of its own last third. ``near_edited`` and ``near_next`` tell how
-    alike the fingerprints are; ``class_id`` joins near copies.
+    alike the fingerprints are; ``class_id`` joins texts that seem to share at
+    least 80 % of their terms.
     """
     docs = load(spark, tables, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
     rows = with_next_first(docs, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -119,7 +120,7 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     found = rows.mapInArrow(run, "doc_id long, n_chars long, edited binary, fingerprint string, edited_fingerprint string, "
                                  "near_edited double, near_next double")
     found = saved(found.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256"), "fingerprints")
-    return found.join(simhash.near_copies(found), "doc_id")
+    return found.join(simhash.near_copies(found, simhash.ALIKE_RADIUS, simhash.ALIKE_BLOCKS), "doc_id")
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
