@@ -11,7 +11,9 @@ Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storylens.llm.tables import saved
@@ -21,16 +23,28 @@ from storylens.llm.tables import saved
 BROADCAST_SHINGLES = 2_000_000
 
 
-def shingles(table: DataFrame, name: str, words: int) -> DataFrame:
-    """``name, shingle``: hashes of all runs of ``words`` words of every text.
+def word_lists(table: DataFrame, name: str) -> DataFrame:
+    """``name, words`` of every text that has words.
 
-    Letters and digits make words, and their case does not count. A shorter
-    text is one run; a text without words has none."""
+    Letters and digits make words, and their case does not count."""
     found = F.filter(F.split(F.lower(F.col("text").cast("string")), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    split = table.select(F.col(name).cast("long"), found.alias("words")).where(F.col(name).isNotNull() & (F.size("words") > 0))
-    runs = F.transform("words", lambda w, i: F.xxhash64(w, *(F.get("words", i + k) for k in range(1, words))))
-    full = F.slice(runs, 1, F.greatest(F.size("words") - (words - 1), F.lit(1)))
-    return split.select(name, F.explode(full).alias("shingle"))
+    return table.select(F.col(name).cast("long"), found.alias("words")).where(F.col(name).isNotNull() & (F.size("words") > 0))
+
+
+def shingles(table: DataFrame, name: str, words: int, shorter: Sequence[int] = ()) -> DataFrame:
+    """``name, shingle``: hashes of all runs of ``words`` words of every text,
+    and of all runs of the lengths in ``shorter``.
+
+    A text of fewer than ``words`` words is one run; a text without words has
+    none."""
+    def runs(n: int, least: int) -> Column:
+        found = F.transform("words", lambda w, i: F.xxhash64(w, *(F.get("words", i + k) for k in range(1, n))))
+        return F.slice(found, 1, F.greatest(F.size("words") - (n - 1), F.lit(least)))
+
+    full = runs(words, 1)
+    if shorter:
+        full = F.concat(full, *(runs(n, 0) for n in shorter))
+    return word_lists(table, name).select(name, F.explode(full).alias("shingle"))
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -39,8 +53,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, words: int = 5,
     ``n_found`` of the item's ``n_shingles`` distinct shingles occur in the
     document. Null and blank texts, on either side, contain nothing and are
     contained in nothing. Rows without an id are ignored; repeated ids count
-    as one document or item with all their texts' shingles.
+    as one document or item with all their texts' shingles. An item of fewer
+    than ``words`` words is looked for as a whole.
     """
+    length = F.size("words")
+    shorter = [n for n, in word_lists(benchmark, "item_id").where(length < words).select(length).distinct().collect()]
     items = shingles(benchmark, "item_id", words)
     sizes = items.groupBy("item_id").agg(F.array_sort(F.collect_set("shingle")).alias("all")).withColumn("n_shingles", F.size("all"))
     # size partition: how many shingles a contained item of this size can miss
@@ -50,7 +67,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, words: int = 5,
 
     wanted = items.select("shingle").distinct()
     wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_SHINGLES else wanted
-    held = saved(shingles(docs, "doc_id", words).join(wanted, "shingle", "left_semi").distinct(), "held")
+    held = saved(shingles(docs, "doc_id", words, shorter).join(wanted, "shingle", "left_semi").distinct(), "held")
 
     candidates = held.join(items.where("is_min"), "shingle").select("doc_id", "item_id").distinct()
     counted = (held.join(items, "shingle").join(candidates, ["doc_id", "item_id"], "left_semi")
