@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylens.llm import decontamination, jaccard_join, language_id, mixing, quality, simhash, site_style, substring_dedup, token_files, warc
+from storylens.llm import decontamination, jaccard_join, language_id, mixing, quality, simhash, site_style, substring_dedup, token_files, warc, whitening
 from storylens.llm.ordering import with_next_first
 from storylens.llm.tables import load, saved
 from storylens.llm.words import Words, buffers, slices
@@ -132,3 +132,31 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """List the benchmark items that documents contain."""
     return decontamination.find_benchmark_items(load(spark, tables, "documents"), load(spark, tables, "benchmark"))
+
+
+#: Steps per unit, and the offset, of embedding entries before whitening.
+STEPS, OFFSET = 64, 1_000_000
+
+
+def whitened_embeddings(spark: SparkSession, tables: str, components: int = 32) -> DataFrame:
+    """Whiten all usable embeddings and report each row's components.
+
+    Entries are first rounded down to whole steps. ``deviation`` is the row's
+    exact squared distance from the mean, times the squared number of vectors
+    (null beyond 64 bits); ``identity_error`` is measured on the result.
+    """
+    rows = load(spark, tables, "embeddings").where(whitening.usable("embedding"))
+    steps = F.transform("embedding", lambda c: F.floor(STEPS * c.cast("double")) + OFFSET)
+    rows = saved(rows.select("vec_id", steps.alias("steps")), "embedding-steps")
+    model = whitening.fit_whitening(rows, "steps", components)
+    whitened = saved(whitening.whiten(rows, model, "steps"), "whitened")
+    error = whitening.identity_error(whitened, "whitened")
+
+    far = F.aggregate(
+        F.zip_with("steps", F.lit([int(total) for total in model.sums]).cast("array<bigint>"),
+                   lambda x, total: (model.count * x - total).cast("decimal(19,0)")),
+        F.lit(0).cast("decimal(38,0)"), lambda all_, d: (all_ + d * d).cast("decimal(38,0)"))
+    explained = F.lit([float(v) / model.total_variance for v in model.variances]).cast("array<double>")
+    return whitened.select("vec_id", far.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, "at").alias("explained"), F.lit(error).alias("identity_error"))

@@ -18,7 +18,6 @@ SLICE_BYTES = 1 << 20
 
 _U = np.uint64
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F   # any odd numbers do
-_powers: dict[int, np.ndarray] = {}
 
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
@@ -39,22 +38,22 @@ _LOWER_BYTES = _BYTES.copy()
 _LOWER_BYTES[65:91] = _BYTES[97:123]
 
 
-def _table(base: int, n: int) -> np.ndarray:
+def _powers(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2^64."""
-    have = _powers.get(base)
-    if have is None or len(have) < n:
-        grown = np.full(n + n // 4, base & (2**64 - 1), dtype=np.uint64)
-        grown[0] = 1
-        have = _powers[base] = np.cumprod(grown)
-    return have[:n]
+    steps = np.full(min(n, 4096), base & (2**64 - 1), dtype=np.uint64)
+    steps[:1] = 1
+    low = np.cumprod(steps)
+    if n <= 4096:
+        return low
+    return np.multiply.outer(_powers(pow(base, 4096, 2**64), -(-n // 4096)), low).ravel()[:n]
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Polynomial hash of ``values[start:end]`` for every span at once."""
     total = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * _table(base, len(values)), out=total[1:])
+    np.cumsum(values * _powers(base, len(values)), out=total[1:])
     inverse = pow(base, -1, 2**64)
-    return mix((total[ends] - total[starts]) * _table(inverse, len(values) + 1)[starts])
+    return mix((total[ends] - total[starts]) * _powers(inverse, len(values) + 1)[starts])
 
 
 class Words:
