@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storylens.llm import decontamination, jaccard_join, language_id, mixing, quality, simhash, site_style, substring_dedup, token_files, warc, whitening
+from storylens.llm import decontamination, jaccard_join, language_id, mixing, outliers, quality, simhash, site_style, substring_dedup, token_files, warc, whitening
 from storylens.llm.ordering import with_next_first
 from storylens.llm.tables import load, saved
 from storylens.llm.words import Words, buffers, slices
@@ -160,3 +160,9 @@ def whitened_embeddings(spark: SparkSession, tables: str, components: int = 32)
     return whitened.select("vec_id", far.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, "at").alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def document_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """Judge every document by its statistics among others of its kind."""
+    judged = outliers.judge_documents(load(spark, tables, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
