@@ -20,10 +20,12 @@ def parse(text: Column) -> Column:
 
     The parser stops after the first value, so the text is parsed as the first
     of two array members: whatever follows the value then breaks the array or
-    moves its last member.
+    moves its last member. That member is a digest of the text, which the text
+    cannot hold itself.
     """
-    framed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))))
-    whole = F.filter(framed, lambda v: (F.try_variant_get(v, "$[1]", "string") == "end") & F.variant_get(v, "$[2]", "variant").isNull())
+    end = F.md5(text.cast("binary"))
+    framed = F.array(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]'))))
+    whole = F.filter(framed, lambda v: (F.try_variant_get(v, "$[1]", "string") == end) & F.variant_get(v, "$[2]", "variant").isNull())
     return F.get(F.transform(whole, lambda v: F.variant_get(v, "$[0]", "variant")), F.lit(0))
 
 

@@ -78,14 +78,19 @@ def canonical_url(url: Column) -> Column:
     Scheme and host are lower-cased, 'http' becomes 'https', everything
     from the first '?' or '#' is removed, then one trailing '/'.
     """
-    no_query = F.regexp_replace(url, r"[?#].*$", "")
-    parts = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/]*)(.*)$"
+    no_query = F.regexp_replace(url, r"(?s)[?#].*\z", "")
+    parts = r"(?s)^([A-Za-z][A-Za-z0-9+.\-]*)://([^/]*)(.*)\z"
     scheme = F.lower(F.regexp_extract(no_query, parts, 1))
     scheme = F.when(scheme == "http", F.lit("https")).otherwise(scheme)
     host = F.lower(F.regexp_extract(no_query, parts, 2))
     rest = F.regexp_extract(no_query, parts, 3)
     rebuilt = F.when(no_query.rlike(parts), F.concat(scheme, F.lit("://"), host, rest)).otherwise(no_query)
-    return F.regexp_replace(rebuilt, r"/$", "")
+    return F.regexp_replace(rebuilt, r"/\z", "")
+
+
+def epoch_timestamp(seconds: Column) -> Column:
+    """Timestamp of epoch seconds; null outside the years 1 to 9999."""
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799), F.timestamp_seconds(seconds))
 
 
 def utc_date(ts: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylens.functions.text import strip_unicode
-from storylens.sources.workspace import ensure_checkpoint_dir, new_folder
+from storylens.sources.workspace import ensure_checkpoint_dir, new_folder, stored
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +88,7 @@ def train_stance_classifier(stories: DataFrame, consensus: DataFrame,
     Returns the fitted model and ``id, predicted_label, probability`` with
     the probability of the predicted label (at least 0.5).
     """
-    texts = story_texts(stories)
+    texts = stored(story_texts(stories), "story-texts")
     decided = consensus.filter(F.col("consensus_label").isin("optimistic", "pessimistic"))
     ensure_checkpoint_dir(stories.sparkSession)
     # the training rows are read by several fitting passes: cut the lineage once

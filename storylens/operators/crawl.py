@@ -20,10 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storylens.functions import json as J
 from storylens.functions.html import main_text
-from storylens.functions.text import canonical_url, url_host, utc_date, utc_iso_text
+from storylens.functions.text import canonical_url, epoch_timestamp, url_host, utc_date, utc_iso_text
 from storylens.operators.observe import observe_counts
 from storylens.operators.stories import link_stories, with_text
+from storylens.sources.landed import parse_item_lines
 from storylens.sources.tables import ITEM_COLUMNS, ITEM_FIELDS, spread_for_cpu
 
 # Above this many ids the id list is joined by shuffle instead of being
@@ -177,7 +179,13 @@ def fetch_pages(stories: DataFrame, pages: DataFrame, max_urls: int | None = Non
     if max_urls is not None and max_urls <= BROADCAST_MAX_IDS:
         wanted = F.broadcast(wanted)
     latest = latest_pages(pages.join(wanted, "url", "left_semi"))
-    j = stories.join(latest.withColumn("_found", F.lit(True)), "url", "left")
+    return _with_pages(stories, latest, "url")
+
+
+def _with_pages(stories: DataFrame, pages: DataFrame, *key: str) -> DataFrame:
+    """Stories with ``html`` or the reason why there is none, from one page
+    fetch per key."""
+    j = stories.join(pages.withColumn("_found", F.lit(True)), list(key), "left")
     error = F.when(F.col("_found").isNull(), F.lit("no page fetched for this url")).otherwise(
         _failure(F.col("http_status"), F.col("html"), F.col("fetch_error")))
     return j.select(*stories.columns, F.when(error.isNull(), F.col("html")).alias("html"),
@@ -273,6 +281,44 @@ def collect_articles(ids: DataFrame, items: DataFrame, pages: DataFrame, run_tim
     return done.select(*ITEM_COLUMNS)
 
 
+# -------------------------------------------------------- recorded runs
+
+def accepted_json(requests: DataFrame, attempts: int = 3) -> DataFrame:
+    """The JSON text that a client with retries gets: ``run_id, url, body``.
+
+    Per run and URL, the first of the first ``attempts`` replies that has a
+    2xx status and a JSON text counts; later ones were never asked for. A URL
+    that keeps failing has no row.
+    """
+    json = F.col("body").rlike(r"^[ \t\n\r]*null[ \t\n\r]*\z") | J.parse(F.col("body")).isNotNull()
+    usable = requests.filter((F.col("attempt") <= attempts) & F.col("http_status").between(200, 299)).filter(json)
+    return usable.groupBy("run_id", "url").agg(F.min_by("body", "attempt").alias("body"))
+
+
+def collect_recorded(requests: DataFrame, api: str, run_time: dt.datetime, n: int = 1000, attempts: int = 3,
+                     feed: str = "top", max_chars: int = 100_000) -> DataFrame:
+    """Repeat collection runs from their recorded traffic.
+
+    ``requests`` has one row per request: ``run_id, url, attempt, http_status,
+    body, error``. Each run reads its ranked feed below ``api``, takes the
+    first ``n`` ids and resolves them, both with retries; the page of every
+    link story is asked for once, whatever comes back. Returns ``run_id, rank``
+    and the item fields, one row per feed position with text. A run whose feed
+    never comes has no rows.
+    """
+    known = accepted_json(requests.filter(F.startswith("url", F.lit(f"{api}/"))), attempts)
+    ids = (known.filter(F.col("url") == f"{api}/{feed}stories.json")
+           .select("run_id", F.posexplode(F.from_json("body", "array<bigint>")).alias("pos", "item_id"))
+           .filter(F.col("pos") < n)
+           .select("run_id", (F.col("pos") + 1).alias("rank"), F.concat(F.lit(f"{api}/item/"), "item_id", F.lit(".json")).alias("url")))
+    items = parse_item_lines(ids.join(known, ["run_id", "url"]).select("run_id", "rank", "body"), "body")
+    stories = link_stories(items).drop("valid", "text", "text_length", "scraped_at", "scrape_error")
+    first = requests.filter(F.col("attempt") == 1).select(
+        "run_id", "url", "http_status", F.col("body").alias("html"), F.col("error").alias("fetch_error"))
+    done = finalize_text(_with_pages(stories, first, "run_id", "url"), run_time, max_chars)
+    return with_text(done).select("run_id", "rank", *ITEM_COLUMNS)
+
+
 # -------------------------------------------------------------- hosts
 
 def fetch_failures_by_host(pages: DataFrame) -> DataFrame:
@@ -310,7 +356,7 @@ def duplicate_story_urls(items: DataFrame) -> DataFrame:
 def distinct_authors_by_day(items: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per UTC day: estimated distinct story authors (HyperLogLog++)."""
     return (items.filter((F.col("type") == "story") & F.col("by").isNotNull() & F.col("time").isNotNull())
-            .groupBy(utc_date(F.timestamp_seconds("time")).alias("day"))
+            .groupBy(utc_date(epoch_timestamp(F.col("time"))).alias("day"))
             .agg(F.approx_count_distinct("by", rsd).alias("authors_estimate")))
 
 

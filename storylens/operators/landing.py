@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storylens.functions.text import epoch_timestamp, utc_date
 from storylens.sources.landed import parse_item_lines
 from storylens.sources.tables import ITEM_COLUMNS
 
@@ -25,7 +26,7 @@ def current_stories(items: DataFrame) -> DataFrame:
     newest = (items.filter(F.col("valid") & F.col("id").isNotNull()).groupBy("id")
               .agg(F.max_by(F.struct(*[c for c in ITEM_COLUMNS if c != "id"]), age).alias("story"),
                    F.count(F.lit(1)).alias("landings")))
-    day = F.date_from_unix_date(F.floor(F.col("time") / 86_400).cast("int"))
+    day = utc_date(epoch_timestamp(F.col("time")))
     return newest.select("id", "story.*", "landings").select(*ITEM_COLUMNS, day.alias("day"), "landings")
 
 

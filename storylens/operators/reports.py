@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storylens.functions.numbers import exact_sum
 from storylens.functions.text import has_visible_char, is_blank, url_host, utc_date
 
 DECIDED_LABELS = ("optimistic", "pessimistic")
@@ -30,7 +31,7 @@ def sentiment_report(classified: DataFrame) -> DataFrame:
                  F.avg("sentiment_score").alias("avg_confidence"),
                  F.avg("score").alias("avg_hn_score"),
                  F.avg("descendants").alias("avg_comments"),
-                 F.sum("score").alias("total_hn_score")))
+                 exact_sum("score").try_cast("bigint").alias("total_hn_score")))
 
 
 def sentiment_distribution(classified: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def author_summary(classified: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("articles"),
                  _label_count("optimistic").alias("optimistic"),
                  _label_count("pessimistic").alias("pessimistic"),
-                 F.coalesce(F.sum("score"), F.lit(0).cast("bigint")).alias("total_upvotes")))
+                 F.coalesce(exact_sum("score"), F.lit(0)).try_cast("bigint").alias("total_upvotes")))
 
 
 def landing_quality_report(items: DataFrame, min_chars: int = 100) -> DataFrame:

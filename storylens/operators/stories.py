@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storylens.functions.text import epoch_timestamp
 from storylens.sources.tables import ITEM_COLUMNS, STORY_COLUMNS
 
 
@@ -30,12 +31,12 @@ def classifiable_stories(items: DataFrame, min_chars: int = 100) -> DataFrame:
 
 def normalize_stories(items: DataFrame) -> DataFrame:
     """The nine-column story shape: ``by`` becomes ``author``, epoch-second
-    ``time`` becomes timestamp ``date_published``, a null ``kids`` becomes
-    the empty array."""
+    ``time`` becomes timestamp ``date_published`` (null where it names no
+    date), a null ``kids`` becomes the empty array."""
     return items.select(
         "id",
         F.col("by").alias("author"),
-        F.timestamp_seconds("time").alias("date_published"),
+        epoch_timestamp(F.col("time")).alias("date_published"),
         "title", "url", "text", "score", "descendants",
         F.coalesce("kids", F.array().cast("array<bigint>")).alias("kids"),
     ).select(*STORY_COLUMNS)

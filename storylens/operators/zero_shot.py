@@ -1,104 +1,111 @@
-"""Zero-shot stance scoring with a natural-language-inference model on the
-executors.
+"""Zero-shot stance scoring with a language-inference model on the executors.
 
 The model judges, for each candidate label, whether the text entails the
-hypothesis "This example is {label}."; in single-label mode the labels'
-entailment logits are turned into probabilities with a softmax across the
-labels, so the scores sum to 1. Texts longer than the model's window are
-scored window by window over the whole text and the windows' label
-probabilities are averaged, weighted by window length, so no part of a
-text is ignored.
-
-The model is an exported ONNX file run with ``onnxruntime`` and a
-``tokenizers`` tokenizer file; both are loaded once per task by
-``nli_scorer_factory`` and the factory plugs into
-``classify.score_labels_with``.
+hypothesis "This example is {label}."; a softmax over the labels' entailment
+values turns them into scores that sum to 1. A text longer than the model's
+input is scored in windows that cover all of it, and the windows' scores are
+averaged by their length.
+
+The model is an ONNX file with a ``tokenizers`` file in JSON, both stored in a
+table row. They are sent to every executor once and loaded once per task; the
+factory plugs into ``classify.score_labels_with``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 HYPOTHESIS = "This example is {}."
-
-
-def softmax(x: np.ndarray, axis: int = -1) -> np.ndarray:
-    z = x - x.max(axis=axis, keepdims=True)
-    e = np.exp(z)
-    return e / e.sum(axis=axis, keepdims=True)
-
-
-def windows(ids: Sequence[int], size: int) -> list[list[int]]:
-    """Consecutive token windows covering all of ``ids``."""
-    if not ids:
-        return [[]]
-    return [list(ids[i:i + size]) for i in range(0, len(ids), size)]
-
-
-def nli_scorer_factory(model_path: str, tokenizer_path: str, entailment_index: int = 2,
-                       max_tokens: int = 1024, hypothesis: str = HYPOTHESIS, batch_size: int = 16,
-                       session_factory: Callable | None = None,
-                       tokenizer_factory: Callable | None = None) -> Callable[[], Callable]:
-    """A factory of ``score(texts, labels) -> [(labels, scores)]``.
-
-    ``entailment_index`` is the entailment position in the model's output
-    logits; ``batch_size`` is the number of sequences per model call. The
-    session and tokenizer loaders can be replaced (for tests or other
-    runtimes); by default they are ``onnxruntime.InferenceSession`` and
-    ``tokenizers.Tokenizer.from_file``.
-    """
-    def factory():
-        if session_factory is None:
-            import onnxruntime
-            session = onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"])
-        else:
-            session = session_factory(model_path)
-        if tokenizer_factory is None:
-            from tokenizers import Tokenizer
-            tok = Tokenizer.from_file(tokenizer_path)
-        else:
-            tok = tokenizer_factory(tokenizer_path)
-
-        pad = tok.token_to_id("<pad>")
-        pad = 0 if pad is None else pad
-
-        def run(pairs: list[list[int]]) -> np.ndarray:
-            """Entailment logits of token-id sequences, ``batch_size`` at a time."""
-            out = []
-            for start in range(0, len(pairs), batch_size):
-                chunk = pairs[start:start + batch_size]
-                width = max(len(p) for p in chunk)
-                input_ids = np.full((len(chunk), width), pad, dtype=np.int64)
-                mask = np.zeros((len(chunk), width), dtype=np.int64)
-                for r, p in enumerate(chunk):
-                    input_ids[r, :len(p)] = p
-                    mask[r, :len(p)] = 1
-                logits = session.run(None, {"input_ids": input_ids, "attention_mask": mask})[0]
-                out.append(np.asarray(logits, dtype=np.float64)[:, entailment_index])
-            return np.concatenate(out) if out else np.zeros(0)
-
-        def score(texts, labels):
-            hyps = [hypothesis.format(lab) for lab in labels]
-            longest = max(len(tok.encode(h, add_special_tokens=False).ids) for h in hyps)
-            room = max(1, max_tokens - longest - 4)
-            # every (text, window, label) pair of the batch goes to the model
-            # in fixed-size calls; windows are then combined per text
-            pairs, owners = [], []
-            for t, text in enumerate(texts):
-                ids = tok.encode(text, add_special_tokens=False).ids
-                for win in windows(ids, room):
-                    premise = tok.decode(win)
-                    owners.append((t, max(1, len(win))))
-                    pairs.extend(tok.encode(premise, h).ids for h in hyps)
-            logits = run(pairs).reshape(len(owners), len(labels)) if owners else np.zeros((0, len(labels)))
-            total = np.zeros((len(texts), len(labels)))
-            weight = np.zeros(len(texts))
-            for row, (t, w) in enumerate(owners):
-                total[t] += softmax(logits[row]) * w
-                weight[t] += w
-            return [(list(labels), [float(x) for x in total[t] / weight[t]]) for t in range(len(texts))]
-
-        return score
-    return factory
+ENTAILMENT = 2
+#: Tokens of one model call, padding included, and texts prepared at a time.
+CALL_TOKENS, TEXTS = 1 << 14, 64
+#: Largest model that is sent to the executors this way.
+MAX_MODEL_BYTES = 1 << 31
+
+
+@dataclass(frozen=True)
+class Model:
+    """An ONNX network, its tokenizer and the most tokens it takes."""
+    network: bytes
+    tokenizer: str
+    max_length: int
+
+
+def load_model(models: DataFrame, name: str) -> Model:
+    """The model of that name from a table ``name, model, tokenizer, max_length``."""
+    named = models.where(F.col("name") == name)
+    size = named.agg(F.max(F.octet_length("model"))).first()[0]
+    if size is None:
+        raise ValueError(f"there is no model {name}")
+    if size > MAX_MODEL_BYTES:
+        raise ValueError(f"{name} has {size} bytes; install it on the executors instead")
+    row = named.select("model", "tokenizer", "max_length").first()
+    return Model(bytes(row.model), row.tokenizer, row.max_length)
+
+
+class Scorer:
+    """Scores texts against labels with a model loaded into this process."""
+
+    def __init__(self, model: Model, hypothesis: str = HYPOTHESIS):
+        import onnxruntime
+        from tokenizers import Tokenizer
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = options.inter_op_num_threads = 1       # Spark runs one task per core
+        self.session = onnxruntime.InferenceSession(model.network, options, providers=["CPUExecutionProvider"])
+        self.tokenizer = Tokenizer.from_str(model.tokenizer)
+        self.start, self.stop, self.pad = (self.tokenizer.token_to_id(token) for token in ("[CLS]", "[SEP]", "[PAD]"))
+        self.max_length, self.hypothesis = model.max_length, hypothesis
+
+    def ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def entailment(self, inputs: list[list[int]]) -> np.ndarray:
+        """The entailment value of every input, computed in batches of like length."""
+        found = np.empty(len(inputs))
+        order = sorted(range(len(inputs)), key=lambda i: len(inputs[i]))
+        while order:
+            width = len(inputs[order[-1]])
+            batch = order[-max(1, CALL_TOKENS // width):]
+            del order[-len(batch):]
+            ids = np.full((len(batch), width), self.pad, np.int64)
+            mask = np.zeros((len(batch), width), np.int64)
+            for row, i in enumerate(batch):
+                ids[row, :len(inputs[i])] = inputs[i]
+                mask[row, :len(inputs[i])] = 1
+            found[batch] = self.session.run(["logits"], {"input_ids": ids, "attention_mask": mask})[0][:, ENTAILMENT]
+        return found
+
+    def __call__(self, texts: Sequence[str], labels: Sequence[str]) -> list[tuple[list[str], list[float]]]:
+        return [scored for at in range(0, len(texts), TEXTS) for scored in self.score(texts[at:at + TEXTS], labels)]
+
+    def score(self, texts: Sequence[str], labels: Sequence[str]) -> list[tuple[list[str], list[float]]]:
+        claims = [self.ids(self.hypothesis.format(label)) for label in labels]
+        room = self.max_length - max(map(len, claims)) - 3
+        if room < 1:
+            raise ValueError("the labels leave no room for a text")
+        inputs, owners = [], []
+        for owner, text in enumerate(texts):
+            ids = self.ids(text)
+            for at in range(0, max(1, len(ids)), room):
+                window = ids[at:at + room]
+                owners.append((owner, max(1, len(window))))
+                inputs += [[self.start, *window, self.stop, *claim, self.stop] for claim in claims]
+        values = self.entailment(inputs).reshape(len(owners), len(labels))
+        odds = np.exp(values - values.max(axis=1, keepdims=True))
+        owner, length = np.array(owners).T
+        total = np.zeros((len(texts), len(labels)))
+        np.add.at(total, owner, odds / odds.sum(axis=1, keepdims=True) * length[:, None])
+        scores = total / np.bincount(owner, length, len(texts))[:, None]
+        return [(list(labels), row) for row in scores.tolist()]
+
+
+def model_scorer(models: DataFrame, name: str) -> Callable[[], Scorer]:
+    """A scorer factory for ``score_labels_with``, with a model from a table."""
+    shared = models.sparkSession.sparkContext.broadcast(load_model(models, name))
+    return lambda: Scorer(shared.value)

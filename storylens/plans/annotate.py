@@ -1,14 +1,18 @@
-"""Jobs over human stance annotations."""
+"""Jobs over human stance annotations and learned stance models."""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storylens.operators import annotations as A
+from storylens.operators import classify as C
+from storylens.operators.zero_shot import model_scorer
 from storylens.plans import batch
 from storylens.sources.tables import load
+from storylens.sources.workspace import stored
 
 log = logging.getLogger(__name__)
 
@@ -27,14 +31,33 @@ def train_stance_classifier(spark: SparkSession, root: str) -> DataFrame:
     held-out agreement."""
     consensus = annotation_consensus(spark, root)
     _, predictions = A.train_stance_classifier(batch.classifiable(spark, root), consensus)
+    predictions = stored(predictions, "stance-predictions")
     for row in A.heldout_agreement(predictions, consensus).collect():
         log.info("held-out agreement: %s", row.asDict())
     return predictions
 
 
+def zero_shot_stance(spark: SparkSession, root: str, model: str = "stance-nli-small") -> DataFrame:
+    """Score the whole text of every classifiable story with the zero-shot
+    model of that name from the table ``nli_models``.
+
+    One row per story id, with its latest landed text: the scores of both
+    stances (``optimism``, ``pessimism``), the label and score that
+    classification gives them, and an ``error`` for a text that failed.
+    """
+    texts = A.story_texts(batch.classifiable(spark, root))
+    # by size alone these few megabytes would go to one task; the model needs every core
+    spread = texts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "id")
+    scored = C.score_labels_with(spread, model_scorer(load(spark, root, "nli_models"), model))
+    label, score = C.stance_of(F.col("text"), F.col("labels"), F.col("scores"))
+    return scored.select("id", F.col("scores")[0].alias("optimism"), F.col("scores")[1].alias("pessimism"),
+                         label.alias("sentiment_label"), score.alias("sentiment_score"), "error")
+
+
 # The jobs this module offers, by name.
 JOBS = (
     "annotation_consensus",
     "scorer_annotation_agreement",
     "train_stance_classifier",
+    "zero_shot_stance",
 )

@@ -267,7 +267,7 @@ def publish_articles(spark: SparkSession, root: str, store: str | None = None,
     store first filled from the published cells."""
     store = store or new_folder(spark, "articles-store")
     new = _published_article_rows(S.unique_by_url(S.daily_articles(classified(spark, root), ordered=False)))
-    seed = _published_article_rows(published_articles(spark, root))
+    seed = _published_article_rows(S.unique_by_url(published_articles(spark, root)))
     return ST.publish(new, store, "url", mode=mode, seed=seed)
 
 
@@ -285,7 +285,7 @@ def batch_serving_refresh(spark: SparkSession, root: str, folder: str | None = N
     metrics_seed = ST.day_text(published_metrics(spark, root))
     metrics = ST.publish(ST.day_text(R.daily_metrics(saved, ordered=False)),
                          f"{folder}/daily_metrics", "day", seed=metrics_seed)
-    articles_seed = _published_article_rows(published_articles(spark, root))
+    articles_seed = _published_article_rows(S.unique_by_url(published_articles(spark, root)))
     articles = ST.publish(_published_article_rows(S.unique_by_url(S.daily_articles(saved, ordered=False))),
                           f"{folder}/articles", "url", seed=articles_seed)
     (X.rows_to_cells(metrics, "day", "metrics", EXPORT_VERSION, binary_cols=["article_count"])

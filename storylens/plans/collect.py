@@ -14,6 +14,7 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storylens.operators import crawl as K
 from storylens.operators import stories as P
@@ -26,6 +27,7 @@ log = logging.getLogger(__name__)
 
 FEED = "top"
 FEED_DEPTH = 1000
+API = "https://api.storyfeed.example/v0"        # of the recorded runs
 RUN_TIME = dt.datetime(2026, 1, 5, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
@@ -77,6 +79,16 @@ def collect_articles(spark: SparkSession, root: str, landing: str | None = None)
     return read_items_dir(spark, folder).select(*ITEM_COLUMNS)
 
 
+def live_collection(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
+    """Repeat the recorded live runs: read each feed and its items with retries,
+    every page once, and land the articles as JSON Lines, a folder per run.
+    Returns the landed rows with their ``run_id``."""
+    rows = K.collect_recorded(load(spark, root, "recorded_replies"), API, RUN_TIME, FEED_DEPTH)
+    folder = land(rows, landing or new_folder(spark, "live-landing"), by="run_id")
+    run = F.regexp_extract("file_name", "/run_id=([0-9-]+)/", 1).cast("bigint")
+    return read_items_dir(spark, folder).select(run.alias("run_id"), *ITEM_COLUMNS)
+
+
 def write_items(spark: SparkSession, root: str, landing: str | None = None) -> DataFrame:
     """Land the collected rows and read them back with the item schema."""
     return collect_articles(spark, root, landing)
@@ -157,6 +169,7 @@ JOBS = (
     "with_text",
     "collect_articles",
     "write_items",
+    "live_collection",
     "feed_rank_history",
     "feed_churn",
     "latest_item_counts",

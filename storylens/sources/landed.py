@@ -84,17 +84,18 @@ def read_items_dir(spark: SparkSession, path: str, exact_line_numbers: bool = Tr
     return read_items(read_landed_lines(spark, path, exact_line_numbers))
 
 
-def write_items(items: DataFrame, root: str, records_per_file: int = 100) -> str:
+def write_items(items: DataFrame, root: str, records_per_file: int = 100, by: str | None = None) -> str:
     """Land items as UTF-8 JSON Lines, at most ``records_per_file`` per file.
 
     Every run writes to its own new folder under ``root`` (named by a
     fresh id), so a rerun never overwrites an earlier run's files. Text is
-    written unescaped; null fields are written as absent members. Returns
-    the folder written.
+    written unescaped; null fields are written as absent members. With
+    ``by``, each value of that column gets a folder of its own, such as
+    ``run_id=7``. Returns the folder written.
     """
     out = f"{root.rstrip('/')}/run-{uuid.uuid4().hex}"
-    (items.select(*ITEM_COLUMNS)
-     .write.mode("errorifexists")
+    (items.select(*[by] if by else [], *ITEM_COLUMNS)
+     .write.partitionBy(*[by] if by else []).mode("errorifexists")
      .option("maxRecordsPerFile", records_per_file)
      .option("encoding", "UTF-8")
      .option("ignoreNullFields", "true")

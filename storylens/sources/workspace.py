@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _context(spark: SparkSession):
@@ -47,3 +47,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder path for one run of a job."""
     return f"{shared_root(spark)}/storylens/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a fresh folder and read it back, so
+    that several readers don't compute it several times."""
+    path = new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from storylens.functions.numbers import exact_sum
 from storylens.functions.text import utc_date
 from storylens.sources import store as ST
 from storylens.streaming.events import accepted
@@ -25,13 +26,15 @@ from storylens.streaming.events import accepted
 def running_daily_metrics(parsed: DataFrame) -> DataFrame:
     """Per day: accepted messages, exact upvote and comment sums and means.
 
-    Every accepted message counts, repeats included, whatever its day's age.
+    Every accepted message counts, repeats included, whatever its day's age. A
+    sum beyond 64 bits is null; its mean is still there.
     """
     return (accepted(parsed).groupBy("day")
             .agg(F.count(F.lit(1)).alias("event_count"),
-                 F.sum("upvotes").alias("upvotes_sum"),
-                 F.sum("comments").alias("comments_sum"))
-            .select("day", "event_count", "upvotes_sum", "comments_sum",
+                 exact_sum("upvotes").alias("upvotes_sum"),
+                 exact_sum("comments").alias("comments_sum"))
+            .select("day", "event_count", F.col("upvotes_sum").try_cast("bigint").alias("upvotes_sum"),
+                    F.col("comments_sum").try_cast("bigint").alias("comments_sum"),
                     (F.col("upvotes_sum") / F.col("event_count")).alias("avg_upvotes"),
                     (F.col("comments_sum") / F.col("event_count")).alias("avg_comments")))
 
@@ -50,7 +53,7 @@ def story_activity(parsed_with_key: DataFrame) -> DataFrame:
     message time."""
     return (with_story(parsed_with_key).groupBy("story_id")
             .agg(F.count(F.lit(1)).alias("messages"),
-                 F.sum("upvotes").alias("upvotes_sum"),
+                 exact_sum("upvotes").try_cast("bigint").alias("upvotes_sum"),
                  F.max("timestamp").alias("last_seen")))
 
 

@@ -1,83 +1,59 @@
-"""The zero-shot scorer's windowing and label softmax, with a made-up
-word-level tokenizer and a made-up model standing in for real weights."""
+"""The zero-shot model over whole texts, against single runs of the model."""
+
+import os
 
 import numpy as np
+import onnxruntime
+import pytest
+from tokenizers import Tokenizer
 
 from storylens.operators.classify import STANCE_LABELS, score_labels_with
-from storylens.operators.zero_shot import nli_scorer_factory, windows
-
-
-def make_fake_factory():
-    """Fake tokenizer (one id per word) and fake NLI model whose entailment
-    logit counts the words 'bright' (optimism) or 'grim' (pessimism) in
-    the premise; both are made up for the test."""
-    class Enc:
-        def __init__(self, ids):
-            self.ids = ids
-
-    class Tok:
-        def __init__(self):
-            self.vocab, self.words = {"<pad>": 0, "<sep>": 1}, ["<pad>", "<sep>"]
-
-        def _id(self, w):
-            if w not in self.vocab:
-                self.vocab[w] = len(self.words)
-                self.words.append(w)
-            return self.vocab[w]
-
-        def token_to_id(self, w):
-            return self.vocab.get(w)
-
-        def encode(self, text, pair=None, add_special_tokens=True):
-            ids = [self._id(w) for w in text.split()]
-            if pair is not None:
-                ids = ids + [1] + [self._id(w) for w in pair.split()]
-            return Enc(ids)
-
-        def decode(self, ids):
-            return " ".join(self.words[i] for i in ids)
-
-    class Session:
-        def __init__(self, tok):
-            self.tok = tok
-
-        def run(self, _, feeds):
-            out = []
-            for row in feeds["input_ids"]:
-                words = [self.tok.words[i] for i in row if i != 0]
-                sep = words.index("<sep>")
-                premise, hyp = words[:sep], " ".join(words[sep + 1:])
-                cue = "bright" if "optimism" in hyp else "grim"
-                out.append([0.0, 0.0, float(premise.count(cue))])
-            return [np.array(out)]
-
-    holder = {}
-
-    def tokenizer_factory(path):
-        return holder.setdefault("tok", Tok())
-
-    def session_factory(path):
-        return Session(holder.setdefault("tok", Tok()))
-
-    return nli_scorer_factory("model.onnx", "tokenizer.json", max_tokens=16,
-                              session_factory=session_factory, tokenizer_factory=tokenizer_factory)
-
-
-def test_windows_cover_everything():
-    assert windows(list(range(7)), 3) == [[0, 1, 2], [3, 4, 5], [6]]
-    assert windows([], 3) == [[]]
-
-
-def test_zero_shot_scores_whole_texts(spark):
-    long_grim = "bright " + "word " * 40 + "grim grim grim"
-    df = spark.createDataFrame([(1, "bright bright day"), (2, long_grim), (3, "nothing")], "id bigint, text string")
-    scored = score_labels_with(df, make_fake_factory())
-    got = {r.id: r.scores for r in scored.collect()}
-    # windows of two words: "bright bright" (entailment 2 vs 0) and "day"
-    # (0 vs 0), averaged by window length
-    sig2 = 1 / (1 + np.exp(-2.0))
-    assert abs(got[1][0] - (2 * sig2 + 0.5) / 3) < 1e-9
-    assert abs(sum(got[2]) - 1) < 1e-9 and got[3] == [0.5, 0.5]
-    assert got[2][1] > got[2][0]
-    labels = {r.id: r.labels for r in scored.collect()}
-    assert labels[1] == list(STANCE_LABELS)
+from storylens.operators.zero_shot import load_model, model_scorer
+from storylens.plans.annotate import zero_shot_stance
+from storylens.sources.tables import load
+
+
+@pytest.fixture(scope="module")
+def models(spark, data_dir):
+    return load(spark, os.path.join(data_dir, "sf0.001"), "nli_models")
+
+
+def one_by_one(model, text):
+    """Each window and label in a run of its own, without padding."""
+    tokenizer, session = Tokenizer.from_str(model.tokenizer), onnxruntime.InferenceSession(model.network)
+    special = lambda name: tokenizer.token_to_id(name)
+    encode = lambda words: tokenizer.encode(words, add_special_tokens=False).ids
+    claims = [encode(f"This example is {label}.") for label in STANCE_LABELS]
+    room, ids = model.max_length - max(map(len, claims)) - 3, encode(text)
+    total = np.zeros(len(claims))
+    for at in range(0, max(1, len(ids)), room):
+        values = []
+        for claim in claims:
+            row = np.array([[special("[CLS]"), *ids[at:at + room], special("[SEP]"), *claim, special("[SEP]")]])
+            values.append(session.run(None, {"input_ids": row, "attention_mask": np.ones_like(row)})[0][0, 2])
+        odds = np.exp(np.array(values, float) - max(values))
+        total += odds / odds.sum() * max(1, len(ids[at:at + room]))
+    return total / max(1, len(ids))
+
+
+def test_whole_texts_are_scored(spark, models):
+    model = load_model(models, "stance-nli-small")
+    texts = ["the model is good", "12 34", "and to la " * 900, "model " * 240, "of in de the system neural " * 50 + "good"]
+    rows = spark.createDataFrame([*enumerate(texts), (9, None), (10, " ")], "id long, text string")
+    found = {row.id: row for row in score_labels_with(rows, model_scorer(models, "stance-nli-small")).collect()}
+    for i, text in enumerate(texts):
+        assert np.allclose(found[i].scores, one_by_one(model, text), atol=1e-5)
+        assert found[i].labels == list(STANCE_LABELS) and abs(sum(found[i].scores) - 1) < 1e-9
+    assert found[9].scores is None and found[10].error == "blank text: not scored"
+
+
+def test_unknown_model(models):
+    with pytest.raises(ValueError, match="no model"):
+        load_model(models, "missing")
+
+
+def test_every_story_gets_a_stance(spark, data_dir):
+    rows = zero_shot_stance(spark, os.path.join(data_dir, "sf0.001")).collect()
+    assert len(rows) == len({row.id for row in rows}) > 0
+    assert all(row.error is None and abs(row.optimism + row.pessimism - 1) < 1e-9 for row in rows)
+    assert all(row.sentiment_label == ("optimistic" if row.optimism >= row.pessimism else "pessimistic") for row in rows)
