@@ -57,6 +57,19 @@ def test_matches_independent_parser_on_stored_pages(spark, data_dir):
     ("<article>&mdash;&rsquo;&eacute;&hellip;&#146;&copy</article>", "\u2014\u2019\u00e9\u2026\u2019\u00a9"),
     ("<article>a<article>b</article>c</article>d", "a\nb\nc"),
     ("<table><tr><td><p>a<td>b</table><p>c<p>d", "a\n\nc\n\nd"),
+    # an ignored tag leaves one text node, a comment makes two
+    ("<article>foo</span>bar</article>", "foobar"),
+    ("<article>a</>b</3>c</article>", "ab\nc"),
+    ("<article><textarea>x<b>y</b></textarea> z<title>q<i></title></article>", "x<b>y</b>\nz\nq<i>"),
+    # text directly in a table stands before it
+    ("<article>x<table>y<tr><td>z</td></tr>w</table></article>", "xyw\nz"),
+    # formatting goes on after its paragraph, so its end parts the text
+    ("<article><p><b>x</p>y</b>z</article>", "x\ny\nz"),
+    ("<article><ul><li>a<li>b<ul><li>c</ul>d</ul></article>", "a\nb\nc\nd"),
+    ("<article><a href=x>1<a href=y>2</a>3</article>", "1\n2\n3"),
+    # without a doctype a table stays in its paragraph
+    ("<p>1<table><tr><td><p>2</table>3<p>4", "123\n\n2\n\n4"),
+    ("<!doctype html><p>1<table><tr><td><p>2</table>3<p>4", "1\n\n2\n\n4"),
 ])
 def test_unusual_pages(html, expected):
     began = time.monotonic()
@@ -64,6 +77,13 @@ def test_unusual_pages(html, expected):
     assert time.monotonic() - began < 5
 
 
+@pytest.mark.parametrize("unit", ["<div>a", "<li><b>", "<p><button>a", "<table><tr><td>", "<font color=1>a<p>", "<object>x</b>", "<table>a"])
+def test_unclosed_tags_take_linear_time(unit):
+    began = time.monotonic()
+    page_text("<article>" + unit * 100_000)
+    assert time.monotonic() - began < 30
+
+
 def test_finalize_cuts_and_stamps(spark):
     emoji = "\U0001F600"
     long_text = emoji + "a" * 100_000
