@@ -12,6 +12,7 @@ requests to one host, and every failure stays on its row.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 
@@ -32,6 +33,9 @@ from storylens.sources.tables import ITEM_COLUMNS, ITEM_FIELDS, spread_for_cpu
 # broadcast; a feed cut to its first n positions never exceeds n rows.
 BROADCAST_MAX_IDS = 1_000_000
 
+# Parts into which the URLs of every host are cut to number them.
+URL_RANGES = 1024
+
 FETCHED_ITEM_COLUMNS = ["id", "type", "by", "time", "title", "url", "score", "descendants", "kids", "text"]
 
 
@@ -192,20 +196,65 @@ def _with_pages(stories: DataFrame, pages: DataFrame, *key: str) -> DataFrame:
                     error.alias("scrape_error"))
 
 
+def numbered_by_host(urls: DataFrame) -> DataFrame:
+    """Number the URLs of every host: adds ``number``, from 0, and ``of_host``,
+    how many there are. ``urls`` has different ``url`` texts and their ``host``.
+
+    Each host is cut into ranges of hashed URLs, which are counted and then
+    numbered by themselves, so a host may hold most of all URLs.
+    """
+    ranged = urls.withColumn("range", F.pmod(F.xxhash64("url"), F.lit(URL_RANGES)))
+    of_host = Window.partitionBy("host")
+    before = of_host.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("host", "range").agg(F.count(F.lit(1)).alias("n")).select(
+        "host", "range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"), F.sum("n").over(of_host).alias("of_host"))
+    within = F.row_number().over(Window.partitionBy("host", "range").orderBy("url")) - 1
+    return (ranged.withColumn("within", within).join(ranges, ["host", "range"])
+            .select(*urls.columns, (F.col("before") + F.col("within")).alias("number"), "of_host"))
+
+
+def crawl_schedule(stories: DataFrame, pause_ms: int = 500) -> DataFrame:
+    """When to request each linked page: ``url, host, start_ms`` after the start.
+
+    Requests to one host are ``pause_ms`` apart without gaps, and hosts do not
+    wait for each other, so no polite crawl ends sooner. URLs without a host
+    are left out. The same URLs always give the same plan.
+    """
+    urls = stories.select("url").distinct().withColumn("host", url_host(F.col("url"))).filter(F.col("host").isNotNull())
+    return numbered_by_host(urls).select("url", "host", (F.col("number") * pause_ms).cast("bigint").alias("start_ms"))
+
+
+def next_start(now: float, last: float, lane: int, lanes: int, delay: float) -> float:
+    """When the task of a host's lane may send its next request.
+
+    The tasks of a host take turns by the clock: time is cut into steps of
+    ``delay`` seconds, and every ``lanes``-th step belongs to a lane. So they
+    keep the pause between them without talking to each other.
+    """
+    if not delay:
+        return now
+    turn = math.ceil((now / delay - lane) / lanes)
+    while (start := (lane + turn * lanes) * delay) < now or start - last < delay * (lanes - 0.5):
+        turn += 1
+    return start
+
+
 PageFetcher = Callable[[str, float], tuple]
 
 
 def fetch_pages_live(stories: DataFrame, fetcher_factory: Callable[[], PageFetcher], timeout: float = 30.0,
                      delay: float = 0.5, partitions: int | None = None,
                      sleep: Callable[[float], None] = time.sleep,
-                     clock: Callable[[], float] = time.monotonic) -> DataFrame:
+                     clock: Callable[[], float] = time.time,
+                     lanes: int = 8, urls_per_lane: int = 1000) -> DataFrame:
     """Download the page of every distinct URL once, with no retry, and give
     it to each story that links to it.
 
-    URLs are partitioned by host so each host's requests run in one task,
-    which pauses at least ``delay`` seconds between two requests to the
-    same host. ``fetcher_factory()`` returns ``get(url, timeout) ->
-    (status, html)``; an exception or a non-2xx status becomes the row's
+    Requests to one host start at least ``delay`` seconds apart. A host with
+    many URLs is served by up to ``lanes`` tasks that take turns (the clocks of
+    the executors have to agree to a fraction of the delay), so slow replies
+    don't hold up the rest. ``fetcher_factory()`` returns ``get(url, timeout)
+    -> (status, html)``; an exception or a non-2xx status becomes the row's
     ``scrape_error``.
     """
     out_schema = T.StructType([
@@ -214,13 +263,15 @@ def fetch_pages_live(stories: DataFrame, fetcher_factory: Callable[[], PageFetch
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         get = fetcher_factory()
-        last: dict[str, float] = {}
+        last: dict[tuple, float] = {}
         for pdf in batches:
             html, err = [], []
-            for url, host in zip(pdf["_url"].tolist(), pdf["_host"].tolist()):
-                wait = last.get(host, -1e18) + delay - clock()
-                if wait > 0:
-                    sleep(wait)
+            for url, *turn in zip(*(pdf[c].tolist() for c in ("url", "host", "lane", "lanes"))):
+                now = clock()
+                start = next_start(now, last.get(tuple(turn), -math.inf), *turn[1:], delay)
+                if start > now:
+                    sleep(start - now)
+                last[tuple(turn)] = start
                 try:
                     status, body = get(url, timeout)
                     if status is None or not 200 <= int(status) <= 299:
@@ -231,14 +282,15 @@ def fetch_pages_live(stories: DataFrame, fetcher_factory: Callable[[], PageFetch
                         html.append(body), err.append(None)
                 except Exception as exc:
                     html.append(None), err.append(f"fetch failed: {type(exc).__name__}: {exc}")
-                last[host] = clock()
-            yield pd.DataFrame({"_url": pdf["_url"], "html": html, "scrape_error": err})
-
-    keyed = stories.select(F.col("url").alias("_url")).distinct().withColumn(
-        "_host", F.coalesce(url_host(F.col("_url")), F.col("_url")))
-    spread = keyed.repartition(partitions, "_host") if partitions else keyed.repartition("_host")
-    fetched = spread.sortWithinPartitions("_host").mapInPandas(run, out_schema)
-    return (stories.select("id", "url").join(fetched, F.col("url").eqNullSafe(F.col("_url")), "left")
+            yield pd.DataFrame({"_url": pdf["url"], "html": html, "scrape_error": err})
+
+    urls = stories.select("url").filter(F.col("url").isNotNull()).distinct()
+    numbered = numbered_by_host(urls.withColumn("host", F.coalesce(url_host(F.col("url")), F.col("url"))))
+    shared = numbered.withColumn("lanes", F.least(F.lit(lanes), F.ceil(F.col("of_host") / urls_per_lane)).cast("int"))
+    keyed = shared.select("url", "host", F.pmod("number", "lanes").cast("int").alias("lane"), "lanes")
+    spread = keyed.repartition(*[partitions] if partitions else [], "host", "lane")
+    fetched = spread.sortWithinPartitions("host", "lane").mapInPandas(run, out_schema)
+    return (stories.select("id", "url").join(fetched, F.col("url") == F.col("_url"), "left")
             .select("id", "url", "html", "scrape_error"))
 
 

@@ -3,7 +3,7 @@ story."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storylens.functions.text import epoch_timestamp, utc_date
@@ -11,6 +11,12 @@ from storylens.sources.landed import parse_item_lines
 from storylens.sources.tables import ITEM_COLUMNS
 
 
+def scrape_time(text: Column) -> Column:
+    """Wall-clock time of ``YYYY-MM-DDTHH:MM:SS[.ffffff]`` text, else null."""
+    form = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
+    return F.when(text.rlike(form), text.try_cast("timestamp_ntz"))
+
+
 def current_stories(items: DataFrame) -> DataFrame:
     """The newest landed version of every id, with ``day``, the UTC date of its
     ``time``, and ``landings``, the number of lines that hold the id.
@@ -20,9 +26,7 @@ def current_stories(items: DataFrame) -> DataFrame:
     score, the highest comment count and the last place in the files decide.
     All fields come from that one line. Lines without an id are left out.
     """
-    form = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
-    scraped = F.when(F.col("scraped_at").rlike(form), F.col("scraped_at").try_cast("timestamp_ntz"))
-    age = F.struct(scraped, "score", "descendants", "file_name", "line_number")
+    age = F.struct(scrape_time(F.col("scraped_at")), "score", "descendants", "file_name", "line_number")
     newest = (items.filter(F.col("valid") & F.col("id").isNotNull()).groupBy("id")
               .agg(F.max_by(F.struct(*[c for c in ITEM_COLUMNS if c != "id"]), age).alias("story"),
                    F.count(F.lit(1)).alias("landings")))

@@ -193,3 +193,27 @@ def host_daily_stance(classified: DataFrame) -> DataFrame:
                  _label_count("optimistic").alias("optimistic"),
                  _label_count("pessimistic").alias("pessimistic"),
                  F.avg(F.when(decided, F.col("sentiment_score"))).alias("avg_decided_confidence")))
+
+
+def stance_cube(classified: DataFrame) -> DataFrame:
+    """Article counts and means by day, host and label, with every subtotal.
+
+    ``level`` names the dimensions of a row, such as ``day+sentiment_label``, or
+    ``total``; it tells a subtotal from an article without a date or host. The
+    articles are summed up once by all three, and only these sums are grouped
+    again, so the eight groupings cost little more than one.
+    """
+    dims = ["day", "host", "sentiment_label"]
+    rows = classified.select(utc_date(F.col("date_published")).alias("day"), url_host(F.col("url")).alias("host"), "sentiment_label",
+                             "sentiment_score", "score", "descendants")
+    finest = rows.groupBy(*dims).agg(
+        F.count(F.lit(1)).alias("articles"), F.sum("sentiment_score").alias("confidence"), F.count("sentiment_score").alias("scored"),
+        exact_sum("score").alias("upvotes"), F.count("score").alias("rated"), exact_sum("descendants").alias("comments"),
+        F.count("descendants").alias("discussed"))
+    mean = lambda total, count: F.try_divide(F.sum(total).cast("double"), F.sum(count).cast("double"))
+    level = F.concat_ws("+", *[F.when(F.grouping(dim) == 0, F.lit(dim)) for dim in dims])
+    return finest.cube(*dims).agg(
+        F.when(level == "", "total").otherwise(level).alias("level"), F.sum("articles").alias("article_count"),
+        mean("confidence", "scored").alias("avg_confidence"), mean("upvotes", "rated").alias("avg_upvotes"),
+        mean("comments", "discussed").alias("avg_comments")).select(
+        "level", *dims, "article_count", "avg_confidence", "avg_upvotes", "avg_comments")

@@ -156,6 +156,10 @@ def host_engagement(spark: SparkSession, root: str) -> DataFrame:
     return R.host_engagement(classified(spark, root))
 
 
+def stance_cube(spark: SparkSession, root: str) -> DataFrame:
+    return R.stance_cube(classified(spark, root))
+
+
 def host_daily_stance(spark: SparkSession, root: str) -> DataFrame:
     return R.host_daily_stance(classified(spark, root))
 
@@ -255,7 +259,8 @@ def publish_daily_metrics(spark: SparkSession, root: str, store: str | None = No
     return ST.publish(new, store, "day", mode=mode, seed=seed)
 
 
-def _published_article_rows(df: DataFrame) -> DataFrame:
+def published_article_rows(df: DataFrame) -> DataFrame:
+    """Articles in the columns and types of the published store."""
     return df.select("url", F.date_format("day", "yyyy-MM-dd").alias("day"), "author", "title",
                      F.col("upvotes").cast("bigint").alias("upvotes"), "sentiment_label",
                      F.col("classification_confidence").cast("double").alias("classification_confidence"))
@@ -266,8 +271,8 @@ def publish_articles(spark: SparkSession, root: str, store: str | None = None,
     """Upsert the unique-by-URL articles, keyed by URL, into a snapshot
     store first filled from the published cells."""
     store = store or new_folder(spark, "articles-store")
-    new = _published_article_rows(S.unique_by_url(S.daily_articles(classified(spark, root), ordered=False)))
-    seed = _published_article_rows(S.unique_by_url(published_articles(spark, root)))
+    new = published_article_rows(S.unique_by_url(S.daily_articles(classified(spark, root), ordered=False)))
+    seed = published_article_rows(S.unique_by_url(published_articles(spark, root)))
     return ST.publish(new, store, "url", mode=mode, seed=seed)
 
 
@@ -285,8 +290,8 @@ def batch_serving_refresh(spark: SparkSession, root: str, folder: str | None = N
     metrics_seed = ST.day_text(published_metrics(spark, root))
     metrics = ST.publish(ST.day_text(R.daily_metrics(saved, ordered=False)),
                          f"{folder}/daily_metrics", "day", seed=metrics_seed)
-    articles_seed = _published_article_rows(S.unique_by_url(published_articles(spark, root)))
-    articles = ST.publish(_published_article_rows(S.unique_by_url(S.daily_articles(saved, ordered=False))),
+    articles_seed = published_article_rows(S.unique_by_url(published_articles(spark, root)))
+    articles = ST.publish(published_article_rows(S.unique_by_url(S.daily_articles(saved, ordered=False))),
                           f"{folder}/articles", "url", seed=articles_seed)
     (X.rows_to_cells(metrics, "day", "metrics", EXPORT_VERSION, binary_cols=["article_count"])
      .write.mode("overwrite").parquet(f"{folder}/metric_cells"))
@@ -330,6 +335,7 @@ JOBS = (
     "unique_by_url",
     "host_engagement",
     "host_daily_stance",
+    "stance_cube",
     "author_summary",
     "landing_quality_report",
     "unscored_articles",

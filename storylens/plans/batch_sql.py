@@ -404,3 +404,17 @@ SERVING_AUDIT = _AUDIT.format(
     store="articles",
     names=_unequal(["author", "day", "sentiment_label", "title", "upvotes", "url"], ["classification_confidence"]),
     expected=f"SELECT url AS row_key, * FROM ({UNIQUE_BY_URL})", published=CELLS_TO_ARTICLES)
+
+STANCE_CUBE = _with("""
+, dims AS (
+  SELECT CAST(date_published AS DATE) AS day,
+         CASE WHEN contains(url, '://') THEN nullif(lower(regexp_extract(url, '://([^/?#:]*)', 1)), '') END AS host,
+         sentiment_label, sentiment_score, score, descendants
+  FROM classified
+)
+SELECT CASE grouping(day, host, sentiment_label)
+         WHEN 0 THEN 'day+host+sentiment_label' WHEN 1 THEN 'day+host' WHEN 2 THEN 'day+sentiment_label' WHEN 3 THEN 'day'
+         WHEN 4 THEN 'host+sentiment_label' WHEN 5 THEN 'host' WHEN 6 THEN 'sentiment_label' ELSE 'total' END AS level,
+       day, host, sentiment_label, count(*) AS article_count, avg(sentiment_score) AS avg_confidence,
+       avg(score) AS avg_upvotes, avg(descendants) AS avg_comments
+FROM dims GROUP BY CUBE (day, host, sentiment_label)""")

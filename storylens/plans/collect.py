@@ -114,6 +114,10 @@ def approx_top_hosts(spark: SparkSession, root: str) -> DataFrame:
     return K.top_hosts(load(spark, root, "story_items"))
 
 
+def crawl_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return K.crawl_schedule(P.link_stories(load(spark, root, "story_items")))
+
+
 def duplicate_story_urls(spark: SparkSession, root: str) -> DataFrame:
     return K.duplicate_story_urls(load(spark, root, "story_items"))
 
@@ -176,6 +180,7 @@ JOBS = (
     "fetch_failures_by_host",
     "approx_top_hosts",
     "duplicate_story_urls",
+    "crawl_schedule",
     "approx_distinct_authors_by_day",
     "comment_tree_sizes",
 )

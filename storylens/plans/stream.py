@@ -17,17 +17,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storylens.operators.landing import current_stories, scrape_time
 from storylens.operators.reports import daily_metrics
+from storylens.operators.serving import unique_by_url
 from storylens.operators.stories import link_stories
 from storylens.plans import batch
 from storylens.sources import store as ST
 from storylens.sources.cells import cells_to_rows
 from storylens.sources.tables import is_folder, load, spread_for_cpu, table_path
-from storylens.sources.workspace import new_folder
+from storylens.sources.workspace import new_folder, stored_at
 from storylens.streaming import events as E
 from storylens.streaming import metrics as M
+from storylens.streaming import refresh as RF
+from storylens.streaming import stories as LS
 
-TOPIC_DUMP = "event_messages.parquet"
+
+def _stream_source(spark: SparkSession, root: str, name: str) -> tuple[str, dict]:
+    """Folder and options with which a file stream reads exactly one stored table."""
+    path = table_path(root, name)
+    return (path, {}) if is_folder(spark, path) else (root, {"pathGlobFilter": f"{name}.parquet"})
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
@@ -37,11 +45,8 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
     round-robin in each micro-batch so that parsing uses every core; a
     dump of many files (or a Kafka subscription) is read as it comes.
     """
-    path = table_path(root, "event_messages")
-    if is_folder(spark, path):
-        stream = E.read_event_stream(spark, path, fmt="parquet")
-    else:
-        stream = E.read_event_stream(spark, root, fmt="parquet", options={"pathGlobFilter": TOPIC_DUMP})
+    path, options = _stream_source(spark, root, "event_messages")
+    stream = E.read_event_stream(spark, path, fmt="parquet", options=options)
     dump = load(spark, root, "event_messages")
     if spread_for_cpu(dump) is not dump:
         stream = stream.repartition(spark.sparkContext.defaultParallelism)
@@ -103,18 +108,23 @@ def merge_daily_metrics(spark: SparkSession, root: str, folder: str | None = Non
     return M.merge_daily_metrics(cells_to_rows(load(spark, root, "metric_cells")), running)
 
 
+def _parsed_once(spark: SparkSession, root: str, folder: str, **extra) -> DataFrame:
+    """Parse the topic into ``{folder}/messages`` and stream from there, so that
+    several queries share one parse. Rejected messages stay there with their
+    reasons; ``extra`` names further columns computed from each message."""
+    parsed = E.parse_events(messages(spark, root).withColumns(extra), keep=("key", "timestamp", *extra))
+    _finish(M.write_appended(parsed, f"{folder}/messages", f"{folder}/checkpoint-messages", available_now=True))
+    return spark.readStream.schema(parsed.schema).parquet(f"{folder}/messages")
+
+
 def speed_layer_update(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """Whole streaming job: subscribe, quarantine rejected messages with
-    their reasons, keep absolute per-day totals, and serve them merged with
-    the published batch metrics."""
+    """Whole streaming job: subscribe, store the parsed messages (rejected
+    ones with their reasons), keep absolute per-day totals, and serve them
+    merged with the published batch metrics."""
     folder = folder or new_folder(spark, "speed-layer")
-    parsed = E.parse_events(messages(spark, root))
-    quarantine = M.write_appended(E.rejected(parsed), f"{folder}/rejected",
-                                  f"{folder}/checkpoint-rejected", available_now=True)
-    totals = M.write_daily_stream(M.running_daily_metrics(parsed), f"{folder}/totals",
-                                  f"{folder}/checkpoint-totals", available_now=True)
-    _finish(quarantine)
-    _finish(totals)
+    parsed = _parsed_once(spark, root, folder)
+    _finish(M.write_daily_stream(M.running_daily_metrics(parsed), f"{folder}/totals",
+                                 f"{folder}/checkpoint-totals", available_now=True))
     running = ST.read_snapshot(spark, f"{folder}/totals")
     if running is None:
         running = spark.createDataFrame([], "day string, event_count bigint, upvotes_sum bigint, comments_sum bigint")
@@ -127,15 +137,69 @@ def article_speed_layer(spark: SparkSession, root: str, folder: str | None = Non
     read; rejected messages are kept with their reasons. Given the same
     ``folder``, a later run continues where this one ended."""
     folder = folder or new_folder(spark, "article-speed-layer")
-    parsed = E.parse_events(messages(spark, root), keep=("key", "timestamp"))
-    quarantine = M.write_appended(E.rejected(parsed), f"{folder}/rejected",
-                                  f"{folder}/checkpoint-rejected", available_now=True)
+    parsed = _parsed_once(spark, root, folder)
     updates = _run_keyed(spark, M.latest_story_updates(parsed), "story_id", folder, layout="changelog")
-    _finish(quarantine)
     return M.current_articles(batch.published_articles(spark, root),
                               link_stories(load(spark, root, "story_items")), updates)
 
 
+def landed_story_values(spark: SparkSession, root: str) -> DataFrame:
+    """``story_id, at, day, upvotes, comments`` of every story that has landed."""
+    known = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), scrape_time(F.col("scraped_at")))
+    return current_stories(batch.read_items(spark, root)).filter("type = 'story'").select(
+        F.col("id").alias("story_id"), known.alias("at"), "day", F.col("score").alias("upvotes"), F.col("descendants").alias("comments"))
+
+
+def live_story_metrics(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Per publication day: stories and their mean upvotes and comments, from
+    what is newest of each story, landed or streamed.
+
+    Given the same ``folder``, a later run continues where this one ended; the
+    landed stories are those of the first run. Rejected messages are kept in
+    ``{folder}/messages`` with their reasons.
+    """
+    folder = folder or new_folder(spark, "live-stories")
+    parsed = _parsed_once(spark, root, folder)
+    landed = stored_at(landed_story_values(spark, root), f"{folder}/landed")
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, LS.ROCKSDB)
+    try:
+        query = LS.write_story_days(LS.story_changes(parsed, landed), landed, f"{folder}/days", f"{folder}/checkpoint-days", available_now=True)
+    finally:
+        spark.conf.set(setting, before)
+    _finish(query)
+    totals = ST.read_snapshot(spark, f"{folder}/days")
+    return LS.story_day_metrics(LS.day_totals(landed.withColumn("change", F.lit(1))) if totals is None else totals)
+
+
+def retry_inflation(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Per day: accepted messages, those that only repeat an equal one of the
+    ten minutes before, and the upvotes and comments that they add."""
+    folder = folder or new_folder(spark, "retries")
+    _parsed_once(spark, root, folder, digest=F.sha2("value", 256))
+    return M.retry_inflation(spark.read.parquet(f"{folder}/messages"))
+
+
+def incremental_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Classify newly landed files only and keep both published stores current.
+
+    Given the same ``folder``, a later run takes what has landed since. Returns
+    each served day with its metrics and the number of its articles.
+    """
+    folder = folder or new_folder(spark, "refresh")
+    path, options = _stream_source(spark, root, "landed_articles")
+    lines = spark.readStream.schema("file_name string, line_number int, line string").options(**options).parquet(path)
+    metrics = ST.day_text(batch.published_metrics(spark, root))
+    articles = batch.published_article_rows(unique_by_url(batch.published_articles(spark, root)))
+    _finish(RF.write_refresh(lines, batch.replies(spark, root), metrics, articles, folder, available_now=True))
+    served = RF.published_articles(spark, folder)
+    served = (articles if served is None else served).filter(F.col("day").isNotNull()).groupBy("day").agg(F.count(F.lit(1)).alias("served_articles"))
+    days = ST.read_snapshot(spark, f"{folder}/metrics")
+    return (metrics if days is None else days).join(served, "day", "full").select(
+        "day", "article_count", "avg_upvotes", "avg_comments", F.coalesce("served_articles", F.lit(0).cast("bigint")).alias("served_articles"))
+
+
 def stream_story_activity(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Per-story accepted messages, upvote total and last message time."""
     folder = folder or new_folder(spark, "story-activity")
@@ -188,5 +252,8 @@ JOBS = (
     "article_speed_layer",
     "stream_story_activity",
     "approx_stream_distinct_stories",
+    "live_story_metrics",
+    "retry_inflation",
+    "incremental_refresh",
     "batch_stream_handover",
 )

@@ -4,7 +4,7 @@ A streaming job's final result does not depend on how the messages were
 batched, so each constant states it over the whole stored topic dump.
 """
 
-from storylens.plans.batch_sql import CELLS_TO_ARTICLES, CELLS_TO_ROWS
+from storylens.plans.batch_sql import CELLS_TO_ARTICLES, CELLS_TO_ROWS, COMPACT_LANDING, PUBLISH_ARTICLES, PUBLISH_DAILY_METRICS
 
 _INT = r"""CASE
   WHEN json_type(j, '$.{m}') IS NULL THEN 0::BIGINT
@@ -98,3 +98,35 @@ concerned AS (
 SELECT a.row_key, a.day, a.title, a.sentiment_label, coalesce(c.upvotes, a.upvotes) AS upvotes, c.comments,
        coalesce(c.updates, 0) AS updates, c."timestamp" AS updated_at
 FROM (""" + CELLS_TO_ARTICLES + """) a LEFT JOIN concerned c ON c.url = a.row_key AND c.rn = 1""")
+
+LIVE_STORY_METRICS = _with("""
+, news AS (
+  SELECT CAST(try(decode("key")) AS BIGINT) AS id, "timestamp"::TIMESTAMP AS known, topic, "partition", "offset", day::DATE AS day, upvotes, comments
+  FROM parsed WHERE reject_reason IS NULL AND regexp_full_match(try(decode("key")), '[0-9]{1,18}')
+  UNION ALL
+  SELECT id, CASE WHEN regexp_full_match(scraped_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]{1,6})?')
+                  THEN TRY_CAST(scraped_at AS TIMESTAMP) END, '', -1, -1, day, score, descendants
+  FROM (""" + COMPACT_LANDING + """) WHERE type = 'story'
+), newest AS (
+  SELECT * FROM news
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY known DESC NULLS LAST, topic DESC, "partition" DESC, "offset" DESC) = 1
+)
+SELECT day, count(*) AS stories, avg(upvotes) AS avg_upvotes, avg(comments) AS avg_comments
+FROM newest WHERE day IS NOT NULL GROUP BY day""")
+
+RETRY_INFLATION = _with("""
+, marked AS (
+  SELECT *, coalesce(lag("timestamp") OVER (PARTITION BY p.topic, p."key", value ORDER BY "timestamp", "partition", "offset")
+                     >= "timestamp" - INTERVAL 10 MINUTE, false) AS repeat
+  FROM parsed p JOIN (SELECT topic, "partition", "offset", value FROM event_messages) USING (topic, "partition", "offset")
+  WHERE reject_reason IS NULL
+)
+SELECT day, count(*) AS messages, count(*) FILTER (WHERE repeat) AS repeats,
+       coalesce(sum(upvotes) FILTER (WHERE repeat), 0)::DECIMAL(38, 0) AS repeated_upvotes,
+       coalesce(sum(comments) FILTER (WHERE repeat), 0)::DECIMAL(38, 0) AS repeated_comments
+FROM marked GROUP BY day""")
+
+INCREMENTAL_REFRESH = """
+SELECT coalesce(m.day, a.day) AS day, article_count, avg_upvotes, avg_comments, coalesce(served, 0) AS served_articles
+FROM (""" + PUBLISH_DAILY_METRICS + """) m
+FULL JOIN (SELECT day, count(*) AS served FROM (""" + PUBLISH_ARTICLES + """) WHERE day IS NOT NULL GROUP BY day) a ON m.day = a.day"""

@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storylens.functions import json as J
 from storylens.sources.tables import ITEM_COLUMNS, ITEM_FIELDS, spread_for_cpu
 from storylens.operators.observe import observe_counts
+from storylens.sources.workspace import stored
 
 _INTEGER_FIELDS = {"id", "time", "score", "descendants", "text_length"}
 _ARRAY_FIELDS = {"kids"}
@@ -57,31 +58,28 @@ def read_items(landed: DataFrame, observation=None) -> DataFrame:
                             observation=observation)
 
 
-def read_landed_lines(spark: SparkSession, path: str, exact_line_numbers: bool = True) -> DataFrame:
-    """Lines of every JSON Lines file under ``path`` with their positions.
+def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of every JSON Lines file under ``path`` with their positions:
+    ``file_name, line_number, line``.
 
-    With ``exact_line_numbers`` each file is read whole so every line gets
-    its exact 1-based number; that suits landed files, which hold at most a
-    fixed number of lines each. For folders of arbitrarily large files pass
-    ``False``: files are then split by Spark's line reader across tasks and
-    ``line_number`` is null.
+    A large file is read by several tasks, a block each. The lines of every
+    block are counted first; the blocks before it then tell which number its
+    first line has.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if not exact_line_numbers:
-        return (reader.text(path)
-                .select(F.col("_metadata.file_path").alias("file_name"),
-                        F.lit(None).cast("int").alias("line_number"), F.col("value").alias("line")))
-    files = (reader.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_name"), "value"))
-    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
-    return (files
-            .select("file_name", F.posexplode(lines).alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_number"), "line"))
-
-
-def read_items_dir(spark: SparkSession, path: str, exact_line_numbers: bool = True) -> DataFrame:
+    lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+             .select(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+                     F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")))
+    blocks = lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
+    # stored, so that Spark knows how small it is when it plans the join
+    numbers = stored(blocks.select("file_name", "block", (F.coalesce(before, F.lit(0)) + 1 - F.col("first")).alias("shift")), "line-numbers")
+    return (lines.join(numbers, ["file_name", "block"])
+            .select("file_name", (F.col("at") + F.col("shift")).cast("int").alias("line_number"), "line"))
+
+
+def read_items_dir(spark: SparkSession, path: str) -> DataFrame:
     """``read_items`` over a folder of landed JSON Lines files."""
-    return read_items(read_landed_lines(spark, path, exact_line_numbers))
+    return read_items(read_landed_lines(spark, path))
 
 
 def write_items(items: DataFrame, root: str, records_per_file: int = 100, by: str | None = None) -> str:

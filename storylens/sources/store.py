@@ -163,16 +163,16 @@ def _latest_base(spark: SparkSession, store: str) -> int | None:
     return ids[-1] if ids else None
 
 
-def read_changes(spark: SparkSession, store: str, key: str | list[str]) -> DataFrame | None:
+def read_changes(spark: SparkSession, store: str, key: str | list[str], below: int | None = None) -> DataFrame | None:
     """The newest row of every key: the latest compacted base (if any)
-    plus the batches written after it.
+    plus the batches written after it (optionally only those below ``below``).
 
     Merge-on-read: each key's row from its latest batch, chosen with a
     ``max_by`` aggregate so a hot key is reduced before the shuffle. Batches
     already folded into the base are not read, so the read cost follows the changes since the last compaction.
     """
     base_id = _latest_base(spark, store)
-    later = [i for i in _committed_ids(spark, store, "batch") if base_id is None or i > base_id]
+    later = [i for i in _committed_ids(spark, store, "batch") if (base_id is None or i > base_id) and (below is None or i < below)]
     log = (spark.read.option("basePath", store).parquet(*[f"{store}/batch={i}" for i in later])
            if later else None)
     if base_id is not None:

@@ -52,6 +52,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate result to a fresh folder and read it back, so
     that several readers don't compute it several times."""
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    return stored_at(df, new_folder(df.sparkSession, name))
+
+
+def stored_at(df: DataFrame, path: str) -> DataFrame:
+    """The rows stored at ``path``; ``df`` is written there first unless an
+    earlier run has done so."""
+    df.write.mode("ignore").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -99,6 +99,22 @@ def distinct_stories_by_day(messages: DataFrame, rsd: float = 0.01) -> DataFrame
                  F.approx_count_distinct(F.hex("key"), rsd).alias("stories_estimate")))
 
 
+def retry_inflation(parsed: DataFrame, within: str = "10 minutes") -> DataFrame:
+    """Per day: accepted messages, repeats among them, and what these add.
+
+    ``parsed`` has the message's ``key``, ``timestamp`` and a ``digest`` of its
+    value. A message repeats another one of the same topic, key and value when
+    that one came at most ``within`` earlier; at one time, the lower partition
+    and offset came first.
+    """
+    equal = Window.partitionBy("topic", "key", "digest").orderBy("timestamp", "partition", "offset")
+    repeat = F.coalesce(F.lag("timestamp").over(equal) >= F.col("timestamp") - F.expr(f"INTERVAL {within}"), F.lit(False))
+    added = lambda name: F.coalesce(exact_sum(name, F.col("repeat")).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    return (accepted(parsed).withColumn("repeat", repeat).groupBy("day")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count_if("repeat").alias("repeats"),
+                 added("upvotes").alias("repeated_upvotes"), added("comments").alias("repeated_comments")))
+
+
 def merge_daily_metrics(batch: DataFrame, running: DataFrame) -> DataFrame:
     """Continue the published per-day metrics with the streamed totals.
 

@@ -23,6 +23,7 @@ CASES = [
     (batch.daily_metrics, batch_sql.DAILY_METRICS),
     (batch.daily_label_metrics, batch_sql.DAILY_LABEL_METRICS),
     (batch.daily_articles, batch_sql.DAILY_ARTICLES),
+    (batch.stance_cube, batch_sql.STANCE_CUBE),
     (batch.unique_by_url, batch_sql.UNIQUE_BY_URL),
     (batch.host_engagement, batch_sql.HOST_ENGAGEMENT),
     (batch.author_summary, batch_sql.AUTHOR_SUMMARY),
@@ -58,6 +59,9 @@ CASES = [
     (stream.merge_daily_metrics, stream_sql.MERGE_DAILY_METRICS),
     (stream.speed_layer_update, stream_sql.SPEED_LAYER_UPDATE),
     (stream.article_speed_layer, stream_sql.ARTICLE_SPEED_LAYER),
+    (stream.live_story_metrics, stream_sql.LIVE_STORY_METRICS),
+    (stream.retry_inflation, stream_sql.RETRY_INFLATION),
+    (stream.incremental_refresh, stream_sql.INCREMENTAL_REFRESH),
     (stream.stream_story_activity, stream_sql.STREAM_STORY_ACTIVITY),
     (annotate.annotation_consensus, batch_sql.ANNOTATION_CONSENSUS),
     (annotate.scorer_annotation_agreement, batch_sql.SCORER_ANNOTATION_AGREEMENT),

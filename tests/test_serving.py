@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storylens.operators.serving import articles_for_day, unique_by_url
 from storylens.sources import store as ST
 from storylens.sources.cells import cells_to_articles, cells_to_rows, rows_to_cells
-from storylens.sources.landed import read_items_dir, write_items
+from storylens.sources.landed import read_items_dir, read_landed_lines, write_items
 from storylens.sources.tables import ITEM_COLUMNS, ITEM_FIELDS
 
 CELL_SCHEMA = "row_key string, column string, version bigint, value binary"
@@ -159,14 +159,22 @@ def test_landing_round_trip(spark, scratch):
     assert "ü" in raw and json.loads(raw)["text"].startswith("text ü")
 
 
-def test_line_split_reading_matches_whole_file_reading(spark, scratch):
-    rows = [(i, "story", None, None, None, None, i, None, None, f"t{i}", None, None, None) for i in range(230)]
-    out = write_items(spark.createDataFrame(rows, ITEM_FIELDS).repartition(1), scratch)
-    exact = read_items_dir(spark, out)
-    split = read_items_dir(spark, out, exact_line_numbers=False)
-    assert sorted(r.line_number for r in exact.collect()) == sorted(list(range(1, 101)) * 2 + list(range(1, 31)))
-    assert split.filter("line_number IS NOT NULL").count() == 0
-    assert sorted(map(tuple, split.select(*ITEM_COLUMNS).collect())) == sorted(map(tuple, exact.select(*ITEM_COLUMNS).collect()))
+def test_lines_of_split_files_keep_their_numbers(spark, scratch):
+    expected = []
+    for name, count in (("a", 0), ("b", 7), ("c", 20_000)):
+        lines = [f"{name}{i} " * (i % 10) for i in range(count)]
+        with open(os.path.join(scratch, f"{name}.jsonl"), "w") as file:
+            file.writelines(f"{line}\n" for line in lines)
+        expected += [(f"{name}.jsonl", i + 1, line) for i, line in enumerate(lines)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        lines = read_landed_lines(spark, scratch)
+        assert lines.rdd.getNumPartitions() > 4
+        found = [(os.path.basename(r.file_name), r.line_number, r.line) for r in lines.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(found) == expected
 
 
 def test_classified_table_without_text(spark, data_dir):
