@@ -16,7 +16,7 @@ from storylens.llm.decontamination import find_benchmark_items
 from storylens.llm.jaccard_join import similar_documents
 from storylens.llm.mixing import take_mixture
 from storylens.llm.quality import score_quality, train_quality
-from storylens.llm.tables import load, saved, without
+from storylens.llm.tables import load, new_name, saved, without
 from storylens.llm.token_files import read_token_files, write_token_files
 from storylens.sources.workspace import new_folder
 
@@ -25,7 +25,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Drop the documents that the quality classifier rejects."""
     labels = load(spark, sf_dir, "labels").where(jobs.fold(5) != 0)
     model = train_quality(docs, labels)
-    return score_quality(docs, model).where(F.col("score") >= jobs.GOOD).select(docs.columns)
+    name = new_name(docs, "score")
+    return score_quality(docs, model, name).where(F.col(name) >= jobs.GOOD).select(docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
