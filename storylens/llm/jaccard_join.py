@@ -134,6 +134,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, lower: boo
 
     signed = saved(keep.mapInArrow(
         sign, "doc_id long, n_shingles long, digest binary, marks binary, prefix array<long>"), "signatures")
+    sketch.unpersist()
     full = signed.where("n_shingles > 0")
     leaders = saved(full.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("leader")), "leaders")
 

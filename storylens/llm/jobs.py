@@ -149,15 +149,14 @@ def whitened_embeddings(spark: SparkSession, tables: str, components: int = 32)
     steps = F.transform("embedding", lambda c: F.floor(STEPS * c.cast("double")) + OFFSET)
     rows = saved(rows.select("vec_id", steps.alias("steps")), "embedding-steps")
     model = whitening.fit_whitening(rows, "steps", components)
-    whitened = saved(whitening.whiten(rows, model, "steps"), "whitened")
-    error = whitening.identity_error(whitened, "whitened")
-
     far = F.aggregate(
         F.zip_with("steps", F.lit([int(total) for total in model.sums]).cast("array<bigint>"),
                    lambda x, total: (model.count * x - total).cast("decimal(19,0)")),
         F.lit(0).cast("decimal(38,0)"), lambda all_, d: (all_ + d * d).cast("decimal(38,0)"))
+    whitened = saved(whitening.whiten(rows.withColumn("deviation", far.try_cast("long")), model, "steps").drop("steps"), "whitened")
+    error = whitening.identity_error(whitened, "whitened")
     explained = F.lit([float(v) / model.total_variance for v in model.variances]).cast("array<double>")
-    return whitened.select("vec_id", far.try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, "at").alias("explained"), F.lit(error).alias("identity_error"))
 

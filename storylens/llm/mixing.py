@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storylens.llm.tables import saved
+from storylens.llm.tables import new_name, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Ranges of keys into which every source is cut; each is sorted by itself.
@@ -88,5 +88,6 @@ def take_mixture(docs: DataFrame, weights: list[int] | None = None, seed: int =
     plan = mix_sources(docs, weights, seed).where("taken > 0").select(
         "doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
     plan = plan.where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("copies"))
-    taken = docs.join(plan.withColumnRenamed("copies", "_copies"), "doc_id")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    copies = new_name(docs, "copies")
+    taken = docs.join(plan.withColumnRenamed("copies", copies), "doc_id")
+    return taken.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).select(docs.columns)

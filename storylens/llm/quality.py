@@ -140,19 +140,19 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
         for at, value, label in zip(found.column("at"), found.column("value"), found.column("quality"))])
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """All columns of ``docs`` and ``score``, the probability of good quality.
+def score_quality(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+    """All columns of ``docs`` and ``name``, the probability of good quality.
 
     Texts are scored whole. Null and blank texts have no features and get the
-    base rate of the training rows. An existing column ``score`` is replaced.
+    base rate of the training rows. An existing column ``name`` is replaced.
     """
-    docs = docs.drop("score").withColumn("text", F.col("text").cast("string"))
+    docs = docs.drop(name).withColumn("text", F.col("text").cast("string"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             found = shared.value.scores(Words(*buffers(part.column("text"))))
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found)], [*part.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found)], [*part.schema.names, name])
 
-    schema = T.StructType([*docs.schema.fields, T.StructField("score", T.DoubleType())])
+    schema = T.StructType([*docs.schema.fields, T.StructField(name, T.DoubleType())])
     return docs.mapInArrow(score, schema)

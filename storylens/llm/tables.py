@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from storylens.sources.tables import load
 from storylens.sources.workspace import new_folder
 
-__all__ = ["load", "saved", "without"]
+__all__ = ["load", "new_name", "saved", "without"]
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -23,6 +23,14 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def new_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores behind it if ``df`` has such a column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 #: Largest table of ids that is sent to every task (about 50 MB).
 BROADCAST_IDS = 1_000_000
 

@@ -29,6 +29,7 @@ from storylens.llm.words import SPACES, buffers, slices, span_hashes
 ENCODE_BYTES = 4 << 20
 PIECE_BASE = 0xA0761D6478BD642F
 KNOWN_PIECES = 2 << 20
+NO_ID = -2**63          # stands for a null id in the files
 
 LETTERS = np.zeros(256, dtype=bool)
 LETTERS[[*range(65, 91), *range(97, 123)]] = True
@@ -53,10 +54,14 @@ class PieceEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.markers = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         size = self.tokenizer.get_vocab_size()
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
+        self.forget()
+
+    def forget(self) -> None:
+        """Let go of the pieces encoded so far."""
         self.keys = np.empty(0, np.uint64)
         self.starts, self.sizes, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, self.dtype)
 
@@ -73,6 +78,9 @@ class PieceEncoder:
         shut[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3)
         cut = np.zeros(len(data), dtype=bool)
         cut[1:] = (gap[1:] & ~shut[:-1]) | (LETTERS[data[:-1]] & MARKS[data[1:]])
+        for i in self.marked(data, offsets):                # these texts stay whole
+            cut[offsets[i]:offsets[i + 1]] = False
+            shut[offsets[i + 1] - 1] = True
         head = np.zeros(len(data) + 1, dtype=bool)
         head[offsets] = True
         cut |= head[:-1]
@@ -84,7 +92,7 @@ class PieceEncoder:
         new = np.flatnonzero(at < 0)
         if len(new):
             if len(self.keys) > KNOWN_PIECES:
-                self.keys, self.starts, self.sizes, self.ids = self.keys[:0], self.starts[:0], self.sizes[:0], self.ids[:0]
+                self.forget()
                 new = np.arange(len(found))
             self.learn(found[new], data, starts[first[new]], ends[first[new]], gap, shut)
             at = self.known(found)
@@ -94,6 +102,17 @@ class PieceEncoder:
         ids = self.ids[np.repeat(self.starts[at] - total[:-1], size) + np.arange(total[-1])]
         return ids, total[np.searchsorted(starts, offsets[1:])]
 
+    def marked(self, data: np.ndarray, offsets: np.ndarray) -> set[int]:
+        """The texts that hold a special token of the tokenizer, such as an end mark."""
+        raw, found = data.tobytes(), set()
+        for marker in self.markers:
+            at = raw.find(marker)
+            while at >= 0:
+                i = int(np.searchsorted(offsets, at, side="right")) - 1
+                found.add(i)
+                at = raw.find(marker, int(offsets[i + 1]))
+        return found
+
     def known(self, keys: np.ndarray) -> np.ndarray:
         if not len(self.keys):
             return np.full(len(keys), -1)
@@ -176,9 +195,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                     ends = ends + np.arange(1, len(ends) + 1)
                 ids_out.write(ids.astype(coder.dtype).tobytes())
                 ends_out.write((ends + n_ids).astype("<i8").tobytes())
-                names = some.column("doc_id").fill_null(-1).to_numpy()
+                names = some.column("doc_id").fill_null(NO_ID).to_numpy()
                 docs_out.write(names.astype("<i8").tobytes())
                 n_docs, n_ids = n_docs + len(ends), n_ids + len(ids)
+        coder.forget()                                      # the worker lives on
         yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "dtype": coder.dtype.str, "n_docs": n_docs, "n_ids": n_ids}])
 
     parts = docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(
@@ -212,7 +232,7 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                 starts = np.r_[0, ends[:-1]]
                 crc = [zlib.crc32(ids[a:b].astype("<u4")) for a, b in zip(starts, ends)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array(docs), mask=np.array(docs) < 0), pa.array(starts + row["base"]), pa.array(ends - starts), pa.array(crc, pa.int64())],
+                    [pa.array(np.array(docs), mask=np.array(docs) == NO_ID), pa.array(starts + row["base"]), pa.array(ends - starts), pa.array(crc, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])
 
     files = manifest.repartition(max(1, manifest.count()), "part")

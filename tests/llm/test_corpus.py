@@ -15,6 +15,7 @@ from storylens.llm.language_id import predict_language, train_language_id
 from storylens.llm.mixing import mix_sources, take_mixture
 from storylens.llm.quality import score_quality, train_quality
 from storylens.llm.site_style import Page, extract_main_text, main_text
+from storylens.llm.tables import new_name
 from storylens.llm.token_files import read_token_files, write_token_files
 from storylens.llm.warc import read_warc, write_warc
 
@@ -26,8 +27,8 @@ def test_token_files(spark, scratch, tokenizer):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_file(tokenizer)
-    plain.encode_special_tokens = True
-    rows = [(3 * i, t, "x") for i, t in enumerate(ODD_TEXTS)]
+    texts = ["below zero", *ODD_TEXTS, " a <|endoftext|> b.<|endoftext|>"]
+    rows = [(3 * i - 3, t, "x") for i, t in enumerate(texts)]
     docs = spark.createDataFrame(rows[::-1], "doc_id long, text string, start string").repartition(3)
     folder = f"file://{scratch}/tokens"
     got = read_token_files(write_token_files(docs, folder, tokenizer), folder).collect()
@@ -151,3 +152,13 @@ def test_articles_in_marked_wrappers(start, end):
     assert main_text(Page(f"<body>{start}<article><p>The news of today</p></article>{rest}{end}</body>"), set()) == "The news of today"
     assert main_text(Page(f"<body>{start}<p>{'news ' * 60}</p>{rest}{end}</body>"), set()) == ("news " * 60).strip()
     assert main_text(Page(f"<body><p>The news of today</p>{rest}</body>"), set()) == "The news of today"
+
+
+def test_documents_with_columns_like_the_pipelines_own(spark):
+    rows = [(i, "good words here " * 9, "web", i, i, i) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, score int, copies int, copies_ int")
+    labels = spark.createDataFrame([(i, 1) for i in range(4)], "doc_id long, quality int")
+    scored = score_quality(docs, train_quality(docs, labels), new_name(docs, "score"))
+    assert all(row.score == row.doc_id and 0 <= row.score_ <= 1 for row in scored.collect())
+    taken = take_mixture(docs, [1]).collect()
+    assert taken and all(row.copies == row.copies_ == row.doc_id for row in taken)
