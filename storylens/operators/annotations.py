@@ -9,7 +9,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storylens.functions.text import strip_unicode
@@ -56,6 +56,23 @@ def scorer_annotation_agreement(classified: DataFrame, consensus: DataFrame) ->
             .agg(F.count(F.lit(1)).alias("stories")))
 
 
+def confidence_curve(classified: DataFrame, consensus: DataFrame) -> DataFrame:
+    """What a least confidence does to the decided articles that people have
+    judged: for every ``min_confidence`` that occurs, how many are ``kept`` and
+    how many of these agree with the consensus. Ties of the annotators are left
+    out; a neutral consensus agrees with neither label."""
+    judged = (classified.filter(F.col("sentiment_label").isin("optimistic", "pessimistic"))
+              .join(consensus.filter("consensus_label <> 'tie'"), F.col("id") == F.col("item_id")))
+    by_score = judged.groupBy(F.col("sentiment_score").alias("min_confidence")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("sentiment_label") == F.col("consensus_label")).alias("same"))
+    # one row per score that people have judged, which stays small
+    above = Window.orderBy(F.desc("min_confidence"))
+    curve = by_score.select("min_confidence", F.sum("n").over(above).alias("kept"), F.sum("same").over(above).alias("agreeing"),
+                            F.sum("n").over(Window.partitionBy()).alias("all"))
+    return curve.select("min_confidence", "kept", "agreeing", (F.col("kept") / F.col("all")).alias("coverage"),
+                        (F.col("agreeing") / F.col("kept")).alias("agreement"))
+
+
 def stance_pipeline(features: int = 1 << 18, reg: float = 0.03) -> Pipeline:
     """Text-only stance model: a-z word tokens, presence of each word hashed
     into ``features`` columns, and L1-regularised logistic regression, which

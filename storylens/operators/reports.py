@@ -8,7 +8,7 @@ is null; counts count repeated stories each time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storylens.functions.numbers import exact_sum
@@ -217,3 +217,29 @@ def stance_cube(classified: DataFrame) -> DataFrame:
         mean("confidence", "scored").alias("avg_confidence"), mean("upvotes", "rated").alias("avg_upvotes"),
         mean("comments", "discussed").alias("avg_comments")).select(
         "level", *dims, "article_count", "avg_confidence", "avg_upvotes", "avg_comments")
+
+
+def stance_advantage(classified: DataFrame) -> DataFrame:
+    """How often an optimistic article beats a pessimistic one, by ``measure``
+    (upvotes or comments) and ``scope`` (all pairs, or those of one day).
+
+    ``advantage`` counts a tie as half a win; 0.5 means no difference. No pairs
+    are formed: articles are counted by value, and every count of optimistic
+    ones meets the running count of pessimistic ones below it.
+    """
+    measures = F.array(*[F.struct(F.lit(name).alias("measure"), F.col(column).alias("value"))
+                         for name, column in (("upvotes", "score"), ("comments", "descendants"))])
+    rows = (decided_articles(classified)
+            .select(utc_date(F.col("date_published")).alias("date"), (F.col("sentiment_label") == "optimistic").alias("hopeful"), F.explode(measures).alias("m"))
+            .select("hopeful", "m.*", "date", F.explode(F.array(F.lit("all"), F.lit("same_day"))).alias("scope"))
+            .filter(F.col("value").isNotNull() & ((F.col("scope") == "all") | F.col("date").isNotNull())))
+    counts = (rows.groupBy("measure", "scope", F.when(F.col("scope") == "same_day", F.col("date")).alias("day"), "value")
+              .agg(F.count_if("hopeful").cast("decimal(19,0)").alias("o"), F.count_if(~F.col("hopeful")).cast("decimal(19,0)").alias("p")))
+    lower = Window.partitionBy("measure", "scope", "day").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    days = (counts.withColumn("below", F.coalesce(F.sum("p").over(lower), F.lit(0)).cast("decimal(19,0)"))
+            .groupBy("measure", "scope", "day")
+            .agg((F.sum("o").cast("decimal(19,0)") * F.sum("p").cast("decimal(19,0)")).alias("pairs"),
+                 F.sum(F.col("o") * F.col("below")).alias("wins"), F.sum(F.col("o") * F.col("p")).alias("ties")))
+    total = days.groupBy("measure", "scope").agg(*[F.sum(c).cast("bigint").alias(c) for c in ("pairs", "wins", "ties")]).filter("pairs > 0")
+    return total.select("measure", "scope", "pairs", F.col("wins").alias("optimistic_wins"), "ties",
+                        ((F.col("wins") + F.col("ties") / 2) / F.col("pairs")).alias("advantage"))

@@ -25,6 +25,10 @@ def scorer_annotation_agreement(spark: SparkSession, root: str) -> DataFrame:
     return A.scorer_annotation_agreement(batch.classified(spark, root), annotation_consensus(spark, root))
 
 
+def confidence_curve(spark: SparkSession, root: str) -> DataFrame:
+    return A.confidence_curve(batch.classified(spark, root), annotation_consensus(spark, root))
+
+
 def train_stance_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Train the text stance model on consensus labels (ids divisible by 5
     held out), label every distinct classifiable story, and log the
@@ -58,6 +62,7 @@ def zero_shot_stance(spark: SparkSession, root: str, model: str = "stance-nli-sm
 JOBS = (
     "annotation_consensus",
     "scorer_annotation_agreement",
+    "confidence_curve",
     "train_stance_classifier",
     "zero_shot_stance",
 )

@@ -27,7 +27,7 @@ from storylens.sources import cells as X
 from storylens.sources import store as ST
 from storylens.sources.landed import read_items as parse_landed
 from storylens.sources.tables import load
-from storylens.sources.workspace import new_folder
+from storylens.sources.workspace import new_folder, stored
 
 log = logging.getLogger(__name__)
 
@@ -160,6 +160,10 @@ def stance_cube(spark: SparkSession, root: str) -> DataFrame:
     return R.stance_cube(classified(spark, root))
 
 
+def stance_advantage(spark: SparkSession, root: str) -> DataFrame:
+    return R.stance_advantage(classified(spark, root))
+
+
 def host_daily_stance(spark: SparkSession, root: str) -> DataFrame:
     return R.host_daily_stance(classified(spark, root))
 
@@ -184,7 +188,7 @@ def stance_terms(spark: SparkSession, root: str) -> DataFrame:
                                         distinct_words(F.col("text")).alias("words"))
     scored = texts.join(C.stored_reply_scores(replies(spark, root)), F.col("id") == F.col("item_id"), "left")
     label, _ = C.stance_by(F.col("blank"), F.col("labels"), F.col("scores"))
-    return R.stance_terms(scored.select(label.alias("sentiment_label"), "words"))
+    return R.stance_terms(stored(scored.select(label.alias("sentiment_label"), "words"), "stance-words"))
 
 
 def compact_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -336,6 +340,7 @@ JOBS = (
     "host_engagement",
     "host_daily_stance",
     "stance_cube",
+    "stance_advantage",
     "author_summary",
     "landing_quality_report",
     "unscored_articles",

@@ -418,3 +418,31 @@ SELECT CASE grouping(day, host, sentiment_label)
        day, host, sentiment_label, count(*) AS article_count, avg(sentiment_score) AS avg_confidence,
        avg(score) AS avg_upvotes, avg(descendants) AS avg_comments
 FROM dims GROUP BY CUBE (day, host, sentiment_label)""")
+
+STANCE_ADVANTAGE = _with("""
+, m AS (
+  SELECT unnest(['upvotes', 'comments']) AS measure, unnest([score, descendants]) AS value,
+         sentiment_label, CAST(date_published AS DATE) AS day
+  FROM classified WHERE sentiment_label IN ('optimistic', 'pessimistic')
+), pairs AS (
+  SELECT o.measure, o.value AS v, p.value AS w, o.day = p.day AS same
+  FROM m o JOIN m p ON o.measure = p.measure AND o.sentiment_label = 'optimistic' AND p.sentiment_label = 'pessimistic'
+  WHERE o.value IS NOT NULL AND p.value IS NOT NULL
+), scoped AS (SELECT 'all' AS scope, * FROM pairs UNION ALL SELECT 'same_day', * FROM pairs WHERE same)
+SELECT measure, scope, count(*) AS pairs, count(*) FILTER (WHERE v > w) AS optimistic_wins, count(*) FILTER (WHERE v = w) AS ties,
+       (count(*) FILTER (WHERE v > w) + count(*) FILTER (WHERE v = w) / 2) / count(*) AS advantage
+FROM scoped GROUP BY measure, scope""")
+
+CONFIDENCE_CURVE = _with("""
+, matched AS (
+  SELECT sentiment_score, sentiment_label = consensus_label AS same
+  FROM classified JOIN (""" + ANNOTATION_CONSENSUS + """) ON id = item_id
+  WHERE sentiment_label IN ('optimistic', 'pessimistic') AND consensus_label <> 'tie'
+)
+SELECT l.sentiment_score AS min_confidence, count(*) AS kept, count(*) FILTER (WHERE same) AS agreeing,
+       count(*) / (SELECT count(*) FROM matched) AS coverage, count(*) FILTER (WHERE same) / count(*) AS agreement
+FROM (SELECT DISTINCT sentiment_score FROM matched) l JOIN matched m ON m.sentiment_score >= l.sentiment_score
+GROUP BY 1""")
+
+STORY_LABELS = _with("""
+SELECT id, coalesce(min(sentiment_label) FILTER (WHERE sentiment_label <> 'unknown'), 'unknown') AS sentiment_label FROM classified GROUP BY id""")

@@ -181,6 +181,19 @@ def retry_inflation(spark: SparkSession, root: str, folder: str | None = None) -
     return M.retry_inflation(spark.read.parquet(f"{folder}/messages"))
 
 
+def stance_attention(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Per hour and stance label: story updates that arrived, and the stories
+    they concern. Updates are counted by hour and story while they arrive, so
+    the report is exact and a later run with the same ``folder`` goes on."""
+    folder = folder or new_folder(spark, "stance-attention")
+    counts = _run_keyed(spark, M.updates_by_hour(_parsed_once(spark, root, folder)), ["hour", "story_id"], folder, layout="changelog")
+    known = F.min(F.when(F.col("sentiment_label") != "unknown", F.col("sentiment_label")))
+    labels = batch.classified(spark, root).groupBy("id").agg(F.coalesce(known, F.lit("unknown")).alias("label"))
+    return (counts.join(labels, F.col("story_id") == F.col("id"), "left")
+            .groupBy("hour", F.coalesce("label", F.lit("none")).alias("sentiment_label"))
+            .agg(F.sum("updates").alias("updates"), F.count(F.lit(1)).alias("stories")))
+
+
 def incremental_refresh(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Classify newly landed files only and keep both published stores current.
 
@@ -255,5 +268,6 @@ JOBS = (
     "live_story_metrics",
     "retry_inflation",
     "incremental_refresh",
+    "stance_attention",
     "batch_stream_handover",
 )

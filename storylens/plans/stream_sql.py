@@ -4,7 +4,7 @@ A streaming job's final result does not depend on how the messages were
 batched, so each constant states it over the whole stored topic dump.
 """
 
-from storylens.plans.batch_sql import CELLS_TO_ARTICLES, CELLS_TO_ROWS, COMPACT_LANDING, PUBLISH_ARTICLES, PUBLISH_DAILY_METRICS
+from storylens.plans.batch_sql import CELLS_TO_ARTICLES, CELLS_TO_ROWS, COMPACT_LANDING, PUBLISH_ARTICLES, PUBLISH_DAILY_METRICS, STORY_LABELS
 
 _INT = r"""CASE
   WHEN json_type(j, '$.{m}') IS NULL THEN 0::BIGINT
@@ -130,3 +130,11 @@ INCREMENTAL_REFRESH = """
 SELECT coalesce(m.day, a.day) AS day, article_count, avg_upvotes, avg_comments, coalesce(served, 0) AS served_articles
 FROM (""" + PUBLISH_DAILY_METRICS + """) m
 FULL JOIN (SELECT day, count(*) AS served FROM (""" + PUBLISH_ARTICLES + """) WHERE day IS NOT NULL GROUP BY day) a ON m.day = a.day"""
+
+STANCE_ATTENTION = _with("""
+, updates AS (
+  SELECT date_trunc('hour', "timestamp") AS hour, CAST(try(decode("key")) AS BIGINT) AS story_id
+  FROM parsed WHERE reject_reason IS NULL AND regexp_full_match(try(decode("key")), '[0-9]{1,18}')
+)
+SELECT hour, coalesce(sentiment_label, 'none') AS sentiment_label, count(*) AS updates, count(DISTINCT story_id) AS stories
+FROM updates LEFT JOIN (""" + STORY_LABELS + """) ON id = story_id GROUP BY ALL""")

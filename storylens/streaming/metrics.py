@@ -57,6 +57,12 @@ def story_activity(parsed_with_key: DataFrame) -> DataFrame:
                  F.max("timestamp").alias("last_seen")))
 
 
+def updates_by_hour(parsed_with_key: DataFrame) -> DataFrame:
+    """Per UTC hour of arrival and story: accepted messages."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    return with_story(parsed_with_key).groupBy(hour.alias("hour"), "story_id").agg(F.count(F.lit(1)).alias("updates"))
+
+
 def latest_story_updates(parsed_with_key: DataFrame) -> DataFrame:
     """Per story: accepted messages (``updates``), the counts of the latest one
     (``latest``) and its place in the stream (``at``). A message that arrives

@@ -24,6 +24,9 @@ CASES = [
     (batch.daily_label_metrics, batch_sql.DAILY_LABEL_METRICS),
     (batch.daily_articles, batch_sql.DAILY_ARTICLES),
     (batch.stance_cube, batch_sql.STANCE_CUBE),
+    (batch.stance_advantage, batch_sql.STANCE_ADVANTAGE),
+    (annotate.confidence_curve, batch_sql.CONFIDENCE_CURVE),
+    (stream.stance_attention, stream_sql.STANCE_ATTENTION),
     (batch.unique_by_url, batch_sql.UNIQUE_BY_URL),
     (batch.host_engagement, batch_sql.HOST_ENGAGEMENT),
     (batch.author_summary, batch_sql.AUTHOR_SUMMARY),
