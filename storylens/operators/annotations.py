@@ -137,6 +137,31 @@ def train_stance_classifier(stories: DataFrame, consensus: DataFrame,
     return model, out
 
 
+def train_side_taking(stories: DataFrame, consensus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Learn from annotators what articles read like that take no side.
+
+    Trains a model of all three stances on the consensus of stories that are not
+    held out, since optimistic and pessimistic articles share few words. Returns ``id, takes_side`` for every distinct
+    story id, the probability that annotators see a side taken, and the held-out
+    stories with their ``takes_side`` and ``target`` (1: a side). With examples
+    of one stance only, every story counts as one of it; with none, the odds are even.
+    """
+    texts = stored(story_texts(stories.filter(F.col("id").isNotNull())), "story-texts")
+    judged = consensus.filter(F.col("consensus_label").isin("optimistic", "pessimistic", "neutral")).select(
+        "item_id", F.array_position(F.lit(["optimistic", "pessimistic"]), F.col("consensus_label")).cast("double").alias("target"))
+    train = stored(texts.join(judged, F.col("id") == F.col("item_id")).filter(~is_held_out(F.col("id"))).select("id", "text", "target"), "side-examples")
+    kinds = [row.target for row in train.select("target").distinct().collect()]
+    if len(kinds) < 2:
+        sides = texts.select("id", F.lit(min(kinds[0], 1.0) if kinds else 0.5).alias("takes_side"))
+    else:
+        path = new_folder(stories.sparkSession, "side-model")
+        stance_pipeline().fit(train).write().save(path)
+        sides = PipelineModel.load(path).transform(texts).select("id", (1 - vector_to_array(F.col("probability"))[0]).alias("takes_side"))
+    sides = stored(sides, "sides")
+    return sides, sides.join(judged, F.col("id") == F.col("item_id")).filter(is_held_out(F.col("id"))).select(
+        "id", "takes_side", F.least("target", F.lit(1.0)).alias("target"))
+
+
 def heldout_agreement(predictions: DataFrame, consensus: DataFrame) -> DataFrame:
     """Share of held-out decided stories whose prediction equals the
     consensus: one row ``stories, agreeing, agreement``."""

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storylens.operators import annotations as A
 from storylens.operators import classify as C
+from storylens.operators.reports import sentiment_report
 from storylens.operators.zero_shot import model_scorer
 from storylens.plans import batch
 from storylens.sources.tables import load
@@ -41,6 +43,20 @@ def train_stance_classifier(spark: SparkSession, root: str) -> DataFrame:
     return predictions
 
 
+def stance_relevance(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each story takes a side on artificial intelligence at all.
+
+    Logs how well that tells neutral from other stories among those held out
+    (ids divisible by 5), and the sentiment report over articles that probably
+    take a side."""
+    sides, held_out = A.train_side_taking(batch.classifiable(spark, root), annotation_consensus(spark, root))
+    quality = BinaryClassificationEvaluator(rawPredictionCol="takes_side", labelCol="target").evaluate(held_out)
+    log.info("held-out stories are told apart in %.3f of the pairs", quality)
+    for row in sentiment_report(batch.classified(spark, root).join(sides.filter("takes_side >= 0.5"), "id", "left_semi")).collect():
+        log.info("articles that take a side: %s", row.asDict())
+    return sides
+
+
 def zero_shot_stance(spark: SparkSession, root: str, model: str = "stance-nli-small") -> DataFrame:
     """Score the whole text of every classifiable story with the zero-shot
     model of that name from the table ``nli_models``.
@@ -64,5 +80,6 @@ JOBS = (
     "scorer_annotation_agreement",
     "confidence_curve",
     "train_stance_classifier",
+    "stance_relevance",
     "zero_shot_stance",
 )

@@ -3,7 +3,7 @@
 import datetime as dt
 import os
 
-from storylens.operators.annotations import annotation_consensus, heldout_agreement
+from storylens.operators.annotations import annotation_consensus, heldout_agreement, train_side_taking
 from storylens.plans import annotate
 
 
@@ -31,3 +31,18 @@ def test_stance_model_agrees_with_held_out_humans(spark, data_dir):
     assert all(r.predicted_label in ("optimistic", "pessimistic") and 0.5 <= r.probability <= 1 for r in rows)
     report = heldout_agreement(predictions, annotate.annotation_consensus(spark, root)).first()
     assert report.stories >= 50 and report.agreement >= 0.75
+
+
+def test_stories_that_take_no_side(spark):
+    """Made-up texts in which one word tells the stance."""
+    cues = {"optimistic": "sunny", "pessimistic": "gloomy", "neutral": "chalky"}
+    rows = [(i, f"{cues[label]} words number {'abcdefg'[i % 7]}", "2025-12-01", label) for i, label in enumerate(list(cues) * 20)]
+    table = spark.createDataFrame(rows, "id bigint, text string, scraped_at string, consensus_label string")
+    consensus = table.withColumnRenamed("id", "item_id").select("item_id", "consensus_label")
+    sides, held_out = train_side_taking(table.drop("consensus_label"), consensus)
+    found = {row.id: row.takes_side for row in sides.collect()}
+    assert len(found) == 60
+    assert max(found[i] for i, _, _, label in rows if label == "neutral") < min(found[i] for i, _, _, label in rows if label != "neutral")
+    assert {(row.id, row.target) for row in held_out.collect()} == {(i, float(label != "neutral")) for i, _, _, label in rows if i % 5 == 0}
+    nothing, _ = train_side_taking(table.drop("consensus_label"), consensus.where("false"))
+    assert {row.takes_side for row in nothing.collect()} == {0.5}
