@@ -12,13 +12,14 @@ few pages of a small host cannot.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Set
 from html import unescape
 from math import inf
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storylens.llm.tables import saved
@@ -28,8 +29,8 @@ LEAST_IMPORTANCE = 0.5
 LEAST_PAGES = 5                  # pages of a host from which its tree says something
 LEAST_WRAPPED = 200              # characters from which a marked branch can be the only text of a page
 CONTENT_SHARE = 0.9              # of content in a node's importance; the rest is presentation
-#: Largest table of unimportant nodes that is sent to every task (about 50 MB).
-BROADCAST_HOSTS = 200_000
+#: Most unimportant nodes that are sent to every task (about 50 MB); more are joined by shuffle.
+BROADCAST_NODES = 5_000_000
 
 HIDDEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "math", "audio", "video"}
 ASIDE = {"nav", "footer", "aside", "form", "button", "select", "textarea", "input", "dialog", "menu"}
@@ -50,22 +51,26 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 
 
 class Page:
-    """The text blocks of a page, each with the nodes that it lies in.
-
-    ``blocks`` has (text, nodes, aside, article) in page order: ``nodes`` are
-    the ids of the enclosing nodes from the outermost in; ``aside`` counts
-    those that say they are not part of the article (infinite where none can
-    hold it, as in navigation), and ``article`` is the count around the article
-    or main element that they lie in, if any. ``shapes`` has the tags inside
-    each node.
+    """The text blocks of a page and the tree of nodes that they lie in.
+
+    ``blocks`` has (text, node, aside, article) in page order: ``node`` is the
+    id of the innermost node around the text (0 outside of all elements);
+    ``aside`` counts the enclosing ones that say they are not part of the
+    article (infinite where none can hold it, as in navigation), and
+    ``article`` is the count around the article or main element that they lie
+    in, if any. ``parents`` has the node around each node, ``shapes`` the tags
+    inside it. A tag costs the same however many elements are open.
     """
 
     def __init__(self, html: str):
-        self.blocks: list[tuple[str, tuple[int, ...], float, float | None]] = []
+        self.blocks: list[tuple[str, int, float, float | None]] = []
+        self.parents: dict[int, int] = {}
         self.shapes: dict[int, int] = {}
         self.text: list[str] = []
         #: (tag, node, aside, article)
         self.open: list[tuple[str, int, float, float | None]] = [("", 0, 0, None)]
+        #: where in ``open`` the elements of each tag are
+        self.places: dict[str, list[int]] = defaultdict(list)
         at = 0
         while match := TOKEN.search(html, at):
             self.text.append(html[at:match.start()])
@@ -98,6 +103,7 @@ class Page:
         marks = " ".join(a or b or c for a, b, c in MARKS.findall(rest)) if rest else ""
         _, above, aside, article = self.open[-1]
         node = crc32(f"{above} {tag} {re.sub(r'[0-9]+', '0', marks)}".encode())
+        self.parents[node] = above
         self.shapes[above] = crc32(tag.encode(), self.shapes.get(above, 0))
         labelled = bool(marks and LABELS.search(marks))
         if tag in HIDDEN or (tag in ASIDE and tag != "form") or (tag == "header" and article is None):
@@ -107,61 +113,66 @@ class Page:
             aside += 1
         # a layout element may be marked for what stands beside the article in it
         if tag in ("article", "main") and not (labelled and aside) and (
-                article is None or (tag == "article" and all(x[0] != "article" for x in self.open))):
+                article is None or (tag == "article" and not self.places["article"])):
             article = aside
+        self.places[tag].append(len(self.open))
         self.open.append((tag, node, aside, article))
 
-    def close(self, tags: set[str], within: set[str] = frozenset()) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] in tags:
-                del self.open[i:]
-                return
-            if self.open[i][0] in within:
-                return
+    def innermost(self, tags: Set[str]) -> int:
+        """Place of the last opened element with one of the tags, or 0."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def close(self, tags: Set[str], within: Set[str] = frozenset()) -> None:
+        """End the innermost such element, unless one of ``within`` is around the current place and inside it."""
+        place = self.innermost(tags)
+        if place > self.innermost(within):
+            for tag, *_ in self.open[place:]:
+                self.places[tag].pop()
+            del self.open[place:]
 
     def flush(self) -> None:
         text = " ".join(unescape("".join(self.text)).split())
         self.text.clear()
         if text:
-            _, _, aside, article = self.open[-1]
-            self.blocks.append((text, tuple(x[1] for x in self.open[1:]), aside, article))
+            _, node, aside, article = self.open[-1]
+            self.blocks.append((text, node, aside, article))
 
 
 def site_nodes(pages: DataFrame) -> DataFrame:
     """``host, node, pages, importance`` of every node of every host's tree.
 
-    A text that n of a host's m pages have at a node carries log n / log m of
-    the greatest entropy; the node's content matters by what its texts lack of
-    it on average. Presentation is the entropy of the tag sequences inside.
+    A text that n of a host's m pages have directly in a node carries
+    log n / log m of the greatest entropy; the node's content matters by what
+    its texts lack of it on average. Presentation is the entropy of the tag
+    sequences inside.
     """
     def nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text="html"):
-            rows: dict[tuple, int] = {}
+            rows: dict[tuple, int] = defaultdict(int)
             for host, html in zip(part.column("host").to_pylist(), part.column("html").to_pylist()):
                 page = Page(html or "")
-                for key in {(host, path, crc32(text.encode()), False) for text, path, _, _ in page.blocks}:
-                    rows[key] = rows.get(key, 0) + 1
+                for node, text in {(node, crc32(text.encode())) for text, node, _, _ in page.blocks if node}:
+                    rows[host, node, text, False] += 1
                 for node, shape in page.shapes.items():
-                    key = (host, (node,), shape, True)
-                    rows[key] = rows.get(key, 0) + 1
+                    rows[host, node, shape, True] += 1
             if rows:
-                hosts, paths, values, shapes = zip(*rows)
+                hosts, ids, values, shapes = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hosts, pa.string()), pa.array(paths, pa.list_(pa.int64())), pa.array(values, pa.int64()),
-                     pa.array(shapes), pa.array(rows.values(), pa.int64())], ["host", "path", "value", "is_shape", "n"])
+                    [pa.array(hosts, pa.string()), pa.array(ids, pa.int64()), pa.array(values, pa.int64()),
+                     pa.array(shapes), pa.array(rows.values(), pa.int64())], ["host", "node", "value", "is_shape", "n"])
 
-    seen = (pages.mapInArrow(nodes, "host string, path array<long>, value long, is_shape boolean, n long")
-            .groupBy("host", "path", "value", "is_shape").agg(F.sum("n").alias("n")))
+    seen = (pages.mapInArrow(nodes, "host string, node long, value long, is_shape boolean, n long")
+            .groupBy("host", "node", "value", "is_shape").agg(F.sum("n").alias("n")))
     # logarithms add up, so one more aggregate gives the entropies
-    by_path = seen.groupBy("host", "path", "is_shape").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.log("n")).alias("n_log_n"))
-    by_node = by_path.select("host", F.explode("path").alias("node"), "is_shape", "n", "n_log_n").groupBy("host", "node").agg(*(
-        F.coalesce(F.sum(F.when(F.col("is_shape") == shape, F.col(name))), F.lit(0)).alias(f"{name}_{kind}")
-        for shape, kind in ((False, "text"), (True, "shape")) for name in ("n", "n_log_n")))
-    size = F.max("n_shape").over(Window.partitionBy("host"))       # every page has the outermost node
+    by_node = saved(seen.groupBy("host", "node").agg(*(
+        F.coalesce(F.sum(F.when(F.col("is_shape") == shape, value)), F.lit(0)).alias(f"{name}_{kind}")
+        for shape, kind in ((False, "text"), (True, "shape"))
+        for name, value in (("n", F.col("n")), ("n_log_n", F.col("n") * F.log("n"))))), "site-tree")
+    sizes = by_node.where("node = 0").select("host", F.col("n_shape").alias("pages"))       # every page with elements has this node
     most = F.log(F.greatest(F.col("pages"), F.lit(2)))
     content = 1 - F.col("n_log_n_text") / F.greatest("n_text", F.lit(1)) / most
     shape = F.log(F.greatest("n_shape", F.lit(1))) - F.col("n_log_n_shape") / F.greatest("n_shape", F.lit(1))
-    return by_node.withColumn("pages", size).select(
+    return by_node.join(sizes, "host").select(
         "host", "node", "pages", (CONTENT_SHARE * content + (1 - CONTENT_SHARE) * shape / most).alias("importance"))
 
 
@@ -171,32 +182,44 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     The text blocks of the article, in page order, joined by line breaks.
     Character references are decoded and white space in a block is one space.
     A page whose article is marked as such gives only what lies in it, without
-    the parts that recur on other pages of the host. Null, empty and text-free pages have an empty text; pages without a host in
-    their URL share one tree. Repeated rows are kept.
+    the parts that recur on other pages of the host. Null, empty and text-free
+    pages have an empty text; pages without a host in their URL share one tree.
+    Repeated rows are kept.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host.alias("host"), F.col("html").cast("string"))
     low = (site_nodes(pages.select("host", "html")).where((F.col("pages") >= LEAST_PAGES) & (F.col("importance") < LEAST_IMPORTANCE))
            .groupBy("host").agg(F.sort_array(F.collect_set("node")).alias("low")))
     low = saved(low, "site-nodes")
-    pages = pages.join(F.broadcast(low) if low.count() <= BROADCAST_HOSTS else low, "host", "left")
+    nodes = low.agg(F.sum(F.size("low"))).first()[0] or 0
+    pages = pages.join(F.broadcast(low) if nodes <= BROADCAST_NODES else low, "host", "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text="html"):
-            texts = [main_text(Page(html or ""), set(low or ())) for html, low in zip(part.column("html").to_pylist(), part.column("low").to_pylist())]
+            lows: dict[str, set[int]] = {}
+            texts = []
+            for i, (host, html) in enumerate(zip(part.column("host").to_pylist(), part.column("html").to_pylist())):
+                if host not in lows:
+                    lows[host] = set(part.column("low")[i].as_py() or ())
+                texts.append(main_text(Page(html or ""), lows[host]))
             yield pa.RecordBatch.from_arrays([part.column("page_id"), part.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    return pages.select("page_id", "url", "html", "low").mapInArrow(extract, "page_id long, url string, text string")
+    return pages.select("page_id", "url", "host", "html", "low").mapInArrow(extract, "page_id long, url string, text string")
 
 
-def main_text(page: Page, low: set[int]) -> str:
+def main_text(page: Page, low: Set[int]) -> str:
     """The blocks that remain without the branches of low importance.
 
     A branch is of low importance when all nodes with text in it are. If most
     of an article is, its pages are copies of each other, and it stays whole.
     """
-    matters = {node for _, path, _, _ in page.blocks if path and path[-1] not in low for node in path}
-    new = [block for block in page.blocks if not block[1] or block[1][-1] in matters]
+    matters = {0}
+    for _, node, _, _ in page.blocks:
+        if node not in low:
+            while node not in matters:
+                matters.add(node)
+                node = page.parents[node]
+    new = [block for block in page.blocks if block[1] in matters]
 
     def article_text(blocks: list[tuple]) -> str:
         return "\n".join(text for text, _, aside, article in blocks if aside == article == around)
