@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storylens.llm.tables import saved
+from storylens.llm.tables import BROADCAST_IDS, saved
 
 #: Largest set of benchmark shingles that is sent to every task (about 64 MB);
 #: a larger one is joined by shuffle.
@@ -65,11 +65,19 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, words: int = 5,
     items = saved(sizes.select("item_id", "n_shingles", F.explode("all").alias("shingle"), F.slice("all", 1, missed + 1).alias("least"))
                   .select("item_id", "n_shingles", "shingle", F.array_contains("least", F.col("shingle")).alias("is_min")), "benchmark")
 
-    wanted = items.select("shingle").distinct()
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_SHINGLES else wanted
-    held = saved(shingles(docs, "doc_id", words, shorter).join(wanted, "shingle", "left_semi").distinct(), "held")
-
-    candidates = held.join(items.where("is_min"), "shingle").select("doc_id", "item_id").distinct()
-    counted = (held.join(items, "shingle").join(candidates, ["doc_id", "item_id"], "left_semi")
+    def held(table: DataFrame, wanted: DataFrame) -> DataFrame:
+        """``doc_id, shingle``: which of the wanted shingles each document has."""
+        wanted = wanted.select("shingle").distinct()
+        wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_SHINGLES else wanted
+        return shingles(table, "doc_id", words, shorter).join(wanted, "shingle", "left_semi").distinct()
+
+    # only documents with one of an item's least values can contain enough of it
+    least = items.where("is_min")
+    candidates = saved(held(docs, least).join(least, "shingle").select("doc_id", "item_id").distinct(), "candidates")
+    suspects = candidates.select("doc_id").distinct()
+    suspects = F.broadcast(suspects) if suspects.count() <= BROADCAST_IDS else suspects
+    suspected = docs.select(F.col("doc_id").cast("long"), "text").join(suspects, "doc_id", "left_semi")
+    # every candidate looks for its own item's shingles, so a common shingle multiplies nothing
+    counted = (candidates.join(items.drop("is_min"), "item_id").join(held(suspected, items), ["doc_id", "shingle"], "left_semi")
                .groupBy("doc_id", "item_id", "n_shingles").agg(F.count("*").alias("n_found")))
     return counted.where(F.col("n_found") * 100 >= F.col("n_shingles") * percent).select("doc_id", "item_id", "n_found", "n_shingles")
