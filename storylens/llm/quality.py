@@ -1,9 +1,9 @@
 """Text quality classifier: hashed word n-grams, logistic regression, FTRL.
 
-The words of a text are read by their form (letter case, digits, punctuation
-marks, and whether a word repeats the one before), which carries over to texts
-with other words, and by the words themselves. Runs of one to three forms and
-single words are hashed into a fixed number of features; a score is the
+The words of a text are read as they are and by their form (letter case,
+digits, punctuation marks, and whether a word repeats the one before), which
+carries over to texts with other words. Runs of one to three words, and of one
+to three forms, are hashed into a fixed number of features; a score is the
 logistic function of a sparse dot product over the whole text.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from storylens.llm.words import Words, buffers, mix, slices, span_hashes
 
 FEATURE_BITS = 18
-FORMS = 3                    # longest run of word forms
+LONGEST_RUN = 3              # of words or of word forms
 SAMPLE_ROWS = 6000           # labelled rows used for training, at most
 FORM_BASE = 0xD6E8FEB86659FD93
 
@@ -55,16 +55,16 @@ def features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     total = words.counts()
     owner = np.repeat(np.arange(len(words)), total)
     place = np.arange(len(owner)) - np.repeat(words.first[:-1], total)
-    form = forms(words)
-    hashed, texts, weights = [mix(words.hashes)], [owner], [1 / total[owner]]
-    run = np.zeros(len(form), np.uint64)
-    for n in range(1, FORMS + 1):
-        run = mix(run + np.uint64(n))
-        run[n - 1:] += form[:len(form) - n + 1]
-        full = place >= n - 1
-        hashed.append(mix(run[full]))
-        texts.append(owner[full])
-        weights.append(1 / (total[owner[full]] - n + 1))
+    hashed, texts, weights = [], [], []
+    for kind, items in enumerate((words.hashes, forms(words))):
+        run = np.full(len(items), kind, np.uint64)
+        for n in range(1, LONGEST_RUN + 1):
+            run = mix(run + np.uint64(n))
+            run[n - 1:] += items[:len(items) - n + 1]
+            full = place >= n - 1
+            hashed.append(mix(run[full]))
+            texts.append(owner[full])
+            weights.append(1 / (total[owner[full]] - n + 1))
     return (np.concatenate(hashed) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64), np.concatenate(weights), np.concatenate(texts)
 
 
