@@ -24,6 +24,7 @@ WIDTHS = (2, 3, 4)
 FILTERS = 12                # of each width
 EMBEDDING = 8
 SAMPLE_ROWS = 400           # training texts of each language, at most
+SAMPLE_WINDOWS = 16         # training windows of each text, at most
 BATCH_WINDOWS = 512
 
 #: Capitals read as small letters, digits and controls as a space; 0 is padding.
@@ -116,8 +117,9 @@ def train_language_id(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
     """Train on up to ``sample_rows`` texts of each value of ``lang``.
 
     Rows without a language or text are ignored; those with the smallest
-    hashed ids are taken, so reruns agree. Of a sampled text, at most 16
-    evenly spread windows are used.
+    hashed ids are taken, so reruns agree. Of a sampled text, at most
+    ``SAMPLE_WINDOWS`` windows are used, spread evenly over it; those without
+    a letter say nothing and are left out. Short texts are learned from, too.
     """
     named = docs.select(F.col("doc_id").cast("long"), "lang", F.col("text").cast("string")).where("lang is not null")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
@@ -129,7 +131,8 @@ def train_language_id(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Langua
             codes, text, letters = windows(*buffers(part.column("text")))
             count = np.bincount(text, minlength=part.num_rows)
             place = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
-            kept = (letters >= 20) & (place % np.maximum(1, count[text] // 16) == 0) & (place < 16 * np.maximum(1, count[text] // 16))
+            step = -(-count[text] // SAMPLE_WINDOWS)
+            kept = (letters > 0) & (place % step == 0)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(text[kept])), part.column("lang").take(pa.array(text[kept])),
                  pa.array([row.tobytes() for row in codes[kept]], pa.binary())], ["doc_id", "lang", "codes"])

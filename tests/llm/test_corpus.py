@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import os
+import time
 import zlib
 from collections import defaultdict
 
@@ -112,6 +113,13 @@ def test_learned_models_on_held_out_rows(spark, data_dir):
     assert sum(r.predicted == marks[r.doc_id] for r in rows) >= 0.95 * len(rows)
 
 
+def test_languages_with_short_texts_only(spark):
+    # made-up languages: one has texts of one or two words only
+    rows = [(i, ["zaz uzu", "uzaz", "zuz"][i % 3], "short") for i in range(40)] + [(100 + i, "mem lemel nelem " * 30, "long") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(2)
+    assert {(r.doc_id < 100, r.lang_pred) for r in predict_language(docs, train_language_id(docs)).collect()} == {(True, "short"), (False, "long")}
+
+
 def test_models_without_examples(spark):
     docs = spark.createDataFrame([(1, None, None, 5), (2, "", None, 6), (3, "12 !", None, 7), (3, "a b", None, 7), (None, "x" * 200_000, None, 8)],
                                  "doc_id long, text string, lang string, score int")
@@ -137,6 +145,14 @@ def test_main_text(spark):
     assert got[7] == "News 7\nof day 7" and got[50] == got[51] == "" and len(got[52]) == 199_999 and len(got) == 24
 
 
+@pytest.mark.parametrize("piece", ["<div>a", "<b class=q>a</i>", "<article>a", "<li>a</ul>"])
+def test_pages_of_unclosed_tags(piece):
+    started = time.process_time()
+    page = Page(piece * 60_000)
+    assert len(main_text(page, set())) >= 60_000 and len(page.parents) <= 60_000
+    assert time.process_time() - started < 30          # comparing every tag with all open ones takes many minutes
+
+
 def test_what_recurs_inside_articles(spark):
     page = "<article><h1>Title {0}</h1><p>News {0}</p><p>of day {0}</p><div class=x1><p>Read us daily</p></div></article>"
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(20)]
