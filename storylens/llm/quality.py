@@ -127,14 +127,14 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
             words = Words(*buffers(part.column("text")))
             at, value, text = features(words)
             cells, place = np.unique(text << FEATURE_BITS | at, return_inverse=True)
-            value = np.bincount(place, value, minlength=len(cells))
+            value = np.bincount(place, value, minlength=len(cells)).astype(np.float32)
             edges = np.searchsorted(cells >> FEATURE_BITS, np.arange(len(words) + 1)).astype(np.int32)
             cells = (cells & ((1 << FEATURE_BITS) - 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), part.column("quality"), pa.ListArray.from_arrays(pa.array(edges), pa.array(cells)),
                  pa.ListArray.from_arrays(pa.array(edges), pa.array(value))], ["doc_id", "quality", "at", "value"])
 
-    found = texts.mapInArrow(prepare, "doc_id long, quality int, at array<int>, value array<double>").toArrow().sort_by("doc_id")
+    found = texts.mapInArrow(prepare, "doc_id long, quality int, at array<int>, value array<float>").toArrow().sort_by("doc_id")
     return follow_the_leader([
         (at.values.to_numpy(), value.values.to_numpy(), label.as_py())
         for at, value, label in zip(found.column("at"), found.column("value"), found.column("quality"))])
