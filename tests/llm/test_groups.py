@@ -121,6 +121,21 @@ def test_near_fingerprints(spark):
     assert got == {**want, 900: 900, 901: 901, 902: 902}
 
 
+def test_near_fingerprints_that_differ_in_every_block(spark):
+    rng = random.Random(4)
+    marks = [rng.getrandbits(256) for _ in range(40)]
+    for base in marks[:30]:
+        for bits in (16, 30, 39, 40):
+            flipped = {16 * block + rng.randrange(16) for block in range(16)}
+            flipped |= set(rng.sample(sorted(set(range(256)) - flipped), bits - 16))
+            marks.append(base ^ sum(1 << b for b in flipped))
+    marks += [marks[0] ^ 1 << b for b in range(100)]                # many with equal parts
+    rng.shuffle(marks)
+    want = roots(range(len(marks)), lambda a, b: (marks[a] ^ marks[b]).bit_count() <= 39)
+    rows = spark.createDataFrame([(i, f"{m:064x}") for i, m in enumerate(marks)], "doc_id long, fingerprint string")
+    assert {r.doc_id: r.class_id for r in near_copies(rows, 39, 16).collect()} == want
+
+
 def test_edited_texts_are_near_copies(spark, scratch):
     rng = random.Random(3)
     texts = [[f"w{rng.randrange(5000)}" for _ in range(250)] for _ in range(40)]
