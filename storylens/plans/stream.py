@@ -161,14 +161,7 @@ def live_story_metrics(spark: SparkSession, root: str, folder: str | None = None
     folder = folder or new_folder(spark, "live-stories")
     parsed = _parsed_once(spark, root, folder)
     landed = stored_at(landed_story_values(spark, root), f"{folder}/landed")
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, LS.ROCKSDB)
-    try:
-        query = LS.write_story_days(LS.story_changes(parsed, landed), landed, f"{folder}/days", f"{folder}/checkpoint-days", available_now=True)
-    finally:
-        spark.conf.set(setting, before)
-    _finish(query)
+    _finish(LS.write_story_days(LS.story_values(parsed), landed, folder, f"{folder}/checkpoint-days", available_now=True))
     totals = ST.read_snapshot(spark, f"{folder}/days")
     return LS.story_day_metrics(LS.day_totals(landed.withColumn("change", F.lit(1))) if totals is None else totals)
 

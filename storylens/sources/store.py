@@ -158,8 +158,8 @@ def write_changes(df: DataFrame, store: str, batch: int) -> None:
     df.write.mode("overwrite").parquet(f"{store}/batch={batch}")
 
 
-def _latest_base(spark: SparkSession, store: str) -> int | None:
-    ids = _committed_ids(spark, f"{store}/_base", "upto")
+def _latest_base(spark: SparkSession, store: str, below: int | None = None) -> int | None:
+    ids = [i for i in _committed_ids(spark, f"{store}/_base", "upto") if below is None or i < below]
     return ids[-1] if ids else None
 
 
@@ -171,7 +171,7 @@ def read_changes(spark: SparkSession, store: str, key: str | list[str], below: i
     ``max_by`` aggregate so a hot key is reduced before the shuffle. Batches
     already folded into the base are not read, so the read cost follows the changes since the last compaction.
     """
-    base_id = _latest_base(spark, store)
+    base_id = _latest_base(spark, store, below)
     later = [i for i in _committed_ids(spark, store, "batch") if (base_id is None or i > base_id) and (below is None or i < below)]
     log = (spark.read.option("basePath", store).parquet(*[f"{store}/batch={i}" for i in later])
            if later else None)
@@ -186,18 +186,18 @@ def read_changes(spark: SparkSession, store: str, key: str | list[str], below: i
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
-def compact_changes(spark: SparkSession, store: str, key: str | list[str]) -> int | None:
-    """Fold every written batch into a new base, ``_base/upto=N`` for the
-    newest batch N, and return N. Later reads start from that base. Older
-    batch folders are left in place (readers skip them); removing them is a
-    storage retention decision. Safe to rerun: the same N gives the same
-    base."""
-    ids = _committed_ids(spark, store, "batch")
+def compact_changes(spark: SparkSession, store: str, key: str | list[str], below: int | None = None) -> int | None:
+    """Fold every written batch (optionally only those below ``below``) into a
+    new base, ``_base/upto=N`` for the newest of them, and return N. Later
+    reads start from that base. Older batch folders are left in place (readers
+    skip them); removing them is a storage retention decision. Safe to rerun:
+    the same N gives the same base."""
+    ids = [i for i in _committed_ids(spark, store, "batch") if below is None or i < below]
     if not ids:
         return None
     upto = ids[-1]
     ensure_checkpoint_dir(spark)
-    merged = read_changes(spark, store, key)
+    merged = read_changes(spark, store, key, below)
     merged = merged.checkpoint() if merged is not None else None
     if merged is not None:
         merged.write.mode("overwrite").parquet(f"{store}/_base/upto={upto}")

@@ -1,75 +1,51 @@
 """Per-day story metrics from each story's newest values.
 
-Every story's values are kept as state of the stream, starting from what has
-landed. When newer ones arrive, the story's old values are taken out of their
-day and the new ones put into theirs, so the table of days follows the stream
-by adding up differences. Only days that change cost anything but a copy.
+Every story's values are kept in a change log, starting from what has landed.
+When newer ones arrive, the story's old values are taken out of their day and
+the new ones put into theirs, so the table of days follows the stream by adding
+up differences.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from storylens.sources import store as ST
 from storylens.streaming.metrics import with_story
 
-VALUES = "at bigint, topic string, partition int, offset bigint, day string, upvotes bigint, comments bigint"
-CHANGES = "day string, change int, upvotes bigint, comments bigint"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+VALUES = ["day", "upvotes", "comments"]
 TOTALS = ["stories", "upvotes", "rated", "comments", "discussed"]
+COMPACT_EVERY = 20              # batches after which the change log is folded into one table
 
 
-def _whole(value) -> int | None:
-    return None if pd.isna(value) else int(value)
-
-
-class NewestValues(StatefulProcessor):
-    """Keeps a story's newest values and reports what they change: the old ones
-    with ``change`` -1, the new ones with 1."""
+def story_values(parsed_with_key: DataFrame) -> DataFrame:
+    """``story_id, known, day, upvotes, comments`` of each accepted message;
+    ``known`` is its place in the order of the stream."""
+    return with_story(parsed_with_key).select(
+        "story_id", F.struct(F.unix_micros("timestamp").alias("at"), "topic", "partition", "offset").alias("known"), *VALUES)
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.values = handle.getValueState("values", VALUES)
 
-    def handleInitialState(self, key, initialState: pd.DataFrame, timerValues) -> None:
-        row = initialState.iloc[0]
-        # landed values come before every message of the same time
-        self.values.update((_whole(row["at"]), "", -1, -1, row["day"], _whole(row["upvotes"]), _whole(row["comments"])))
+def _landed_values(landed: DataFrame) -> DataFrame:
+    """Landed stories in the form of the change log, before every message of the same time."""
+    known = F.struct("at", F.lit("").alias("topic"), F.lit(-1).alias("partition"), F.lit(-1).cast("bigint").alias("offset"))
+    return landed.select("story_id", known.alias("known"), F.col("day").cast("string").alias("day"), "upvotes", "comments")
 
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        columns = ["at", "topic", "partition", "offset", "day", "upvotes", "comments"]
-        new = max(row for part in rows for row in zip(*(part[column].tolist() for column in columns)))
-        old = tuple(self.values.get()) if self.values.exists() else None
-        if old and old[0] is not None and old[:4] >= new[:4]:
-            return
-        self.values.update(new)
-        changes = [(new[4], 1, new[5], new[6])]
-        if old and old[4] is not None:
-            changes.append((old[4], -1, old[5], old[6]))
-        yield pd.DataFrame(changes, columns=["day", "change", "upvotes", "comments"], dtype=object)
 
-    def close(self) -> None:
-        pass
+def newer_values(batch: DataFrame, before: DataFrame) -> DataFrame:
+    """The newest values of each story in ``batch`` that are newer than those
+    in ``before``, which are kept beside them as ``old``."""
+    newest = batch.groupBy("story_id").agg(F.max(F.struct("known", *VALUES)).alias("new")).select("story_id", "new.*")
+    old = before.select("story_id", F.col("known").alias("known_before"), F.struct(*VALUES).alias("old"))
+    return (newest.join(old, "story_id", "left")
+            .filter(F.col("known_before").isNull() | (F.col("known") > F.col("known_before"))).drop("known_before"))
 
 
-def story_changes(parsed_with_key: DataFrame, landed: DataFrame) -> DataFrame:
-    """What each accepted message changes in its story's day: ``day, change,
-    upvotes, comments``.
-
-    ``landed`` has one row per story, ``story_id, at, day, upvotes, comments``,
-    with ``at`` the time since which the values are known; null is before all
-    messages. The stream needs the RocksDB state store.
-    """
-    messages = with_story(parsed_with_key).select(
-        "story_id", F.unix_micros("timestamp").alias("at"), "topic", "partition", "offset", "day", "upvotes", "comments")
-    # as text, since pandas turns whole numbers beside nulls into rounded ones
-    start = landed.select("story_id", *[F.col(c).cast("string") for c in ("at", "day", "upvotes", "comments")])
-    return messages.groupBy("story_id").transformWithStateInPandas(
-        NewestValues(), CHANGES, "update", "none", start.groupBy("story_id"))
+def day_changes(newer: DataFrame) -> DataFrame:
+    """What newer values change: the old ones with ``change`` -1, the new ones with 1."""
+    rows = F.array(F.struct(F.lit(1).alias("change"), *VALUES), F.struct(F.lit(-1).alias("change"), *[F.col(f"old.{name}") for name in VALUES]))
+    return newer.select(F.inline(rows))
 
 
 def _added_up(changes: DataFrame) -> DataFrame:
@@ -86,19 +62,32 @@ def day_totals(changes: DataFrame) -> DataFrame:
     return _added_up(rows)
 
 
-def write_story_days(changes: DataFrame, landed: DataFrame, store: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
-    """Keep the totals of every day current in a snapshot store.
+def write_story_days(values: DataFrame, landed: DataFrame, folder: str, checkpoint: str, available_now: bool = False) -> StreamingQuery:
+    """Keep the totals of every day current from a stream of ``story_values``.
 
-    Batch N adds its changes to the snapshot before N, and the first one to the
-    ``landed`` stories, so a replayed batch changes nothing.
+    ``landed`` has one row per story, ``story_id, at, day, upvotes, comments``,
+    with ``at`` the time since which the values are known; null is before all
+    messages. ``{folder}/stories`` is the change log of the stories' values and
+    ``{folder}/days`` the snapshot store of the days. Batch N only reads what
+    was written before N, so a replayed batch changes nothing.
     """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        before = ST.latest_snapshot_id(batch.sparkSession, store, below=batch_id)
-        old = (day_totals(landed.withColumn("change", F.lit(1))) if before is None
-               else ST.read_snapshot(batch.sparkSession, store, before))
-        ST.write_snapshot(_added_up(old.unionByName(day_totals(batch))), store, batch_id)
+    stories, days = f"{folder}/stories", f"{folder}/days"
 
-    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = ST.latest_snapshot_id(spark, days, below=batch_id)
+        if before is None:
+            ST.write_changes(_landed_values(landed).withColumn("old", F.struct(*VALUES)), stories, -1)
+            totals = day_totals(landed.withColumn("change", F.lit(1)))
+        else:
+            totals = ST.read_snapshot(spark, days, before)
+            if batch_id % COMPACT_EVERY == 0:
+                ST.compact_changes(spark, stories, "story_id", below=batch_id)
+        ST.write_changes(newer_values(batch, ST.read_changes(spark, stories, "story_id", below=batch_id)), stories, batch_id)
+        newer = spark.read.parquet(f"{stories}/batch={batch_id}")
+        ST.write_snapshot(_added_up(totals.unionByName(day_totals(day_changes(newer)))), days, batch_id)
+
+    writer = values.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
